@@ -101,3 +101,27 @@ def _expand_scientific(s: Column) -> Column:
     )
     neg = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), F.abs(exp) - 1), digits)
     return F.when(mant == "", s).when(exp >= 0, pos_int).otherwise(neg)
+
+
+SPLIT_WORDS_TABLE_FUNCTION = r"""
+CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING, sep STRING)
+RETURNS TABLE (position INT, word STRING, length INT)
+RETURN SELECT CAST(p + 1 AS INT), w, CAST(char_length(w) AS INT)
+FROM (
+  SELECT posexplode(slice(a, 1, n)) AS (p, w)
+  FROM (
+    SELECT a,
+           CASE WHEN array_position(transform(a, t -> t != ''), true) = 0 THEN 0
+                ELSE size(a) - array_position(transform(reverse(a), t -> t != ''), true) + 1 END AS n
+    FROM (SELECT split(s, concat('\\Q', sep, '\\E'), -1) AS a)))
+"""
+
+
+def register_split_words(spark: SparkSession, name: str = "split_words") -> str:
+    """Register ``name(s, sep)``: a SQL table function giving ``(position, word, length)`` rows.
+
+    Usable in a lateral join (``FROM t, LATERAL split_words(t.id, '_')``); it runs
+    inside the engine, with no Python per row.
+    """
+    spark.sql(SPLIT_WORDS_TABLE_FUNCTION.format(name=name))
+    return name

@@ -59,3 +59,33 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` (a Parquet file or folder) inside ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in Python workers on every executor.
+
+    Python-side operators (pandas functions over Arrow batches) run the
+    package's own code on executors, so the package is zipped once into the
+    shared folder and added with ``addPyFile``.
+    """
+    import io
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_tidemark_shipped", False):
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    target_dir = f"{shared_dir(spark)}/tidemark/lib"
+    os.makedirs(target_dir, exist_ok=True) if "://" not in target_dir or target_dir.startswith("file:") else None
+    target = f"{target_dir.removeprefix('file:')}/tidemark-{uuid.uuid4().hex}.zip"
+    with open(target, "wb") as fh:
+        fh.write(buf.getvalue())
+    sc.addPyFile(target)
+    sc._tidemark_shipped = True
