@@ -28,7 +28,7 @@ def normalize(df: pd.DataFrame) -> pd.DataFrame:
             s = s.astype("datetime64[us]").astype("int64").where(s.notna(), None)
             s = s.astype("object").where(df[c].notna(), None)
         elif s.dtype == object and len(s.dropna()) and hasattr(s.dropna().iloc[0], "year"):
-            s = s.map(lambda v: None if v is None or (isinstance(v, float) and np.isnan(v)) else str(v))
+            s = s.map(_date_micros)
         elif pd.api.types.is_float_dtype(s):
             s = s.round(6)
         elif pd.api.types.is_bool_dtype(s):
@@ -37,6 +37,16 @@ def normalize(df: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def _date_micros(v):
+    import datetime as dt
+
+    if v is None or (isinstance(v, float) and np.isnan(v)):
+        return None
+    if isinstance(v, dt.datetime):
+        return int(pd.Timestamp(v).tz_localize(None).value // 1000) if v.tzinfo else int(pd.Timestamp(v).value // 1000)
+    return int(pd.Timestamp(v.isoformat()).value // 1000)
+
+
 def _date_to_text(df: pd.DataFrame) -> pd.DataFrame:
     for c in df.columns:
         vals = df[c].dropna()
