@@ -52,15 +52,18 @@ def _combine(kind: str, carry: Column, local: Column) -> Column:
 
 
 def running(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, specs: Sequence[Running],
-            chunk: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+            chunk: int = DEFAULT_CHUNK_SECONDS, exclusive: bool = False) -> DataFrame:
     """Add one column per spec: its value over the key's rows up to and including this one.
 
-    Rows are ordered by ``(ts, tiebreak)``; ``ts`` must not be null.
+    Rows are ordered by ``(ts, tiebreak)``; ``ts`` must not be null.  With
+    ``exclusive`` the current row is left out (strictly earlier rows only).
+    ``keys`` may be empty: a running value over the whole table in ``ts`` order,
+    still computed chunk by chunk in parallel.
     """
     keys = list(keys)
     with_chunk = df.withColumn("_chunk", floor_to(F.col(ts), chunk))
     local_w = Window.partitionBy(*keys, "_chunk").orderBy(ts, tiebreak).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+        Window.unboundedPreceding, -1 if exclusive else Window.currentRow
     )
     local = with_chunk
     for s in specs:
@@ -75,7 +78,10 @@ def running(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, specs: S
     )
     joined = local.join(carry, on=[*keys, "_chunk"], how="left")
     for s in specs:
-        joined = joined.withColumn(s.name, _combine(s.kind, F.col(f"_carry_{s.name}"), F.col(f"_local_{s.name}")))
+        local_v = F.col(f"_local_{s.name}")
+        if exclusive and s.kind == "sum":
+            local_v = F.coalesce(local_v, F.lit(0))
+        joined = joined.withColumn(s.name, _combine(s.kind, F.col(f"_carry_{s.name}"), local_v))
     drop = ["_chunk"] + [f"_local_{s.name}" for s in specs] + [f"_carry_{s.name}" for s in specs]
     return joined.drop(*drop)
 
