@@ -137,3 +137,13 @@ def test_split_words_table_function_in_lateral_join(spark, sf001):
 def test_group_apply_and_keyed_process_run(spark, sf001):
     assert S.sensor_group_apply(spark, sf001).count() > 0
     S.sensor_keyed_process(spark, sf001).count()
+
+
+def test_rows_frame_carries_from_short_chunks(spark):
+    from tidemark.operators.rolling import rows_frame
+
+    # one row per chunk: each frame must reach two chunks back
+    rows = [("a", t, i, float(p)) for i, (t, p) in enumerate([(0, 9), (100, 1), (200, 2), (300, 3)])]
+    df = spark.createDataFrame(rows, "k string, t long, seq long, p double")
+    out = rows_frame(df, ["k"], "t", "seq", 2, [("m", F.max("p")), ("n", F.count(F.lit(1)))], chunk=100)
+    assert [(r.m, r.n) for r in out.orderBy("t").collect()] == [(9.0, 1), (9.0, 2), (9.0, 3), (3.0, 3)]

@@ -169,11 +169,12 @@ def rows_frame(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, prece
     before = tail_lists.select(
         *keys,
         F.lead("_chunk").over(chunk_w).alias("_target"),
-        F.slice(
-            F.flatten(F.collect_list("_tail").over(chunk_w.rowsBetween(-(preceding - 1), 0))),
-            -preceding, preceding,
-        ).alias("_carry"),
+        F.flatten(F.collect_list("_tail").over(chunk_w.rowsBetween(-(preceding - 1), 0))).alias("_all"),
     ).where(F.col("_target").isNotNull())
+    # the last `preceding` rows (slice with a negative start would drop a shorter array whole)
+    before = before.withColumn(
+        "_carry", F.slice("_all", F.greatest(F.size("_all") - preceding + 1, F.lit(1)), preceding)
+    )
     copies = (
         before.select(F.col("_target"), F.explode("_carry").alias("_c"))
         .select("_target", "_c._row.*")
