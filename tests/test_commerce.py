@@ -48,3 +48,19 @@ def test_hot_items_ties_and_bounds(spark):
     df = spark.createDataFrame(rows, "user_id long, item_id long, category_id int, behavior string, ts long")
     out = commerce.hot_items_of(df).where(F.col("window_start") == F.timestamp_seconds(F.lit(3600))).collect()
     assert [(r["rank"], r.item_id, r.views) for r in out] == [(1, 1, 1), (2, 2, 1)]
+
+
+def test_sweep_and_expansion_give_the_same_window_counts(spark, sf001):
+    from tidemark.operators import windows
+    from tidemark.sources.tables import read_table
+
+    views = commerce.page_views(read_table(spark, sf001, "user_behavior")).select("item_id", "ts")
+    old = windows.SWEEP_MIN_OVERLAP
+    try:
+        windows.SWEEP_MIN_OVERLAP = 10**9
+        a = windows.window_counts(views, ["item_id"], "ts", 3600, 300, out="v")
+        windows.SWEEP_MIN_OVERLAP = 1
+        b = windows.window_counts(views, ["item_id"], "ts", 3600, 300, out="v")
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    finally:
+        windows.SWEEP_MIN_OVERLAP = old

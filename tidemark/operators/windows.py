@@ -23,6 +23,10 @@ from tidemark.functions.time import col_of, floor_to
 UNIT_SECONDS = "seconds"
 UNIT_MICROS = "micros"
 
+# Above this many windows per pane, counts come from a sweep over +/- events
+# instead of expanding every pane to all of its windows.
+SWEEP_MIN_OVERLAP = 24
+
 
 def _to_ts(c: Column, unit: str) -> Column:
     return F.timestamp_seconds(c) if unit == UNIT_SECONDS else F.timestamp_micros(c)
@@ -72,6 +76,14 @@ def window_counts(df: DataFrame, keys: Sequence[str], time_col: str | Column, si
     # window starts s (multiples of slide) with s <= pane and pane < s + size
     last_start = floor_to(F.col("_pane"), slide)
     first_start = floor_to(F.col("_pane") - size, slide) + slide
+    if pane == slide and size // slide > SWEEP_MIN_OVERLAP:
+        starts = range_counts(panes, keys, first_start, last_start, slide, weight="_c", out=out)
+        return starts.select(
+            *keys,
+            _to_ts(F.col("_start"), unit).alias("window_start"),
+            _to_ts(F.col("_start") + size, unit).alias("window_end"),
+            out,
+        )
     expanded = panes.select(
         *keys,
         F.explode(F.sequence(first_start, last_start, F.lit(slide).cast("long"))).alias("_start"),
@@ -168,3 +180,35 @@ def gap_sessions(df: DataFrame, keys: Sequence[str], time_col: str, gap: int, ag
     return out.withColumn("session_start", _to_ts(F.col("_sid"), unit)).withColumn(
         "session_end", _to_ts(F.col("_last") + gap, unit)
     ).drop("_sid", "_last")
+
+
+def range_counts(df: DataFrame, keys: Sequence[str], lo: Column, hi: Column, step: int,
+                 weight: str | None = None, out: str = "count") -> DataFrame:
+    """Sum of weights per key and grid point ``s``, where each row covers ``s`` in ``[lo, hi]`` (step ``step``).
+
+    Rows become a ``+w`` event at ``lo`` and a ``-w`` event at ``hi + step``;
+    a running sum over the key's event positions gives the total, which is
+    constant up to the next position, so only grid points with a non-zero
+    total are produced.  The work follows the number of distinct positions and
+    output points, not rows times range length.  Event positions are few per
+    key (at most two per distinct range), so one window per key is small even
+    for a busy key.  Returns ``keys``, ``_start`` and ``out``.
+    """
+    from pyspark.sql import Window
+
+    keys = list(keys)
+    w_val = F.col(weight) if weight else F.lit(1).cast("long")
+    rows = df.where(lo <= hi).select(*keys, lo.alias("_lo"), hi.alias("_hi"), w_val.alias("_w"))
+    ranges = rows.groupBy(*keys, "_lo", "_hi").agg(F.sum("_w").alias("_w"))
+    events = ranges.select(*keys, F.col("_lo").alias("_pos"), F.col("_w").alias("_d")).unionByName(
+        ranges.select(*keys, (F.col("_hi") + step).alias("_pos"), (-F.col("_w")).alias("_d"))
+    ).groupBy(*keys, "_pos").agg(F.sum("_d").alias("_d"))
+    order = Window.partitionBy(*keys).orderBy("_pos")
+    swept = events.withColumn("_total", F.sum("_d").over(order.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
+        "_next", F.lead("_pos").over(order)
+    )
+    return swept.where(F.col("_total") != 0).select(
+        *keys,
+        F.explode(F.sequence(F.col("_pos"), F.col("_next") - step, F.lit(step).cast("long"))).alias("_start"),
+        F.col("_total").alias(out),
+    )

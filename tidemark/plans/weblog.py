@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tidemark.operators.ranking import ranking_report, top_n
 from tidemark.operators.rolling import Running, running
+from tidemark.operators.windows import range_counts
 from tidemark.sources.tables import read_table
 from tidemark.sources.text import parse_access_log
 
@@ -75,11 +76,10 @@ def counted_requests(log: DataFrame, size: int = SIZE, slide: int = SLIDE, delay
 
 def page_counts_of(log: DataFrame, size: int = SIZE, slide: int = SLIDE) -> DataFrame:
     """Counted requests per (window, url), as last revised by late lines."""
-    req = counted_requests(log, size, slide).where(F.col("s_lo") <= F.col("s_hi"))
-    # pre-aggregate rows sharing url and window range, then expand ranges to windows
-    grouped = req.groupBy("url", "s_lo", "s_hi").agg(F.count(F.lit(1)).alias("_c"))
-    expanded = grouped.select("url", F.explode(F.sequence("s_lo", "s_hi", F.lit(slide).cast("long"))).alias("_s"), "_c")
-    return expanded.groupBy("url", "_s").agg(F.sum("_c").alias("views")).select(
+    req = counted_requests(log, size, slide)
+    # each request covers the window starts s_lo..s_hi; a sweep turns the ranges into counts
+    counts = range_counts(req, ["url"], F.col("s_lo"), F.col("s_hi"), slide, out="views").withColumnRenamed("_start", "_s")
+    return counts.select(
         F.timestamp_seconds("_s").alias("window_start"), F.timestamp_seconds(F.col("_s") + size).alias("window_end"),
         "url", "views",
     )
