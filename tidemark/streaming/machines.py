@@ -1,0 +1,152 @@
+"""Step machines for the event-time ordered stream processor (:mod:`tidemark.streaming.keyed`).
+
+Each mirrors a batch job's semantics row by row: rows arrive in ``(ts, seq)``
+order per key, ``advance(t)`` says event time has reached ``t`` (every row
+before ``t`` has been seen), and outputs are tuples.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+
+class PayTimeout:
+    """Creates wait for the order's next 'pay'; paid when less than ``within`` seconds later, else timed out."""
+
+    def __init__(self, key, within: int = 900):
+        self.order_id = key[0]
+        self.within = within
+        self.open: list[tuple[int, int]] = []
+
+    def process(self, r):
+        if r["event_type"] == "create":
+            self.open.append((int(r["seq"]), int(r["ts"])))
+            return []
+        if r["event_type"] == "pay":
+            out = [(self.order_id, seq, ts, "paid", int(r["ts"]), r["tx_id"], None) for seq, ts in self.open]
+            self.open = []
+            return out
+        return []
+
+    def advance(self, t):
+        due = [(s, ts) for s, ts in self.open if ts + self.within <= t]
+        self.open = [(s, ts) for s, ts in self.open if ts + self.within > t]
+        return [(self.order_id, s, ts, "timeout", None, None, ts + self.within) for s, ts in due]
+
+    def next_deadline(self):
+        return min((ts + self.within for _, ts in self.open), default=None)
+
+    def idle(self):
+        return not self.open
+
+
+class ConsecutiveFails:
+    """A 'fail' immediately followed by another 'fail' of the user less than ``within`` seconds later."""
+
+    def __init__(self, key, within: int = 2):
+        self.user = key[0]
+        self.within = within
+        self.prev = None
+
+    def process(self, r):
+        out = []
+        p = self.prev
+        if p is not None and p["event_type"] == "fail" and r["event_type"] == "fail" and r["ts"] - p["ts"] < self.within:
+            out.append((self.user, int(p["seq"]), int(p["ts"]), int(r["seq"]), int(r["ts"])))
+        self.prev = {"event_type": r["event_type"], "ts": int(r["ts"]), "seq": int(r["seq"])}
+        return out
+
+    def advance(self, t):
+        if self.prev is not None and t >= self.prev["ts"] + self.within:
+            self.prev = None
+        return []
+
+    def next_deadline(self):
+        return None if self.prev is None else self.prev["ts"] + self.within
+
+    def idle(self):
+        return self.prev is None
+
+
+class Reconcile:
+    """One-to-one payment/receipt matching of one transaction id, decided as event time passes.
+
+    A payment is decided once time passes its ``+upper`` bound (every receipt it
+    could take has been seen); an untaken receipt is final once every payment
+    that could take it has been decided.
+    """
+
+    def __init__(self, key, lower: int = -3, upper: int = 5):
+        self.tx = key[0]
+        self.lower, self.upper = lower, upper
+        self.pays: list[tuple] = []
+        self.recs: list[tuple] = []
+
+    def process(self, r):
+        if r["side"] == "pay":
+            self.pays.append((int(r["ts"]), int(r["seq"]), int(r["order_id"])))
+        else:
+            self.recs.append((int(r["ts"]), int(r["seq"]), r["channel"]))
+        return []
+
+    def advance(self, t):
+        out = []
+        self.pays.sort()
+        self.recs.sort()
+        while self.pays and self.pays[0][0] + self.upper < t:
+            p_ts, p_seq, oid = self.pays.pop(0)
+            while self.recs and self.recs[0][0] < p_ts + self.lower:
+                r = self.recs.pop(0)
+                out.append(("unmatched_receipt", self.tx, None, None, None, r[1], r[0], r[2]))
+            if self.recs and self.recs[0][0] <= p_ts + self.upper:
+                r = self.recs.pop(0)
+                out.append(("matched", self.tx, oid, p_seq, p_ts, r[1], r[0], r[2]))
+            else:
+                out.append(("unmatched_pay", self.tx, oid, p_seq, p_ts, None, None, None))
+        settle = self.upper - self.lower
+        while self.recs and self.recs[0][0] + settle < t:
+            r = self.recs.pop(0)
+            out.append(("unmatched_receipt", self.tx, None, None, None, r[1], r[0], r[2]))
+        return out
+
+    def next_deadline(self):
+        d = [p[0] + self.upper + 0.001 for p in self.pays] + [r[0] + self.upper - self.lower + 0.001 for r in self.recs]
+        return min(d, default=None)
+
+    def idle(self):
+        return not self.pays and not self.recs
+
+
+class ClickQuota:
+    """Clicks of one (user, ad, local day): the first ``limit`` pass, the next one warns, the rest drop."""
+
+    def __init__(self, key, limit: int = 10, offset_hours: int = 8):
+        self.key = key
+        self.limit = limit
+        day = key[2]
+        if isinstance(day, str):
+            day = dt.date.fromisoformat(day)
+        midnight = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone(dt.timedelta(hours=offset_hours)))
+        self.day_end = int((midnight + dt.timedelta(days=1)).timestamp())
+        self.n = 0
+
+    def process(self, r):
+        self.n += 1
+        if self.n <= self.limit:
+            status = "pass"
+        elif self.n == self.limit + 1:
+            status = "warn"
+        else:
+            return []
+        return [(r["user_id"], r["ad_id"], r["province"], r["city"], int(r["ts"]), int(r["seq"]), status)]
+
+    def advance(self, t):
+        if t > self.day_end:
+            self.n = 0
+        return []
+
+    def next_deadline(self):
+        return self.day_end + 0.001 if self.n else None
+
+    def idle(self):
+        return self.n == 0
