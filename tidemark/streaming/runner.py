@@ -57,7 +57,8 @@ class BoundedRun:
         control_schema = T.StructType(list(schema.fields) + [T.StructField("is_marker", T.BooleanType())])
         control = (self.spark.readStream.schema(control_schema).option("maxFilesPerTrigger", 1)
                    .parquet(self.path("control", name)))
-        return data.unionByName(control)
+        # a fixed, non-nullable marker column keeps state schemas identical across restarts
+        return data.unionByName(control).withColumn("is_marker", F.coalesce(F.col("is_marker"), F.lit(False)))
 
     def table_source(self, name: str, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
         return self.source(name, table_path(data_dir, name), files_per_trigger=files_per_trigger)
