@@ -77,3 +77,15 @@ def test_ad_stream_blacklist_equals_batch(spark, sf001):
     run_folder = tempfile.mkdtemp(prefix="run-")
     J.ad_fraud_stream(spark, sf001, folder=run_folder)
     same(J.ad_blacklist_table(spark, run_folder), marketing.ad_click_blacklist(spark, sf001))
+
+
+def test_hot_pages_stream_survives_restart_and_equals_batch(spark, sf0001):
+    from tidemark.plans import weblog
+
+    source, files = split_table(sf0001, "access_log", 4)
+    run_folder = tempfile.mkdtemp(prefix="run-")
+    release(files[:2], source)
+    J.hot_pages_stream(spark, sf0001, folder=run_folder, source=source, files_per_trigger=1)
+    release(files[2:], source)
+    out = J.hot_pages_stream(spark, sf0001, folder=run_folder, source=source, files_per_trigger=1)
+    same(out, weblog.hot_pages(spark, sf0001))

@@ -284,3 +284,69 @@ def tx_reconcile_stream(spark: SparkSession, data_dir: str, *, folder: str | Non
         "status", "tx_id", "order_id", "pay_seq", F.timestamp_seconds("pay_ts").alias("pay_ts"), "receipt_seq",
         F.timestamp_seconds("receipt_ts").alias("receipt_ts"), "channel",
     )
+
+
+# ---------------------------------------------------------------- web log
+
+def hot_pages_stream(spark: SparkSession, data_dir: str, *, folder: str | None = None, source: str | None = None,
+                     files_per_trigger: int | None = None, size: int = 600, slide: int = 5, delay: int = 1,
+                     lateness: int = 60, n: int = 3) -> DataFrame:
+    """The hot-pages ranking over the access log read as a stream in line order.
+
+    Lateness is judged per line against the largest time on earlier lines, which
+    Spark's per-batch watermark cannot express, so each micro-batch carries that
+    maximum from the previous ones and computes the in-batch part chunk by chunk.
+    Each batch stores its requests' window ranges, re-ranks the windows it
+    touched from all stored ranges, and writes those rankings as a revision; the
+    result is the last revision of each window.  Rejected lines and requests too
+    late for every window go to side tables.
+    """
+    from tidemark.operators.rolling import Running, running
+    from tidemark.plans.weblog import _first_open_start, exclude_static_assets
+    from tidemark.sources.text import parse_access_log
+
+    run = _run(spark, "hot_pages_stream", folder)
+    log = run.source("access_log", source or table_path(data_dir, "access_log"), files_per_trigger=files_per_trigger)
+    paths = {k: run.path(k) for k in ["progress", "contrib", "rankings", "late", "rejected"]}
+    rank_schema = "window_start timestamp, window_end timestamp, rank int, url string, views long"
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_access_log(batch.where(~F.col("is_marker"))).cache()
+        parsed.where(F.col("status") == "rejected").select("line_no").write.mode("overwrite").parquet(
+            f"{paths['rejected']}/batch={batch_id}")
+        prev = read_batches(spark, paths["progress"], "max_t long").where(F.col("batch") < batch_id)
+        carry = prev.agg(F.max("max_t")).first()[0]
+        lines = exclude_static_assets(parsed.where(F.col("status") == "ok")).withColumn("t", F.unix_seconds("ts"))
+        with_m = running(lines, [], "line_no", "line_no", [Running("_m", "max", F.col("t"))], chunk=100_000, exclusive=True)
+        m = F.greatest(F.col("_m"), F.lit(carry)) if carry is not None else F.col("_m")
+        req = with_m.withColumn("wm", m - delay).where(F.col("method") == "GET").withColumn(
+            "s_lo", _first_open_start(F.col("t"), F.col("wm"), size, slide, lateness)
+        ).withColumn("s_hi", F.col("t") - F.pmod(F.col("t"), F.lit(slide))).cache()
+        new_max = lines.agg(F.max("t")).first()[0]
+        top = max(x for x in [carry, new_max] if x is not None) if (carry is not None or new_max is not None) else None
+        req.where(F.col("s_lo") > F.col("s_hi")).select("line_no", "ip", "ts", "url").write.mode("overwrite").parquet(
+            f"{paths['late']}/batch={batch_id}")
+        counted = req.where(F.col("s_lo") <= F.col("s_hi"))
+        counted.groupBy("url", "s_lo", "s_hi").agg(F.count(F.lit(1)).alias("c")).write.mode("overwrite").parquet(
+            f"{paths['contrib']}/batch={batch_id}")
+        bounds = counted.agg(F.min("s_lo"), F.max("s_hi")).first()
+        spark.createDataFrame([(top,)], "max_t long").write.mode("overwrite").parquet(f"{paths['progress']}/batch={batch_id}")
+        parsed.unpersist()
+        req.unpersist()
+        if bounds[0] is None:
+            return
+        lo, hi = bounds
+        stored = spark.read.parquet(paths["contrib"]).where(
+            (F.col("batch") <= batch_id) & (F.col("s_hi") >= lo) & (F.col("s_lo") <= hi))
+        counts = range_counts(stored, ["url"], F.col("s_lo"), F.col("s_hi"), slide, weight="c", out="views").where(
+            (F.col("_start") >= lo) & (F.col("_start") <= hi))
+        flat = counts.select(F.timestamp_seconds("_start").alias("window_start"),
+                             F.timestamp_seconds(F.col("_start") + size).alias("window_end"), "url", "views")
+        ranked = top_n(flat, ["window_start"], [F.col("views").desc(), F.col("url").asc()], n)
+        ranked.select("window_start", "window_end", F.col("rank").cast("int"), "url", "views").write.mode("overwrite").parquet(
+            f"{paths['rankings']}/batch={batch_id}")
+
+    run_available(log.writeStream.foreachBatch(step).option("checkpointLocation", run.checkpoint("pages")))
+    revisions = read_batches(spark, paths["rankings"], rank_schema)
+    last = revisions.withColumn("_last", F.max("batch").over(Window.partitionBy("window_start")))
+    return last.where(F.col("batch") == F.col("_last")).select("window_start", "window_end", "rank", "url", "views")

@@ -119,5 +119,5 @@ def read_batches(spark: SparkSession, out_path: str, schema: T.StructType | str)
     """All micro-batch outputs written by :func:`batch_writer` (empty when there are none)."""
     plain = out_path.removeprefix("file:")
     if not os.path.isdir(plain) or not any(n.startswith("batch=") for n in os.listdir(plain)):
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema).withColumn("batch", F.lit(None).cast("int"))
     return spark.read.parquet(out_path)
