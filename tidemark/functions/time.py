@@ -37,9 +37,30 @@ def floor_to(c: str | Column, step: int) -> Column:
     return c - F.pmod(c, F.lit(step))
 
 
+def offset_seconds(offset: str) -> int:
+    """Seconds east of UTC of a fixed offset such as ``+08:00``."""
+    sign = -1 if offset.startswith("-") else 1
+    hours, minutes = offset.lstrip("+-").split(":")
+    return sign * (int(hours) * 3600 + int(minutes) * 60)
+
+
 def local_date(epoch_seconds: str | Column, offset: str = "+08:00") -> Column:
-    """Calendar date of an epoch-seconds value in a fixed-offset zone such as ``+08:00``."""
-    return F.to_date(F.from_utc_timestamp(seconds_to_ts(epoch_seconds), offset))
+    """Calendar date of an epoch-seconds value in a fixed-offset zone such as ``+08:00``.
+
+    Pure arithmetic on the epoch value, so the session time zone plays no part.
+    """
+    shifted = col_of(epoch_seconds) + offset_seconds(offset)
+    return F.date_from_unix_date(F.floor(shifted / 86400).cast("int"))
+
+
+def utc_date(epoch_seconds: str | Column) -> Column:
+    """UTC calendar date of an epoch-seconds value."""
+    return local_date(epoch_seconds, "+00:00")
+
+
+def hour_start(epoch_seconds: str | Column) -> Column:
+    """Start of the UTC hour holding an epoch-seconds value, as a timestamp."""
+    return seconds_to_ts(floor_to(col_of(epoch_seconds), 3600))
 
 
 def parse_time(c: str | Column, pattern: str) -> Column:

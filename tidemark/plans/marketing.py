@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidemark.functions.time import local_date
+from tidemark.functions.time import local_date, utc_date
 from tidemark.operators.detect import click_quota
 from tidemark.operators.windows import window_counts
 from tidemark.sources.tables import read_table
@@ -39,7 +39,7 @@ def app_channel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def app_behavior_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily funnel per channel: views, downloads, installs, uninstalls and all events per UTC day."""
     ev = read_table(spark, data_dir, "app_events")
-    day = F.to_date(F.timestamp_millis("ts")).alias("day")
+    day = utc_date(F.floor(F.col("ts") / 1000)).alias("day")
     b = F.col("behavior")
     return ev.groupBy(day, "channel").agg(
         F.count_if(b == "view").alias("views"),

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from tidemark.functions.time import hour_start
 from tidemark.operators.detect import followed_by
 from tidemark.operators.joins import interval_join, reconcile
 from tidemark.sources.tables import read_table
@@ -94,7 +95,7 @@ def order_settlement_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def unpaid_orders_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders created per UTC hour and how many of them timed out unpaid."""
     t = order_pay_timeout(spark, data_dir)
-    return t.groupBy(F.date_trunc("hour", "create_ts").alias("hour_start")).agg(
+    return t.groupBy(hour_start(F.unix_seconds("create_ts")).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("created"),
         F.count_if(F.col("status") == "timeout").alias("timed_out"),
     ).withColumn("timeout_rate", F.col("timed_out") / F.col("created"))

@@ -394,7 +394,7 @@ class SilenceWatch:
         return [(self.id, seq, ts, ts + self.gap, int(self.next_start["ts"]))]
 
 
-def sensor_keyed_process(spark: SparkSession, data_dir: str, gap: int = 10) -> DataFrame:
+def sensor_keyed_process(spark: SparkSession, data_dir: str, gap: int = 5) -> DataFrame:
     """Silences: a sensor sends nothing for ``gap`` seconds of event time after a reading."""
     df = previous_row(readings(spark, data_dir).select("id", "ts", "seq"), ["id"], "ts", "seq", ["ts"])
     df = df.withColumn("_resumed", F.coalesce(F.col("ts") - F.col("prev_ts") >= gap, F.lit(False))).drop("prev_ts")

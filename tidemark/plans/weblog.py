@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from tidemark.functions.time import hour_start
 from tidemark.operators.ranking import ranking_report, top_n
 from tidemark.operators.rolling import Running, running
 from tidemark.operators.windows import range_counts
@@ -173,7 +174,7 @@ def page_views_by_url_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("status") == "ok") & (F.col("method") == "GET")
     )
     pages = exclude_static_assets(parsed)
-    return pages.groupBy(F.date_trunc("hour", "ts").alias("hour_start"), "url").agg(
+    return pages.groupBy(hour_start(F.unix_seconds("ts")).alias("hour_start"), "url").agg(
         F.count(F.lit(1)).alias("views"), F.count_distinct("ip").alias("distinct_ips")
     )
 

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.session import table_path
+from tidemark.session import ensure_utc, table_path
 from tidemark.sources.schemas import TABLES
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan table ``name`` from ``data_dir`` with its declared schema.
 
+    Event times are epoch values handled in UTC, so the session time zone is set
+    to UTC (dates, hours and formatted times then mean UTC).
+
     Column selection and filters applied later reach the Parquet scan
     (``ReadSchema`` / ``PushedFilters``).
     """
+    ensure_utc(spark)
     reader = spark.read
     schema = TABLES.get(name)
     if schema is not None:
@@ -23,6 +27,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` as a stream of Parquet files with its declared schema."""
+    ensure_utc(spark)
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

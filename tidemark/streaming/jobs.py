@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.time import local_date
 from tidemark.operators.ranking import top_n
 from tidemark.operators.windows import range_counts
 from tidemark.session import table_path
@@ -148,7 +149,7 @@ def ad_fraud_stream(spark: SparkSession, data_dir: str, *, folder: str | None =
     run = _run(spark, "ad_fraud_stream", folder)
     src = run.source("ad_clicks", source or table_path(data_dir, "ad_clicks"), files_per_trigger=files_per_trigger)
     clicks = (src.withColumn("et", F.timestamp_seconds("ts")).withWatermark("et", delay)
-              .withColumn("day", F.to_date(F.from_utc_timestamp(F.col("et"), "+08:00")).cast("string")))
+              .withColumn("day", local_date("ts", "+08:00").cast("string")))
     cols = ["user_id", "ad_id", "province", "city", "ts", "seq"]
     tagged = ordered_keyed_stream(
         clicks, ["user_id", "ad_id", "day"], cols, ClickQuota,
@@ -186,7 +187,7 @@ def ad_blacklist_table(spark: SparkSession, folder: str) -> DataFrame:
     """The blacklist written by :func:`ad_fraud_stream`: one warning per user, ad and local day."""
     tagged = spark.read.parquet(f"{folder}/tagged")
     return tagged.where(F.col("status") == "warn").select(
-        "user_id", "ad_id", F.to_date(F.from_utc_timestamp(F.timestamp_seconds("ts"), "+08:00")).alias("day"),
+        "user_id", "ad_id", local_date("ts", "+08:00").alias("day"),
         F.timestamp_seconds("ts").alias("ts"), F.lit("Click ad over 10 times today.").alias("message"),
     )
 

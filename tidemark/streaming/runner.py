@@ -18,7 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
-from tidemark.session import run_dir, ship_library
+from tidemark.session import ensure_utc, run_dir, ship_library
 from tidemark.sources.schemas import TABLES
 from tidemark.session import table_path
 
@@ -31,6 +31,7 @@ class BoundedRun:
 
     def __init__(self, spark: SparkSession, job: str, folder: str | None = None):
         self.spark = spark
+        ensure_utc(spark)
         self.folder = folder or run_dir(spark, job)
         self.plain = self.folder.removeprefix("file:")
         spark.conf.set("spark.sql.streaming.stateStore.providerClass",
