@@ -100,3 +100,53 @@ def write_with_quarantine(parsed: DataFrame, accepted_path: str, quarantine_path
     parsed = parsed.checkpoint()
     parsed.where(F.col("status") == "ok").write.mode("overwrite").parquet(accepted_path)
     parsed.where(F.col("status") == "rejected").write.mode("overwrite").parquet(quarantine_path)
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | str, streaming: bool = False,
+                   sep: str = ",") -> DataFrame:
+    """Headerless CSV files with a declared schema (never inferred), batch or stream.
+
+    The same table can be declared in SQL:
+    ``CREATE TEMPORARY VIEW t (id STRING, ts BIGINT, temperature DOUBLE) USING csv OPTIONS (path '...')``.
+    """
+    reader = spark.readStream if streaming else spark.read
+    return reader.schema(schema).option("header", "false").option("sep", sep).csv(path)
+
+
+def parse_csv_messages(messages: DataFrame, schema: T.StructType | str, value: str = "value",
+                       keep: list[str] | None = None) -> DataFrame:
+    """Topic messages holding one CSV record each, parsed with a declared schema.
+
+    Quoted fields (``"a,""b"``) are read back; an empty field becomes null.
+    ``status`` is 'rejected' when the record has another number of fields.
+    """
+    st = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
+    parsed = F.from_csv(F.col(value), st.simpleString()[len("struct<"):-1].replace(":", " "),
+                        {"mode": "PERMISSIVE", "escape": '"'})
+    fields = F.size(F.split(F.regexp_replace(F.col(value), r'"([^"]|"")*"', "x"), ",", -1))
+    out = messages.select(*(keep or []), parsed.alias("_p"), fields.alias("_n"))
+    return out.select(
+        *(keep or []), *[F.col(f"_p.{f.name}").alias(f.name) for f in st.fields],
+        F.when(F.col("_n") == len(st.fields), "ok").otherwise("rejected").alias("status"),
+    )
+
+
+def event_table(df: DataFrame, name: str | None = None, columns: dict | None = None, time_col: str | None = None,
+                delay: str | None = None, processing_time: str | None = None) -> DataFrame:
+    """Expose a batch or stream to SQL: pick, rename or compute columns and add a time attribute.
+
+    ``columns`` maps output names to SQL expressions or Columns (in order);
+    ``time_col`` names the event-time column (a watermark of ``delay`` is set on
+    streams); ``processing_time`` adds a column holding the clock when rows are
+    processed.  With ``name`` the result is registered as a temporary view.
+    """
+    out = df
+    if columns:
+        out = df.select(*[(F.expr(v) if isinstance(v, str) else v).alias(k) for k, v in columns.items()])
+    if processing_time:
+        out = out.withColumn(processing_time, F.current_timestamp())
+    if time_col and delay and out.isStreaming:
+        out = out.withWatermark(time_col, delay)
+    if name:
+        out.createOrReplaceTempView(name)
+    return out

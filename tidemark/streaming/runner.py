@@ -122,3 +122,15 @@ def read_batches(spark: SparkSession, out_path: str, schema: T.StructType | str)
     if not os.path.isdir(plain) or not any(n.startswith("batch=") for n in os.listdir(plain)):
         return spark.createDataFrame([], schema).withColumn("batch", F.lit(None).cast("int"))
     return spark.read.parquet(out_path)
+
+
+def ascending_time(df: DataFrame, ts: str, unit: str = "seconds", name: str = "event_time") -> DataFrame:
+    """Event time for input in time order: the watermark is the largest time seen."""
+    conv = F.timestamp_seconds if unit == "seconds" else F.timestamp_millis
+    return df.withColumn(name, conv(F.col(ts))).withWatermark(name, "0 seconds")
+
+
+def bounded_disorder(df: DataFrame, ts: str, delay: str, unit: str = "seconds", name: str = "event_time") -> DataFrame:
+    """Event time for input out of order by at most ``delay``: the watermark trails the largest time by it."""
+    conv = F.timestamp_seconds if unit == "seconds" else F.timestamp_millis
+    return df.withColumn(name, conv(F.col(ts))).withWatermark(name, delay)
