@@ -89,3 +89,36 @@ def test_hot_pages_stream_survives_restart_and_equals_batch(spark, sf0001):
     release(files[2:], source)
     out = J.hot_pages_stream(spark, sf0001, folder=run_folder, source=source, files_per_trigger=1)
     same(out, weblog.hot_pages(spark, sf0001))
+
+
+def test_sink_streams_survive_restart(spark, sf0001, tmp_path):
+    from tidemark.operators.sinks import jdbc_execute
+    from tidemark.plans import sensor_sinks as K
+
+    source, files = split_table(sf0001, "sensor_readings", 4)
+    url = f"jdbc:derby:{tmp_path}/db;create=true"
+    jdbc_execute(spark, url, [K.COUNT_TABLE_DDL.format(table="SENSOR_COUNTS"), K.LATEST_TABLE_DDL.format(table="SENSOR_LATEST")])
+    runs = {k: tempfile.mkdtemp(prefix="run-") for k in ["c", "l", "x"]}
+    release(files[:2], source)
+    J.sensor_count_upsert_stream(spark, sf0001, url, folder=runs["c"], source=source, files_per_trigger=1)
+    J.sensor_latest_upsert_stream(spark, sf0001, url, folder=runs["l"], source=source, files_per_trigger=1)
+    J.sensor_line_export_stream(spark, sf0001, folder=runs["x"], source=source, files_per_trigger=1)
+    release(files[2:], source)
+    counts = J.sensor_count_upsert_stream(spark, sf0001, url, folder=runs["c"], source=source, files_per_trigger=1)
+    latest = J.sensor_latest_upsert_stream(spark, sf0001, url, folder=runs["l"], source=source, files_per_trigger=1)
+    lines = J.sensor_line_export_stream(spark, sf0001, folder=runs["x"], source=source, files_per_trigger=1)
+    same(counts, K.sensor_count_upsert(spark, sf0001))
+    same(latest, K.sensor_latest_upsert(spark, sf0001))
+    same(lines, K.sensor_line_export(spark, sf0001))
+
+
+def test_running_word_count_stream_equals_batch(spark, sf0001):
+    from tidemark.plans import text
+
+    source, files = split_table(sf0001, "documents", 3)
+    run_folder = tempfile.mkdtemp(prefix="run-")
+    release(files[:1], source)
+    J.running_word_count_stream(spark, sf0001, folder=run_folder, source=source, files_per_trigger=1)
+    release(files[1:], source)
+    out = J.running_word_count_stream(spark, sf0001, folder=run_folder, source=source, files_per_trigger=1)
+    same(out, text.running_word_count(spark, sf0001))

@@ -351,3 +351,88 @@ def hot_pages_stream(spark: SparkSession, data_dir: str, *, folder: str | None =
     revisions = read_batches(spark, paths["rankings"], rank_schema)
     last = revisions.withColumn("_last", F.max("batch").over(Window.partitionBy("window_start")))
     return last.where(F.col("batch") == F.col("_last")).select("window_start", "window_end", "rank", "url", "views")
+
+
+# ---------------------------------------------------------------- sensor sinks fed by a stream
+
+def sensor_count_upsert_stream(spark: SparkSession, data_dir: str, url: str, *, folder: str | None = None,
+                               source: str | None = None, files_per_trigger: int | None = None,
+                               table: str = "SENSOR_COUNTS", properties: dict | None = None) -> DataFrame:
+    """Readings per sensor kept in a database table as the stream grows.
+
+    The count per id runs in update mode; each micro-batch upserts the changed
+    ids' absolute counts, so replaying a batch after a restart writes the same
+    values again and nothing is counted twice.
+    """
+    from tidemark.plans.sensor_sinks import upsert_counts
+    from tidemark.operators.sinks import jdbc_read
+
+    run = _run(spark, "sensor_count_upsert_stream", folder)
+    src = run.source("sensor_readings", source or table_path(data_dir, "sensor_readings"), files_per_trigger=files_per_trigger)
+    counts = src.where(~F.col("is_marker")).groupBy("id").agg(F.count(F.lit(1)).alias("cnt"))
+    run_available(counts.writeStream.outputMode("update").foreachBatch(
+        lambda batch, _: upsert_counts(batch, url, table, properties)).option("checkpointLocation", run.checkpoint("counts")))
+    out = jdbc_read(spark, url, table, properties)
+    return out.select(F.col("ID").alias("id"), F.col("CNT").alias("cnt"))
+
+
+def sensor_latest_upsert_stream(spark: SparkSession, data_dir: str, url: str, *, folder: str | None = None,
+                                source: str | None = None, files_per_trigger: int | None = None,
+                                table: str = "SENSOR_LATEST", properties: dict | None = None) -> DataFrame:
+    """Each sensor's latest reading kept in a database table: one write per id per micro-batch.
+
+    The upsert only replaces a stored row with a later (ts, seq), so any split of
+    the input into micro-batches, and any replay, leaves the same table.
+    """
+    from tidemark.plans.sensor_sinks import upsert_latest
+    from tidemark.operators.sinks import jdbc_read
+
+    run = _run(spark, "sensor_latest_upsert_stream", folder)
+    src = run.source("sensor_readings", source or table_path(data_dir, "sensor_readings"), files_per_trigger=files_per_trigger)
+    live = src.where(~F.col("is_marker")).drop("is_marker")
+    run_available(live.writeStream.foreachBatch(lambda batch, _: upsert_latest(batch, url, table, properties))
+                  .option("checkpointLocation", run.checkpoint("latest")))
+    out = jdbc_read(spark, url, table, properties)
+    return out.select(F.col("ID").alias("id"), F.col("TEMPERATURE").alias("temperature"),
+                      F.col("TS").alias("ts"), F.col("SEQ").alias("seq"))
+
+
+def sensor_line_export_stream(spark: SparkSession, data_dir: str, *, folder: str | None = None, source: str | None = None,
+                              files_per_trigger: int | None = None) -> DataFrame:
+    """Every reading streamed to part files as one CSV line; the file sink's log makes restarts exact."""
+    from tidemark.operators.sinks import reading_line
+
+    run = _run(spark, "sensor_line_export_stream", folder)
+    src = run.source("sensor_readings", source or table_path(data_dir, "sensor_readings"), files_per_trigger=files_per_trigger)
+    lines = src.where(~F.col("is_marker")).select("seq", reading_line().alias("value"))
+    out = run.path("lines")
+    run_available(lines.writeStream.format("parquet").option("checkpointLocation", run.checkpoint("lines")), out)
+    return spark.read.parquet(out)
+
+
+def running_word_count_stream(spark: SparkSession, data_dir: str, *, folder: str | None = None, source: str | None = None,
+                              files_per_trigger: int | None = None) -> DataFrame:
+    """Running word counts over documents read as a stream in doc_id order.
+
+    Each micro-batch numbers its words, counts them per word in reading order
+    (chunked by documents) and adds the totals of earlier batches, which it
+    keeps as one row per word and batch.
+    """
+    from tidemark.plans.text import running_word_count_of
+
+    run = _run(spark, "running_word_count_stream", folder)
+    src = run.source("documents", source or table_path(data_dir, "documents"), files_per_trigger=files_per_trigger)
+    out, totals = run.path("output"), run.path("totals")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        counted = running_word_count_of(batch.where(~F.col("is_marker")).select("doc_id", "text")).cache()
+        prev = read_batches(spark, totals, "word string, cnt long").where(F.col("batch") < batch_id)
+        carry = prev.groupBy("word").agg(F.sum("cnt").alias("_carry"))
+        counted.join(carry, "word", "left").select(
+            "doc_id", "position", "word", (F.col("running_cnt") + F.coalesce(F.col("_carry"), F.lit(0))).alias("running_cnt")
+        ).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        counted.groupBy("word").agg(F.count(F.lit(1)).alias("cnt")).write.mode("overwrite").parquet(f"{totals}/batch={batch_id}")
+        counted.unpersist()
+
+    run_available(src.writeStream.foreachBatch(step).option("checkpointLocation", run.checkpoint("words")))
+    return read_batches(spark, out, "doc_id long, position long, word string, running_cnt long").drop("batch")
