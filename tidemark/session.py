@@ -61,6 +61,40 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+class SharedFs:
+    """Folder operations on the shared folder through Hadoop's FileSystem API (any scheme)."""
+
+    def __init__(self, spark: SparkSession):
+        self.jvm = spark.sparkContext._jvm
+        self.conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def _path(self, path: str):
+        p = self.jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(self.conf)
+
+    def mkdirs(self, path: str) -> None:
+        p, fs = self._path(path)
+        fs.mkdirs(p)
+
+    def exists(self, path: str) -> bool:
+        p, fs = self._path(path)
+        return bool(fs.exists(p))
+
+    def names(self, path: str) -> list[str]:
+        p, fs = self._path(path)
+        if not fs.exists(p):
+            return []
+        return [st.getPath().getName() for st in fs.listStatus(p)]
+
+    def write_bytes(self, path: str, data: bytes) -> None:
+        p, fs = self._path(path)
+        out = fs.create(p, True)
+        try:
+            out.write(bytearray(data))
+        finally:
+            out.close()
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable in Python workers on every executor.
 
@@ -82,10 +116,7 @@ def ship_library(spark: SparkSession) -> None:
                 if f.endswith(".py") or f.endswith(".sql"):
                     full = os.path.join(folder, f)
                     zf.write(full, os.path.relpath(full, os.path.dirname(root)))
-    target_dir = f"{shared_dir(spark)}/tidemark/lib"
-    os.makedirs(target_dir, exist_ok=True) if "://" not in target_dir or target_dir.startswith("file:") else None
-    target = f"{target_dir.removeprefix('file:')}/tidemark-{uuid.uuid4().hex}.zip"
-    with open(target, "wb") as fh:
-        fh.write(buf.getvalue())
+    target = f"{shared_dir(spark)}/tidemark/lib/tidemark-{uuid.uuid4().hex}.zip"
+    SharedFs(spark).write_bytes(target, buf.getvalue())
     sc.addPyFile(target)
     sc._tidemark_shipped = True

@@ -168,9 +168,7 @@ def ad_fraud_stream(spark: SparkSession, data_dir: str, *, folder: str | None =
         for i in range(3):
             spark.createDataFrame([("", "", "", None, FAR_FUTURE_SECONDS + i * 86_400, -1, "end")], tagged_schema).write.mode(
                 "append").parquet(marker_dir)
-    import os
-
-    os.makedirs(marker_dir.removeprefix("file:"), exist_ok=True)
+    run.fs.mkdirs(marker_dir)
     markers = spark.readStream.schema(tagged_schema).option("maxFilesPerTrigger", 1).parquet(marker_dir)
     stamped = (passing.unionByName(markers).where(F.col("status").isin("pass", "end"))
                .withColumn("et", F.timestamp_seconds("ts")).withWatermark("et", "0 seconds"))

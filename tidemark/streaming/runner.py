@@ -18,7 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
-from tidemark.session import ensure_utc, run_dir, ship_library
+from tidemark.session import SharedFs, ensure_utc, run_dir, ship_library
 from tidemark.sources.schemas import TABLES
 from tidemark.session import table_path
 
@@ -33,11 +33,15 @@ class BoundedRun:
         self.spark = spark
         ensure_utc(spark)
         self.folder = folder or run_dir(spark, job)
-        self.plain = self.folder.removeprefix("file:")
+        self.fs = SharedFs(spark)
         spark.conf.set("spark.sql.streaming.stateStore.providerClass",
                        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         ship_library(spark)
 
+    def _is_file(self, path: str) -> bool:
+        p, fs = self.fs._path(path)
+        return bool(fs.getFileStatus(p).isFile())
+
     def path(self, *parts: str) -> str:
         return "/".join([self.folder, *parts])
 
@@ -45,14 +49,13 @@ class BoundedRun:
                files_per_trigger: int | None = None) -> DataFrame:
         """Stream ``data_path`` (a Parquet file or folder) plus this run's control folder for ``name``."""
         schema = schema or TABLES[name]
-        os.makedirs(f"{self.plain}/control/{name}", exist_ok=True)
+        self.fs.mkdirs(self.path("control", name))
         reader = self.spark.readStream.schema(schema)
         if files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-        plain = data_path.removeprefix("file:")
-        if os.path.isfile(plain):
+        if self.fs.exists(data_path) and self._is_file(data_path):
             # a file stream watches a folder; keep to the one table file in it
-            reader = reader.option("pathGlobFilter", os.path.basename(plain))
+            reader = reader.option("pathGlobFilter", data_path.rstrip("/").rsplit("/", 1)[-1])
             data_path = os.path.dirname(data_path.rstrip("/"))
         data = reader.parquet(data_path).withColumn("is_marker", F.lit(False))
         control_schema = T.StructType(list(schema.fields) + [T.StructField("is_marker", T.BooleanType())])
@@ -118,8 +121,7 @@ def batch_writer(out_path: str):
 
 def read_batches(spark: SparkSession, out_path: str, schema: T.StructType | str) -> DataFrame:
     """All micro-batch outputs written by :func:`batch_writer` (empty when there are none)."""
-    plain = out_path.removeprefix("file:")
-    if not os.path.isdir(plain) or not any(n.startswith("batch=") for n in os.listdir(plain)):
+    if not any(n.startswith("batch=") for n in SharedFs(spark).names(out_path)):
         return spark.createDataFrame([], schema).withColumn("batch", F.lit(None).cast("int"))
     return spark.read.parquet(out_path)
 
