@@ -168,3 +168,26 @@ SELECT coalesce(CAST(user_id AS VARCHAR), '') || ',' || coalesce(CAST(item_id AS
        coalesce(CAST(ts AS VARCHAR), '') AS value
 FROM user_behavior
 """
+
+
+def hot_categories(spark: SparkSession, data_dir: str, size: int = HOUR, slide: int = FIVE_MINUTES, n: int = 3) -> DataFrame:
+    """The three most viewed categories per 1 h window sliding by 5 min (ties by smaller category id).
+
+    The category-level companion of the hot-items ranking; views without a
+    category are left out.
+    """
+    views = page_views(read_table(spark, data_dir, "user_behavior")).where(F.col("category_id").isNotNull())
+    counts = window_counts(views.select("category_id", "ts"), ["category_id"], "ts", size, slide, out="views")
+    ranked = top_n(counts, ["window_start"], [F.col("views").desc(), F.col("category_id").asc()], n)
+    return ranked.select("window_start", "window_end", F.col("rank").cast("int"), "category_id", "views")
+
+
+HOT_CATEGORIES_SQL = """
+WITH v AS (SELECT category_id, ts FROM user_behavior WHERE behavior = 'pv' AND ts IS NOT NULL AND category_id IS NOT NULL),
+w AS (SELECT ts - ts % 300 - k * 300 AS ws, category_id FROM v, range(12) r(k)),
+c AS (SELECT ws, category_id, count(*) AS views FROM w GROUP BY ws, category_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY ws ORDER BY views DESC, category_id) AS rn FROM c)
+SELECT make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 3600) * 1000000) AS window_end,
+       CAST(rn AS INTEGER) AS rank, category_id, views
+FROM r WHERE rn <= 3
+"""
