@@ -47,7 +47,9 @@ def followed_by(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, is_s
     ``end_<col>`` for matched rows and ``deadline`` (start time + ``within``).
     Keys are entities with few rows each (an order), so the per-key frame is small.
     """
-    w = Window.partitionBy(*keys).orderBy(ts, tiebreak).rowsBetween(1, Window.unboundedFollowing)
+    # rows after this one = rows before it in reverse order: a running frame, linear in the key's rows
+    w = Window.partitionBy(*keys).orderBy(F.col(ts).desc(), F.col(tiebreak).desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
     end_struct = F.when(is_end, F.struct(F.col(ts).alias("_t"), F.col(tiebreak).alias("_b"), *[F.col(c) for c in end_cols]))
     found = df.withColumn("_is_start", is_start).withColumn("_end", F.min(end_struct).over(w)).where(F.col("_is_start"))
     matched = F.col("_end").isNotNull() & (F.col("_end._t") - F.col(ts) < within)

@@ -49,7 +49,9 @@ def positions(df: DataFrame, order_by: Sequence[Column], pos_col: str = "pos") -
     then per-partition counts (one row per partition, a proven-small table that
     is broadcast) give each partition its offset.  No single-partition window.
     """
-    sorted_rows = df.orderBy(*order_by).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
+    from tidemark.session import cut_lineage
+
+    sorted_rows = cut_lineage(df.orderBy(*order_by).withColumn("_mid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_mid"), 33)
     counts = sorted_rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

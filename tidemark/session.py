@@ -46,11 +46,31 @@ def shared_dir(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+        # the context keeps checkpoints in a per-application folder below the setting
+        path = path.rsplit("/", 1)[0] if path else path
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for it")
     return path.rstrip("/")
 
 
+def checkpoint_ready(spark: SparkSession) -> SparkSession:
+    """Point the context's reliable checkpoints at the session's ``spark.checkpoint.dir``.
+
+    ``DataFrame.checkpoint()`` writes there; the folder is the one the cluster
+    names, never one chosen here.
+    """
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(spark))
+    return spark
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder so later passes read the same rows."""
+    checkpoint_ready(df.sparkSession)
+    return df.checkpoint()
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/tidemark/{job}/{uuid.uuid4().hex}"

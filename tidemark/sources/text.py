@@ -97,7 +97,9 @@ def write_with_quarantine(parsed: DataFrame, accepted_path: str, quarantine_path
 
     The input is checkpointed once so the two writes read the same parse.
     """
-    parsed = parsed.checkpoint()
+    from tidemark.session import cut_lineage
+
+    parsed = cut_lineage(parsed)
     parsed.where(F.col("status") == "ok").write.mode("overwrite").parquet(accepted_path)
     parsed.where(F.col("status") == "rejected").write.mode("overwrite").parquet(quarantine_path)
 
