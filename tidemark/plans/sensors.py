@@ -359,12 +359,12 @@ def _window_profile(pdf: pd.DataFrame) -> pd.DataFrame:
     })
 
 
-def sensor_group_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A user function per sensor and 10 s window: reading count, median and spread of temperature."""
+def sensor_group_apply(spark: SparkSession, data_dir: str, window_seconds: int = 60) -> DataFrame:
+    """A user function per sensor and 1 min window: reading count, median and spread of temperature."""
     return group_apply(
         readings(spark, data_dir), ["id"], _window_profile,
         "id string, window_start timestamp, readings long, median_temperature double, spread double",
-        window_seconds=10,
+        window_seconds=window_seconds,
     )
 
 

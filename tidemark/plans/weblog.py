@@ -48,6 +48,23 @@ def ingest_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select("line_no", "ip", "user_id", "ts", "method", "url", "status")
 
 
+def ingest_access_log_to_tables(spark: SparkSession, data_dir: str, accepted_path: str, quarantine_path: str | None) -> None:
+    """Write parsed requests to ``accepted_path`` and rejected lines, unchanged, to ``quarantine_path``.
+
+    Without a quarantine path the first rejected line fails the job.
+    """
+    from tidemark.session import cut_lineage
+
+    log = read_table(spark, data_dir, "access_log")
+    parsed = parse_access_log(log, quarantine=quarantine_path is not None).select(
+        "line_no", "ip", "user_id", "ts", "method", "url", "status")
+    parsed = cut_lineage(parsed)
+    parsed.where(F.col("status") == "ok").drop("status").write.mode("overwrite").parquet(accepted_path)
+    if quarantine_path is not None:
+        rejected = parsed.where(F.col("status") == "rejected").select("line_no")
+        log.join(rejected, "line_no", "left_semi").write.mode("overwrite").parquet(quarantine_path)
+
+
 def requests_with_watermark(log: DataFrame, delay: int = DELAY, chunk: int = LINE_CHUNK) -> DataFrame:
     """Well-formed non-asset lines with ``M``: the largest event time on strictly earlier such lines.
 
