@@ -147,3 +147,31 @@ def test_rows_frame_carries_from_short_chunks(spark):
     df = spark.createDataFrame(rows, "k string, t long, seq long, p double")
     out = rows_frame(df, ["k"], "t", "seq", 2, [("m", F.max("p")), ("n", F.count(F.lit(1)))], chunk=100)
     assert [(r.m, r.n) for r in out.orderBy("t").collect()] == [(9.0, 1), (9.0, 2), (9.0, 3), (3.0, 3)]
+
+
+@pytest.mark.parametrize("chunk", [5, "balanced"])
+def test_balanced_and_time_chunks_agree(spark, sf001, chunk):
+    from tidemark.operators.rolling import Running, next_row_within, previous_row, rows_frame, running
+
+    df = S.readings(spark, sf001)
+    ref_run = running(df, ["id"], "ts", "seq", [Running("m", "min", F.col("temperature"))], chunk=10**9)
+    alt_run = running(df, ["id"], "ts", "seq", [Running("m", "min", F.col("temperature"))], chunk=chunk)
+    assert ref_run.exceptAll(alt_run).count() == 0
+    ref_prev = previous_row(df, ["id"], "ts", "seq", ["seq"], chunk=10**9)
+    assert ref_prev.exceptAll(previous_row(df, ["id"], "ts", "seq", ["seq"], chunk=chunk)).count() == 0
+    ref_next = next_row_within(df, ["id"], "ts", "seq", ["seq"], 3, chunk=10**9)
+    assert ref_next.exceptAll(next_row_within(df, ["id"], "ts", "seq", ["seq"], 3, chunk=chunk)).count() == 0
+    aggs = [("m", F.max("temperature")), ("n", F.count(F.lit(1)))]
+    ref_rows = rows_frame(df, ["id"], "ts", "seq", 2, aggs, chunk=10**9)
+    assert ref_rows.exceptAll(rows_frame(df, ["id"], "ts", "seq", 2, aggs, chunk=chunk)).count() == 0
+
+
+@pytest.mark.parametrize("chunk", [7, "balanced"])
+def test_range_frame_chunks_agree(spark, sf001, chunk):
+    from tidemark.operators.rolling import range_frame
+
+    df = S.readings(spark, sf001)
+    aggs = [("m", F.max("temperature")), ("n", F.count(F.lit(1)))]
+    ref = range_frame(df, ["id"], "ts", 20, aggs, chunk=10**9)
+    alt = range_frame(df, ["id"], "ts", 20, aggs, chunk=chunk, tiebreak="seq")
+    assert ref.exceptAll(alt).count() == 0 and alt.exceptAll(ref).count() == 0

@@ -21,9 +21,30 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from tidemark.functions.time import col_of, floor_to
+from tidemark.functions.time import floor_to
 
 DEFAULT_CHUNK_SECONDS = 3600
+BALANCED = "balanced"
+
+
+def with_chunks(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, chunk) -> DataFrame:
+    """Add ``_chunk``: an ordered chunk id of each row within its key.
+
+    ``chunk`` is a time width (rows of one key and time slice form a chunk) or
+    ``"balanced"``: rows are range-partitioned on ``(keys, ts, tiebreak)``, so
+    Spark's sampled bounds split a key with a third of all rows over many
+    partitions, and the partition index is the chunk.  Chunk ids grow with the
+    order inside a key either way.
+    """
+    if chunk == BALANCED:
+        from tidemark.session import cut_lineage
+
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        parted = df.repartitionByRange(n, *[F.col(k) for k in keys], F.col(ts), F.col(tiebreak))
+        # range bounds come from a sample seeded per evaluation, so the ids are
+        # materialised once and every later pass reads the same assignment
+        return cut_lineage(parted.withColumn("_chunk", F.spark_partition_id().cast("long")))
+    return df.withColumn("_chunk", floor_to(F.col(ts), chunk))
 
 
 @dataclass(frozen=True)
@@ -52,7 +73,7 @@ def _combine(kind: str, carry: Column, local: Column) -> Column:
 
 
 def running(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, specs: Sequence[Running],
-            chunk: int = DEFAULT_CHUNK_SECONDS, exclusive: bool = False) -> DataFrame:
+            chunk=DEFAULT_CHUNK_SECONDS, exclusive: bool = False) -> DataFrame:
     """Add one column per spec: its value over the key's rows up to and including this one.
 
     Rows are ordered by ``(ts, tiebreak)``; ``ts`` must not be null.  With
@@ -61,7 +82,7 @@ def running(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, specs: S
     still computed chunk by chunk in parallel.
     """
     keys = list(keys)
-    with_chunk = df.withColumn("_chunk", floor_to(F.col(ts), chunk))
+    with_chunk = with_chunks(df, keys, ts, tiebreak, chunk)
     local_w = Window.partitionBy(*keys, "_chunk").orderBy(ts, tiebreak).rowsBetween(
         Window.unboundedPreceding, -1 if exclusive else Window.currentRow
     )
@@ -97,7 +118,7 @@ def first_per_key(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, co
 
 
 def previous_row(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, cols: Sequence[str],
-                 prefix: str = "prev_", chunk: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+                 prefix: str = "prev_", chunk=DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Add ``prev_<col>`` from the key's previous row in ``(ts, tiebreak)`` order (null for the first).
 
     Inside a chunk this is ``lag``; a chunk's first row takes the last row of the
@@ -105,7 +126,7 @@ def previous_row(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, col
     """
     keys = list(keys)
     payload = F.struct(*[F.col(c) for c in cols])
-    with_chunk = df.withColumn("_chunk", floor_to(F.col(ts), chunk))
+    with_chunk = with_chunks(df, keys, ts, tiebreak, chunk)
     w = Window.partitionBy(*keys, "_chunk").orderBy(ts, tiebreak)
     local = with_chunk.withColumn("_prev", F.lag(payload).over(w)).withColumn(
         "_is_first", F.row_number().over(w) == 1
@@ -124,19 +145,29 @@ def previous_row(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, col
 
 
 def next_row_within(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, cols: Sequence[str],
-                    horizon: int, prefix: str = "next_", chunk: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+                    horizon: int, prefix: str = "next_", chunk=DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Add ``next_<col>`` from the key's next row when it lies less than ``horizon`` later.
 
-    Rows in the first ``horizon`` units of a chunk are copied into the chunk
-    before it, so ``lead`` inside a chunk sees every successor that matters; a
-    successor ``horizon`` or more later is reported as null.
+    Inside a chunk this is ``lead``.  The next row of a chunk's last row is the
+    first row of the key's next non-empty chunk, so each chunk's first row is
+    copied into the chunk before it (found from one summary row per chunk).
+    A successor ``horizon`` or more later is reported as null.
     """
     keys = list(keys)
-    base = df.withColumn("_chunk", floor_to(F.col(ts), chunk)).withColumn("_copy", F.lit(False))
+    base = with_chunks(df, keys, ts, tiebreak, chunk).withColumn("_copy", F.lit(False))
+    row_cols = base.columns
+    firsts = base.groupBy(*keys, "_chunk").agg(
+        F.min(F.struct(F.col(ts).alias("_t"), F.col(tiebreak).alias("_b"),
+                       F.struct(*[F.col(c) for c in row_cols]).alias("_row"))).alias("_f")
+    )
+    order = Window.partitionBy(*keys).orderBy("_chunk")
     copies = (
-        base.where(F.col(ts) - F.col("_chunk") < horizon)
-        .withColumn("_chunk", F.col("_chunk") - chunk)
+        firsts.select(F.lag("_chunk").over(order).alias("_target"), F.col("_f._row").alias("_row"))
+        .where(F.col("_target").isNotNull())
+        .select("_target", "_row.*")
+        .withColumn("_chunk", F.col("_target"))
         .withColumn("_copy", F.lit(True))
+        .select(*row_cols)
     )
     both = base.unionByName(copies)
     w = Window.partitionBy(*keys, "_chunk").orderBy(ts, tiebreak)
@@ -149,7 +180,7 @@ def next_row_within(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str,
 
 
 def rows_frame(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, preceding: int,
-               aggs: Sequence[tuple[str, Column]], chunk: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+               aggs: Sequence[tuple[str, Column]], chunk=DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Aggregates over each row and the ``preceding`` rows before it of the same key.
 
     Each chunk receives copies of the last ``preceding`` rows before it (taken
@@ -157,7 +188,7 @@ def rows_frame(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, prece
     ``aggs`` are ``(name, aggregate expression)`` pairs evaluated over the frame.
     """
     keys = list(keys)
-    base = df.withColumn("_chunk", floor_to(F.col(ts), chunk)).withColumn("_copy", F.lit(False))
+    base = with_chunks(df, keys, ts, tiebreak, chunk).withColumn("_copy", F.lit(False))
     cols = base.columns
     tail_order = Window.partitionBy(*keys, "_chunk").orderBy(F.col(ts).desc(), F.col(tiebreak).desc())
     tails = base.withColumn("_r", F.row_number().over(tail_order)).where(F.col("_r") <= preceding)
@@ -192,19 +223,27 @@ def rows_frame(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, prece
 
 
 def range_frame(df: DataFrame, keys: Sequence[str], ts: str, preceding: int,
-                aggs: Sequence[tuple[str, Column]], chunk: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+                aggs: Sequence[tuple[str, Column]], chunk=DEFAULT_CHUNK_SECONDS, tiebreak: str | None = None,
+                broadcast_limit: int = 1_000_000) -> DataFrame:
     """Aggregates over rows of the same key with time in ``[ts - preceding, ts]`` (ties share a frame).
 
-    Rows in the last ``preceding`` units of a chunk are copied into the next
-    chunk so every frame is complete inside one ``(key, chunk)`` partition.
+    Each row is also copied into every later chunk of its key that starts no
+    more than ``preceding`` after it, so every frame is complete inside one
+    ``(key, chunk)`` partition.  The chunk table (one row per key and chunk) is
+    broadcast when it has at most ``broadcast_limit`` rows.
     """
     keys = list(keys)
-    base = df.withColumn("_chunk", floor_to(F.col(ts), chunk)).withColumn("_copy", F.lit(False))
-    copies = (
-        base.where(F.col("_chunk") + chunk - F.col(ts) <= preceding)
-        .withColumn("_chunk", F.col("_chunk") + chunk)
-        .withColumn("_copy", F.lit(True))
+    base = with_chunks(df, keys, ts, tiebreak or ts, chunk).withColumn("_copy", F.lit(False))
+    cols = base.columns
+    starts = base.groupBy(*keys, "_chunk").agg(F.min(ts).alias("_lo")).select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_chunk").alias("_target"), "_lo"
     )
+    if starts.count() <= broadcast_limit:
+        starts = F.broadcast(starts)
+    cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys] + [
+        F.col("_target") > F.col("_chunk"), F.col("_lo") <= F.col(ts) + preceding
+    ]
+    copies = base.join(starts, cond).withColumn("_chunk", F.col("_target")).withColumn("_copy", F.lit(True)).select(*cols)
     both = base.unionByName(copies)
     frame = Window.partitionBy(*keys, "_chunk").orderBy(F.col(ts)).rangeBetween(-preceding, 0)
     out = both

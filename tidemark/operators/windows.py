@@ -48,10 +48,7 @@ def window_counts(df: DataFrame, keys: Sequence[str], time_col: str | Column, si
     ``count_col`` counts only rows where that column is not null (SQL ``count(col)``).
     Returns ``keys``, ``window_start``, ``window_end`` (timestamps) and ``out``.
     """
-    if size % slide != 0 and slide % size != 0:
-        pane = gcd(size, slide)
-    else:
-        pane = gcd(size, slide)
+    pane = gcd(size, slide)
     t = col_of(time_col)
     if weight is not None:
         measure = F.sum(col_of(weight))
@@ -65,12 +62,11 @@ def window_counts(df: DataFrame, keys: Sequence[str], time_col: str | Column, si
         .agg(measure.alias("_c"))
     )
     if size == slide:
-        windows = panes.select(*keys, F.col("_pane").alias("_start"), "_c")
-        # panes equal the windows; no expansion
-        return windows.select(
+        # tumbling: the panes are the windows
+        return panes.select(
             *keys,
-            _to_ts(F.col("_start"), unit).alias("window_start"),
-            _to_ts(F.col("_start") + size, unit).alias("window_end"),
+            _to_ts(F.col("_pane"), unit).alias("window_start"),
+            _to_ts(F.col("_pane") + size, unit).alias("window_end"),
             F.col("_c").alias(out),
         )
     # window starts s (multiples of slide) with s <= pane and pane < s + size

@@ -2,15 +2,17 @@
 
 ``event_time`` is ``yyyy-MM-dd HH:mm:ss`` read as UTC; rows whose time does not
 parse are left out.  Rows are ordered per item type by ``(event_time, seq)``.
-There are only a dozen item types, so every frame is computed inside time
-chunks of each type (see :mod:`tidemark.operators.rolling`).
+There are only a dozen item types and their quote rate grows with the data,
+so frames are computed in balanced chunks: rows range-partitioned on (type,
+time, seq), which splits a busy type over many tasks (see
+:mod:`tidemark.operators.rolling`).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tidemark.operators.rolling import Running, range_frame, rows_frame, running
+from tidemark.operators.rolling import BALANCED, Running, range_frame, rows_frame, running
 from tidemark.sources.tables import read_table
 
 
@@ -22,20 +24,23 @@ def quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shop_price_rows_max(spark: SparkSession, data_dir: str, preceding: int = 2) -> DataFrame:
     """Highest price over each quote and the two quotes before it of the same item type."""
-    out = rows_frame(quotes(spark, data_dir), ["item_type"], "t", "seq", preceding, [("max_price", F.max("price"))])
+    out = rows_frame(quotes(spark, data_dir), ["item_type"], "t", "seq", preceding, [("max_price", F.max("price"))],
+                     chunk=BALANCED)
     return out.select("seq", "item_type", "item_id", "ts", "price", "max_price")
 
 
 def shop_price_range_max(spark: SparkSession, data_dir: str, preceding_seconds: int = 120) -> DataFrame:
     """Highest price of an item type over [ts - 2 min, ts]; equal times share one frame."""
-    out = range_frame(quotes(spark, data_dir), ["item_type"], "t", preceding_seconds, [("max_price", F.max("price"))])
+    out = range_frame(quotes(spark, data_dir), ["item_type"], "t", preceding_seconds, [("max_price", F.max("price"))],
+                      chunk=BALANCED, tiebreak="seq")
     return out.select("seq", "item_type", "item_id", "ts", "price", "max_price")
 
 
 def shop_price_running_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running highest price per item type, by rows (``max_rows``) and by time range (``max_range``)."""
-    run = running(quotes(spark, data_dir), ["item_type"], "t", "seq", [Running("max_rows", "max", F.col("price"))])
-    # rows of one time are adjacent in the order, so the last of them holds the range value
+    run = running(quotes(spark, data_dir), ["item_type"], "t", "seq", [Running("max_rows", "max", F.col("price"))],
+                  chunk=BALANCED)
+    # rows of one time are adjacent in the order: the largest running value among them is the range value
     max_range = F.max("max_rows").over(Window.partitionBy("item_type", "t"))
     return run.select("seq", "item_type", "ts", "price", "max_rows", max_range.alias("max_range"))
 
