@@ -25,7 +25,7 @@ def click_quota(df: DataFrame, keys: Sequence[str], day: Column, order: Sequence
 
 
 def consecutive_pair(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, is_first: Column,
-                     is_second: Column, within: int, chunk: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+                     is_second: Column, within: int, chunk=DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Rows matching ``is_first`` whose immediate next row of the key matches ``is_second`` less than ``within`` later.
 
     The next row is found over all of the key's rows, so any row in between breaks

@@ -63,7 +63,7 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], factory
 
 def segmented_scan(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, reset,
                    factory: Callable[[tuple, dict | None], Machine], schema: T.StructType | str,
-                   chunk: int | None = None) -> DataFrame:
+                   chunk=None) -> DataFrame:
     """Keyed scan over independent segments of each key's rows.
 
     ``reset`` (a boolean Column) marks rows where the machine's state is known to
