@@ -13,6 +13,8 @@ from tidemark.operators.detect import click_quota
 from tidemark.operators.windows import window_counts
 from tidemark.sources.tables import read_table
 
+# The fraud cap: clicks allowed per user, ad and local day, the zone of that
+# day, and the exact warning text the blacklist carries.
 CLICK_LIMIT = 10
 LOCAL_ZONE = "+08:00"
 WARNING_TEXT = "Click ad over 10 times today."
