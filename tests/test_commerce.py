@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
@@ -64,3 +65,26 @@ def test_sweep_and_expansion_give_the_same_window_counts(spark, sf001):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     finally:
         windows.SWEEP_MIN_OVERLAP = old
+
+
+@pytest.mark.parametrize("candidates", [5, 6, 1000])
+def test_pruned_ranking_equals_full_ranking(spark, sf001, candidates):
+    from tidemark.operators.ranking import pruned_window_top_n, top_n
+    from tidemark.sources.tables import read_table
+
+    views = commerce.page_views(read_table(spark, sf001, "user_behavior")).select("item_id", "ts")
+    full = top_n(commerce.item_view_counts_of(read_table(spark, sf001, "user_behavior")), ["window_start"],
+                 [F.col("views").desc(), F.col("item_id").asc()], 5).select(
+        "window_start", "window_end", F.col("rank").cast("int"), "item_id", "views")
+    pruned = pruned_window_top_n(views, "item_id", "ts", 3600, 300, 5, candidates=candidates)
+    assert full.exceptAll(pruned).count() == 0 and pruned.exceptAll(full).count() == 0
+
+
+def test_pruning_keeps_ties_at_the_bound(spark):
+    from tidemark.operators.ranking import pruned_window_top_n
+
+    # one window: items 1..6 with 5, 4, 3, 2, 1 and 1 views; item 5 and 6 tie at the bound
+    rows = [(i, 7200) for i, k in [(1, 5), (2, 4), (3, 3), (4, 2), (5, 1), (6, 1)] for _ in range(k)]
+    df = spark.createDataFrame(rows, "item_id long, ts long")
+    out = pruned_window_top_n(df, "item_id", "ts", 3600, 3600, 5, candidates=5).collect()
+    assert [(r["rank"], r.item_id, r.views) for r in out] == [(1, 1, 5), (2, 2, 4), (3, 3, 3), (4, 4, 2), (5, 5, 1)]

@@ -64,3 +64,48 @@ def positions(df: DataFrame, order_by: Sequence[Column], pos_col: str = "pos") -
         .withColumn(pos_col, F.col("_off") + local + 1)
         .drop("_mid", "_part", "_off")
     )
+
+
+def pruned_window_top_n(df: DataFrame, key: str, time_col: str, size: int, slide: int, n: int,
+                        candidates: int = 100, out: str = "views", broadcast_limit: int = 1_000_000) -> DataFrame:
+    """Top ``n`` keys by rows per hopping window, skipping keys that cannot rank.
+
+    Exact pruning: a key's count in any window is at most its total count.  The
+    ``candidates`` keys with the largest totals (a bounded table) are counted
+    per window first; the ``n``-th best of them is a lower bound on each
+    window's ``n``-th best count, and a key whose total is below that bound is
+    dropped for that window before the large aggregation and sort.  Ties with
+    the bound are kept, so results equal the unpruned ranking.  Returns
+    ``window_start``, ``window_end``, ``rank``, ``key`` and ``out``.
+    """
+    from math import gcd
+
+    from tidemark.functions.time import floor_to
+
+    pane = gcd(size, slide)
+    t = F.col(time_col)
+    panes = df.where(t.isNotNull()).groupBy(key, floor_to(t, pane).alias("_pane")).agg(F.count(F.lit(1)).alias("_c"))
+    panes = panes.withColumn("_u", F.sum("_c").over(Window.partitionBy(key)))
+    top_keys = (panes.select(key, "_u").distinct().orderBy(F.col("_u").desc(), F.col(key).asc()).limit(candidates)
+                .select(F.col(key).alias("_cand")))
+    first = floor_to(F.col("_pane") - size, slide) + slide
+    last = floor_to(F.col("_pane"), slide)
+    step = F.lit(slide).cast("long")
+
+    def expand(frame: DataFrame) -> DataFrame:
+        return frame.select(key, "_u", "_c", F.explode(F.sequence(first, last, step)).alias("_s"))
+
+    cand_counts = (expand(panes.join(F.broadcast(top_keys), F.col(key) == F.col("_cand")))
+                   .groupBy(key, "_s").agg(F.sum("_c").alias("_v")))
+    bound = (cand_counts.withColumn("_r", F.row_number().over(Window.partitionBy("_s").orderBy(F.col("_v").desc())))
+             .where(F.col("_r") == n).select(F.col("_s").alias("_bs"), F.col("_v").alias("_bound")))
+    if bound.count() <= broadcast_limit:
+        bound = F.broadcast(bound)
+    kept = expand(panes).join(bound, F.col("_s") == F.col("_bs"), "left").where(
+        F.col("_u") >= F.coalesce(F.col("_bound"), F.lit(0)))
+    counts = kept.groupBy(key, "_s").agg(F.sum("_c").alias(out))
+    ranked = top_n(counts, ["_s"], [F.col(out).desc(), F.col(key).asc()], n)
+    return ranked.select(
+        F.timestamp_seconds("_s").alias("window_start"), F.timestamp_seconds(F.col("_s") + size).alias("window_end"),
+        F.col("rank").cast("int").alias("rank"), key, out,
+    )

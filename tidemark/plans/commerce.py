@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidemark.operators.ranking import ranking_report, top_n
+from tidemark.operators.ranking import pruned_window_top_n, ranking_report, top_n
 from tidemark.operators.windows import tumbling_aggregate, window_counts
 from tidemark.sources.tables import read_table
 
@@ -30,12 +30,14 @@ def item_view_counts_of(user_behavior: DataFrame, size: int = HOUR, slide: int =
 
 
 def hot_items_of(user_behavior: DataFrame, size: int = HOUR, slide: int = FIVE_MINUTES, n: int = 5) -> DataFrame:
-    """Top ``n`` items by views per window; ties go to the smaller item id."""
-    counts = item_view_counts_of(user_behavior, size, slide)
-    ranked = top_n(counts, ["window_start"], [F.col("views").desc(), F.col("item_id").asc()], n)
-    return ranked.select(
-        "window_start", "window_end", F.col("rank").cast("int").alias("rank"), "item_id", "views"
-    )
+    """Top ``n`` items by views per window; ties go to the smaller item id.
+
+    Items whose total views cannot reach a window's ranking are skipped before
+    the per-window counts are built (exact; see :func:`pruned_window_top_n`),
+    which removes the long tail of rarely viewed items from the big shuffle.
+    """
+    views = page_views(user_behavior).select("item_id", "ts")
+    return pruned_window_top_n(views, "item_id", "ts", size, slide, n, out="views")
 
 
 def item_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
