@@ -56,3 +56,11 @@ def test_parse_rejects_bad_lines(spark):
     assert got == {1: "ok", 2: "rejected", 3: "rejected", 4: "rejected", 5: "rejected"}
     with pytest.raises(Exception):
         parse_access_log(df, quarantine=False).collect()
+
+
+def test_static_asset_suffixes(spark):
+    # made-up urls for the test: look-alikes and query strings stay pages
+    urls = ["/a.css", "/a.css?v=1", "/img/x.PNG", "/img/x.jpeg", "/x.js", "/index.html", "/p/item-7", "/f.ttf", "/b.svg\n"]
+    df = spark.createDataFrame([(u,) for u in urls], "url string")
+    kept = sorted(r.url for r in L.exclude_static_assets(df).collect())
+    assert kept == sorted(["/a.css?v=1", "/img/x.PNG", "/img/x.jpeg", "/p/item-7", "/b.svg\n"])

@@ -30,11 +30,17 @@ TOP = 3
 LINE_CHUNK = 100_000
 
 
+STATIC_ASSET_PATTERN = r"\.(" + "|".join(e.lstrip(".") for e in STATIC_EXTENSIONS) + r")\z"
+
+
 def is_static_asset(url: Column) -> Column:
-    cond = F.lit(False)
-    for ext in STATIC_EXTENSIONS:
-        cond = cond | url.endswith(ext)
-    return cond
+    r"""True when the url ends with a static-asset extension (case-sensitive).
+
+    One anchored regex (``\z`` is the very end of the text) rather than one
+    suffix test per extension: filters pushed onto the parser would otherwise
+    repeat the line split for every test.
+    """
+    return url.rlike(STATIC_ASSET_PATTERN)
 
 
 def exclude_static_assets(df: DataFrame, url: str = "url") -> DataFrame:
