@@ -10,16 +10,12 @@ from tidemark.functions.time import col_of
 def split_keep_inner_empties(c: str | Column, sep: str) -> Column:
     """Split at every literal ``sep``; empty tokens at the end are removed, inner and leading ones stay.
 
-    Spark's ``split`` keeps trailing empties, so they are trimmed with a reverse scan.
+    Trailing separators are trimmed first, so the text is split once; a text
+    of separators only gives no tokens.
     """
-    parts = F.split(col_of(c), F.lit(_regex_literal(sep)), -1)
-    # index (1-based) of the last non-empty token; 0 when all are empty
-    last = F.array_size(parts) - F.coalesce(
-        F.array_position(F.transform(F.reverse(parts), lambda t: t != F.lit("")), F.lit(True)) - 1,
-        F.array_size(parts),
-    )
-    last = F.when(F.array_position(F.transform(parts, lambda t: t != F.lit("")), F.lit(True)) == 0, F.lit(0)).otherwise(last)
-    return F.slice(parts, 1, last.cast("int"))
+    q = _regex_literal(sep)
+    trimmed = F.regexp_replace(col_of(c), F.lit(f"(?:{q})+\\z"), F.lit(""))
+    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, q, -1))
 
 
 def _regex_literal(sep: str) -> str:
