@@ -26,9 +26,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read table ``name`` as a stream of Parquet files with its declared schema."""
+    """Read table ``name`` as a stream of Parquet files with its declared schema.
+
+    A file stream watches a folder: a table stored as one file is read from its
+    folder with a file-name filter; a table stored as a folder is read whole.
+    """
+    from tidemark.session import SharedFs
+
     ensure_utc(spark)
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    fs = SharedFs(spark)
+    p, hfs = fs._path(path)
+    if hfs.exists(p) and hfs.getFileStatus(p).isFile():
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    return reader.parquet(path)
