@@ -67,7 +67,7 @@ def positions(df: DataFrame, order_by: Sequence[Column], pos_col: str = "pos") -
 
 
 def pruned_window_top_n(df: DataFrame, key: str, time_col: str, size: int, slide: int, n: int,
-                        candidates: int = 100, out: str = "views", broadcast_limit: int = 1_000_000) -> DataFrame:
+                        candidates: int = 100, out: str = "views") -> DataFrame:
     """Top ``n`` keys by rows per hopping window, skipping keys that cannot rank.
 
     Exact pruning: a key's count in any window is at most its total count.  The
@@ -99,8 +99,7 @@ def pruned_window_top_n(df: DataFrame, key: str, time_col: str, size: int, slide
                    .groupBy(key, "_s").agg(F.sum("_c").alias("_v")))
     bound = (cand_counts.withColumn("_r", F.row_number().over(Window.partitionBy("_s").orderBy(F.col("_v").desc())))
              .where(F.col("_r") == n).select(F.col("_s").alias("_bs"), F.col("_v").alias("_bound")))
-    if bound.count() <= broadcast_limit:
-        bound = F.broadcast(bound)
+    # one row per window: adaptive execution broadcasts it from its measured size
     kept = expand(panes).join(bound, F.col("_s") == F.col("_bs"), "left").where(
         F.col("_u") >= F.coalesce(F.col("_bound"), F.lit(0)))
     counts = kept.groupBy(key, "_s").agg(F.sum("_c").alias(out))

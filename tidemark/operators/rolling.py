@@ -223,14 +223,12 @@ def rows_frame(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, prece
 
 
 def range_frame(df: DataFrame, keys: Sequence[str], ts: str, preceding: int,
-                aggs: Sequence[tuple[str, Column]], chunk=DEFAULT_CHUNK_SECONDS, tiebreak: str | None = None,
-                broadcast_limit: int = 1_000_000) -> DataFrame:
+                aggs: Sequence[tuple[str, Column]], chunk=DEFAULT_CHUNK_SECONDS, tiebreak: str | None = None) -> DataFrame:
     """Aggregates over rows of the same key with time in ``[ts - preceding, ts]`` (ties share a frame).
 
     Each row is also copied into every later chunk of its key that starts no
     more than ``preceding`` after it, so every frame is complete inside one
-    ``(key, chunk)`` partition.  The chunk table (one row per key and chunk) is
-    broadcast when it has at most ``broadcast_limit`` rows.
+    ``(key, chunk)`` partition.  The chunk table has one row per key and chunk.
     """
     keys = list(keys)
     base = with_chunks(df, keys, ts, tiebreak or ts, chunk).withColumn("_copy", F.lit(False))
@@ -238,8 +236,7 @@ def range_frame(df: DataFrame, keys: Sequence[str], ts: str, preceding: int,
     starts = base.groupBy(*keys, "_chunk").agg(F.min(ts).alias("_lo")).select(
         *[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_chunk").alias("_target"), "_lo"
     )
-    if starts.count() <= broadcast_limit:
-        starts = F.broadcast(starts)
+    # one row per key and chunk: adaptive execution broadcasts it when its measured size allows
     cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys] + [
         F.col("_target") > F.col("_chunk"), F.col("_lo") <= F.col(ts) + preceding
     ]
