@@ -39,10 +39,9 @@ def java_string_hash(c: str | Column) -> Column:
     return to_int32(unsigned)
 
 
-def to_int32(unsigned_long: Column) -> Column:
-    """Reinterpret a value in [0, 2^32) (or any long, reduced mod 2^32) as a signed 32-bit int."""
-    u = F.pmod(unsigned_long, F.lit(4294967296))
-    return F.when(u >= 2147483648, u - 4294967296).otherwise(u).cast("int")
+def to_int32(value: Column) -> Column:
+    """Reduce a long modulo 2^32 and read it as a signed 32-bit int (two's complement wrap)."""
+    return (F.pmod(value + F.lit(2147483648), F.lit(4294967296)) - F.lit(2147483648)).cast("int")
 
 
 def hash_code(c: str | Column, factor: int = 20) -> Column:
@@ -53,16 +52,16 @@ def hash_code(c: str | Column, factor: int = 20) -> Column:
 
 def register_hash_code(spark: SparkSession, name: str = "hash_code") -> str:
     """Register ``name(s, factor)`` as a SQL function evaluated by the engine (no Python per row)."""
-    body = (
-        "CASE WHEN length(hex(encode(s, 'UTF-16BE'))) = 0 THEN 0 ELSE "
-        "aggregate(sequence(0, CAST(length(hex(encode(s, 'UTF-16BE'))) / 4 AS INT) - 1), CAST(0 AS BIGINT), "
-        "(acc, i) -> pmod(acc * 31 + CAST(conv(substring(hex(encode(s, 'UTF-16BE')), i * 4 + 1, 4), 16, 10) AS BIGINT), 4294967296)) END"
+    units = "hex(encode(s, 'UTF-16BE'))"
+    folded = (
+        f"aggregate(sequence(0, CAST(length({units}) / 4 AS INT) - 1), CAST(0 AS BIGINT), "
+        f"(acc, i) -> pmod(acc * 31 + CAST(conv(substring({units}, i * 4 + 1, 4), 16, 10) AS BIGINT), 4294967296))"
     )
-    signed = f"(CASE WHEN ({body}) >= 2147483648 THEN ({body}) - 4294967296 ELSE ({body}) END)"
-    scaled = f"pmod({signed} * CAST(factor AS BIGINT) + 1, 4294967296)"
+    unsigned = f"CASE WHEN length({units}) = 0 THEN CAST(0 AS BIGINT) ELSE {folded} END"
+    signed = f"(pmod({unsigned} + 2147483648, 4294967296) - 2147483648)"
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING, factor INT) RETURNS INT RETURN "
-        f"CAST(CASE WHEN {scaled} >= 2147483648 THEN {scaled} - 4294967296 ELSE {scaled} END AS INT)"
+        f"CAST(pmod({signed} * CAST(factor AS BIGINT) + 1 + 2147483648, 4294967296) - 2147483648 AS INT)"
     )
     return name
 
