@@ -45,3 +45,14 @@ def test_window_alert_needs_no_success_in_the_window(spark):
                  for r in security.window_alerts_of(spark.createDataFrame(rows, LOGINS)).collect())
     # [9, 11) holds two attempts and no success; [10, 12) holds the success
     assert len(got) == 1 and got[0][1] == 2
+
+
+def test_null_keys_keep_their_running_values_across_chunks(spark):
+    from tidemark.operators.rolling import Running, previous_row, running
+
+    rows = [(None, 0, 5.0, 1), (None, 7200, 3.0, 2), (None, 14400, 4.0, 3), ("a", 0, 1.0, 4)]
+    df = spark.createDataFrame(rows, "k string, ts long, v double, seq long")
+    run = {r.seq: r.m for r in running(df, ["k"], "ts", "seq", [Running("m", "min", F.col("v"))], chunk=3600).collect()}
+    assert run == {1: 5.0, 2: 3.0, 3: 3.0, 4: 1.0}
+    prev = {r.seq: r.prev_seq for r in previous_row(df, ["k"], "ts", "seq", ["seq"], chunk=3600).collect()}
+    assert prev == {1: None, 2: 1, 3: 2, 4: None}

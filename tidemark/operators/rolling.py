@@ -64,6 +64,14 @@ class Running:
 _AGG = {"min": F.min, "max": F.max, "sum": F.sum}
 
 
+def _join_carry(local: DataFrame, carry: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left-join a per-chunk carry table on ``on`` with null-safe equality (a null key is a key too)."""
+    renamed = carry.select(*[F.col(c).alias(f"_j_{c}") for c in on],
+                           *[F.col(c) for c in carry.columns if c not in on])
+    cond = [F.col(c).eqNullSafe(F.col(f"_j_{c}")) for c in on]
+    return local.join(renamed, cond, "left").drop(*[f"_j_{c}" for c in on])
+
+
 def _combine(kind: str, carry: Column, local: Column) -> Column:
     if kind == "min":
         return F.least(carry, local)
@@ -97,7 +105,7 @@ def running(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, specs: S
         *keys, "_chunk",
         *[_AGG[s.kind](F.col(f"_tot_{s.name}")).over(carry_w).alias(f"_carry_{s.name}") for s in specs],
     )
-    joined = local.join(carry, on=[*keys, "_chunk"], how="left")
+    joined = _join_carry(local, carry, [*keys, "_chunk"])
     for s in specs:
         local_v = F.col(f"_local_{s.name}")
         if exclusive and s.kind == "sum":
@@ -137,7 +145,7 @@ def previous_row(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, col
     carry = last_of_chunk.select(
         *keys, "_chunk", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_chunk")).alias("_carry")
     )
-    joined = local.join(carry, on=[*keys, "_chunk"], how="left")
+    joined = _join_carry(local, carry, [*keys, "_chunk"])
     joined = joined.withColumn("_prev", F.when(F.col("_is_first"), F.col("_carry")).otherwise(F.col("_prev")))
     for c in cols:
         joined = joined.withColumn(f"{prefix}{c}", F.col(f"_prev.{c}"))
