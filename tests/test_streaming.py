@@ -11,8 +11,13 @@ from tidemark.streaming import jobs as J
 
 
 def split_table(src_dir: str, name: str, parts: int) -> tuple[str, list[str]]:
-    """Write a table as ``parts`` files (in row order) into a fresh folder; returns it and the file paths."""
+    """Write a table as ``parts`` files (in arrival order) into a staging folder; returns the source folder and the files."""
     table = pq.read_table(os.path.join(src_dir, f"{name}.parquet"))
+    # streams read in arrival order: by seq or line_no where the table has one
+    for arrival in ("seq", "line_no"):
+        if arrival in table.column_names:
+            table = table.sort_by(arrival)
+            break
     out = tempfile.mkdtemp(prefix=f"stream-{name}-")
     staged = tempfile.mkdtemp(prefix=f"staged-{name}-")
     n = table.num_rows
@@ -122,3 +127,12 @@ def test_running_word_count_stream_equals_batch(spark, sf0001):
     release(files[1:], source)
     out = J.running_word_count_stream(spark, sf0001, folder=run_folder, source=source, files_per_trigger=1)
     same(out, text.running_word_count(spark, sf0001))
+
+
+def test_group_apply_stream_equals_batch(spark, sf0001):
+    from tidemark.plans import sensors
+
+    source, files = split_table(sf0001, "sensor_readings", 3)
+    release(files, source)
+    out = J.sensor_group_apply_stream(spark, sf0001, source=source, files_per_trigger=1, folder=tempfile.mkdtemp(prefix="run-"))
+    same(out, sensors.sensor_group_apply(spark, sf0001))

@@ -32,11 +32,6 @@ def _run(spark, job, folder):
     return BoundedRun(spark, job, folder)
 
 
-def _finish(run: BoundedRun, name: str, finish: bool, **marker):
-    if finish:
-        run.finish_input(name, marker)
-
-
 # ---------------------------------------------------------------- commerce
 
 def hot_items_stream(spark: SparkSession, data_dir: str, *, folder: str | None = None, source: str | None = None,
@@ -61,8 +56,9 @@ def hot_items_stream(spark: SparkSession, data_dir: str, *, folder: str | None =
         ranked = top_n(flat, ["window_start"], [F.col("views").desc(), F.col("item_id").asc()], 5)
         write(ranked.select("window_start", "window_end", F.col("rank").cast("int"), "item_id", "views"), batch_id)
 
-    _finish(run, "user_behavior", finish, user_id=0, item_id=0, behavior="", ts=FAR_FUTURE_SECONDS)
-    run_available(counts.writeStream.outputMode("append").foreachBatch(rank).option("checkpointLocation", run.checkpoint("rank")))
+    marker = dict(user_id=0, item_id=0, behavior="", ts=FAR_FUTURE_SECONDS)
+    run.run(counts.writeStream.outputMode("append").foreachBatch(rank).option("checkpointLocation", run.checkpoint("rank")),
+            None, finish, [("user_behavior", marker, 86_400)])
     return read_batches(spark, out, HOT_ITEMS_SCHEMA).drop("batch")
 
 
@@ -83,8 +79,9 @@ def unique_visitors_stream(spark: SparkSession, data_dir: str, *, folder: str |
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "visitors"
     )
     out = run.path("output")
-    _finish(run, "user_behavior", finish, user_id=0, item_id=0, behavior="", ts=FAR_FUTURE_SECONDS)
-    run_available(hours.writeStream.outputMode("append").format("parquet").option("checkpointLocation", run.checkpoint("uv")), out)
+    marker = dict(user_id=0, item_id=0, behavior="", ts=FAR_FUTURE_SECONDS)
+    run.run(hours.writeStream.outputMode("append").format("parquet").option("checkpointLocation", run.checkpoint("uv")),
+            out, finish, [("user_behavior", marker, 86_400)])
     return spark.read.parquet(out)
 
 
@@ -131,9 +128,9 @@ def app_channel_stats_stream(spark: SparkSession, data_dir: str, *, folder: str
         done.select(F.timestamp_seconds("_start").alias("window_start"), F.timestamp_seconds(F.col("_start") + size).alias("window_end"),
                     "channel", "behavior", "events").write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-    if finish:
-        run.finish_input("app_events", dict(user_id="", behavior="", ts=FAR_FUTURE_SECONDS * 1000), step=86_400_000)
-    run_available(panes.writeStream.outputMode("append").foreachBatch(emit).option("checkpointLocation", run.checkpoint("panes")))
+    marker = dict(user_id="", behavior="", ts=FAR_FUTURE_SECONDS * 1000)
+    run.run(panes.writeStream.outputMode("append").foreachBatch(emit).option("checkpointLocation", run.checkpoint("panes")),
+            None, finish, [("app_events", marker, 86_400_000)])
     return read_batches(spark, out, schema).drop("batch")
 
 
@@ -156,18 +153,14 @@ def ad_fraud_stream(spark: SparkSession, data_dir: str, *, folder: str | None =
         "user_id string, ad_id string, province string, city string, ts long, seq long, status string",
     )
     tagged_dir = run.path("tagged")
-    _finish(run, "ad_clicks", finish, user_id="", ad_id="", province="", ts=FAR_FUTURE_SECONDS, seq=-1)
-    run_available(tagged.writeStream.outputMode("append").format("parquet").option("checkpointLocation", run.checkpoint("cap")),
-                  tagged_dir)
+    marker = dict(user_id="", ad_id="", province="", ts=FAR_FUTURE_SECONDS, seq=-1)
+    run.run(tagged.writeStream.outputMode("append").format("parquet").option("checkpointLocation", run.checkpoint("cap")),
+            tagged_dir, finish, [("ad_clicks", marker, 86_400)])
     tagged_schema = T.StructType([T.StructField(n, t) for n, t in [
         ("user_id", T.StringType()), ("ad_id", T.StringType()), ("province", T.StringType()), ("city", T.StringType()),
         ("ts", T.LongType()), ("seq", T.LongType()), ("status", T.StringType())]])
     passing = spark.readStream.schema(tagged_schema).parquet(tagged_dir)
     marker_dir = run.path("control", "tagged_end")
-    if finish:
-        for i in range(3):
-            spark.createDataFrame([("", "", "", None, FAR_FUTURE_SECONDS + i * 86_400, -1, "end")], tagged_schema).write.mode(
-                "append").parquet(marker_dir)
     run.fs.mkdirs(marker_dir)
     markers = spark.readStream.schema(tagged_schema).option("maxFilesPerTrigger", 1).parquet(marker_dir)
     stamped = (passing.unionByName(markers).where(F.col("status").isin("pass", "end"))
@@ -177,7 +170,14 @@ def ad_fraud_stream(spark: SparkSession, data_dir: str, *, folder: str | None =
         F.count(F.lit(1)).alias("clicks")
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "province", "clicks")
     out = run.path("output")
-    run_available(counts.writeStream.outputMode("append").format("parquet").option("checkpointLocation", run.checkpoint("province")), out)
+    writer = counts.writeStream.outputMode("append").format("parquet").option("checkpointLocation", run.checkpoint("province"))
+    run_available(writer, out)
+    if finish:
+        # the tagged clicks are complete: close the province windows after all of them
+        for i in range(3):
+            spark.createDataFrame([("", "", "", None, FAR_FUTURE_SECONDS + i * 86_400, -1, "end")], tagged_schema).write.mode(
+                "append").parquet(marker_dir)
+        run_available(writer, out)
     return spark.read.parquet(out)
 
 
@@ -207,8 +207,9 @@ def login_fail_window_stream(spark: SparkSession, data_dir: str, *, folder: str
         F.timestamp_seconds("_first").alias("first_ts"), F.timestamp_seconds("_last").alias("last_ts"), "attempts",
     )
     out = run.path("output")
-    _finish(run, "login_events", finish, user_id="", event_type="", ts=FAR_FUTURE_SECONDS, seq=-1)
-    run_available(alerts.writeStream.outputMode("append").format("parquet").option("checkpointLocation", run.checkpoint("alerts")), out)
+    marker = dict(user_id="", event_type="", ts=FAR_FUTURE_SECONDS, seq=-1)
+    run.run(alerts.writeStream.outputMode("append").format("parquet").option("checkpointLocation", run.checkpoint("alerts")),
+            out, finish, [("login_events", marker, 86_400)])
     return spark.read.parquet(out)
 
 
@@ -223,8 +224,9 @@ def login_fail_stream(spark: SparkSession, data_dir: str, *, folder: str | None
         "user_id string, first_seq long, first_ts long, second_seq long, second_ts long",
     )
     out = run.path("output")
-    _finish(run, "login_events", finish, user_id="", event_type="", ts=FAR_FUTURE_SECONDS, seq=-1)
-    run_available(matches.writeStream.outputMode("append").format("parquet").option("checkpointLocation", run.checkpoint("pairs")), out)
+    marker = dict(user_id="", event_type="", ts=FAR_FUTURE_SECONDS, seq=-1)
+    run.run(matches.writeStream.outputMode("append").format("parquet").option("checkpointLocation", run.checkpoint("pairs")),
+            out, finish, [("login_events", marker, 86_400)])
     return spark.read.parquet(out).select(
         "user_id", "first_seq", F.timestamp_seconds("first_ts").alias("first_ts"), "second_seq",
         F.timestamp_seconds("second_ts").alias("second_ts"),
@@ -247,9 +249,9 @@ def order_pay_timeout_stream(spark: SparkSession, data_dir: str, *, folder: str
         "order_id long, create_seq long, create_ts long, status string, pay_ts long, tx_id string, timeout_ts long",
     )
     out = run.path("output")
-    _finish(run, "order_events", finish, order_id=-1, event_type="", tx_id="", ts=FAR_FUTURE_SECONDS, seq=-1)
-    run_available(results.writeStream.outputMode("append").partitionBy("status").format("parquet")
-                  .option("checkpointLocation", run.checkpoint("orders")), out)
+    marker = dict(order_id=-1, event_type="", tx_id="", ts=FAR_FUTURE_SECONDS, seq=-1)
+    run.run(results.writeStream.outputMode("append").partitionBy("status").format("parquet")
+            .option("checkpointLocation", run.checkpoint("orders")), out, finish, [("order_events", marker, 86_400)])
     return spark.read.parquet(out).select(
         "order_id", "create_seq", F.timestamp_seconds("create_ts").alias("create_ts"), "status",
         F.timestamp_seconds("pay_ts").alias("pay_ts"), "tx_id", F.timestamp_seconds("timeout_ts").alias("timeout_ts"),
@@ -275,10 +277,10 @@ def tx_reconcile_stream(spark: SparkSession, data_dir: str, *, folder: str | Non
         "status string, tx_id string, order_id long, pay_seq long, pay_ts long, receipt_seq long, receipt_ts long, channel string",
     )
     out = run.path("output")
-    _finish(run, "order_events", finish, order_id=-1, event_type="", tx_id="", ts=FAR_FUTURE_SECONDS, seq=-1)
-    _finish(run, "receipts", finish, tx_id="", channel="", ts=FAR_FUTURE_SECONDS, seq=-1)
-    run_available(results.writeStream.outputMode("append").partitionBy("status").format("parquet")
-                  .option("checkpointLocation", run.checkpoint("match")), out)
+    markers = [("order_events", dict(order_id=-1, event_type="", tx_id="", ts=FAR_FUTURE_SECONDS, seq=-1), 86_400),
+               ("receipts", dict(tx_id="", channel="", ts=FAR_FUTURE_SECONDS, seq=-1), 86_400)]
+    run.run(results.writeStream.outputMode("append").partitionBy("status").format("parquet")
+            .option("checkpointLocation", run.checkpoint("match")), out, finish, markers)
     return spark.read.parquet(out).select(
         "status", "tx_id", "order_id", "pay_seq", F.timestamp_seconds("pay_ts").alias("pay_ts"), "receipt_seq",
         F.timestamp_seconds("receipt_ts").alias("receipt_ts"), "channel",
@@ -434,3 +436,35 @@ def running_word_count_stream(spark: SparkSession, data_dir: str, *, folder: str
 
     run_available(src.writeStream.foreachBatch(step).option("checkpointLocation", run.checkpoint("words")))
     return read_batches(spark, out, "doc_id long, position long, word string, running_cnt long").drop("batch")
+
+
+def sensor_group_apply_stream(spark: SparkSession, data_dir: str, *, folder: str | None = None, source: str | None = None,
+                              files_per_trigger: int | None = None, finish: bool = True, window_seconds: int = 60,
+                              delay: str = "5 minutes") -> DataFrame:
+    """The per-sensor, per-window user function over readings read as a stream.
+
+    Rows of each (sensor, window) are gathered once the watermark closes the
+    window (append mode, so a group is bounded by the window), and each
+    micro-batch applies the pandas function to the groups it closed.  Re-sent
+    readings arrive up to about two minutes late, hence the 5 minute delay.
+    """
+    from tidemark.plans.sensors import _window_profile
+
+    run = _run(spark, "sensor_group_apply_stream", folder)
+    src = run.source("sensor_readings", source or table_path(data_dir, "sensor_readings"), files_per_trigger=files_per_trigger)
+    ev = drop_markers(src.withColumn("et", F.timestamp_seconds("ts")).withWatermark("et", delay), "et")
+    groups = ev.groupBy(F.window("et", f"{window_seconds} seconds").alias("w"), "id").agg(
+        F.collect_list(F.struct("ts", "temperature", "seq")).alias("rows"))
+    schema = "id string, window_start timestamp, readings long, median_temperature double, spread double"
+    out = run.path("output")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        flat = batch.select("id", F.col("w.start").alias("window_start"), F.explode("rows").alias("r")).select(
+            "id", "window_start", "r.ts", "r.temperature", "r.seq")
+        flat.groupBy("id", "window_start").applyInPandas(_window_profile, schema).write.mode("overwrite").parquet(
+            f"{out}/batch={batch_id}")
+
+    marker = dict(id="", ts=FAR_FUTURE_SECONDS, seq=-1)
+    run.run(groups.writeStream.outputMode("append").foreachBatch(apply).option("checkpointLocation", run.checkpoint("groups")),
+            None, finish, [("sensor_readings", marker, 86_400)])
+    return read_batches(spark, out, schema).drop("batch")

@@ -81,6 +81,19 @@ class BoundedRun:
             df = self.spark.createDataFrame([row], schema).withColumn("is_marker", F.lit(True))
             df.coalesce(1).write.mode("append").parquet(self.path("control", name))
 
+    def run(self, writer, path: str | None = None, finish: bool = True, markers=()) -> None:
+        """Process all available input, then, when ``finish``, declare the input complete and flush.
+
+        Markers go in only after the data has been processed, so they never
+        share a micro-batch with data rows (which would make those rows late).
+        ``markers`` are ``(source name, marker row, step)`` triples.
+        """
+        run_available(writer, path)
+        if finish:
+            for name, marker, step in markers:
+                self.finish_input(name, marker, step)
+            run_available(writer, path)
+
     def checkpoint(self, query: str) -> str:
         return self.path("checkpoints", query)
 
