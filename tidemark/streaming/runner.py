@@ -1,11 +1,14 @@
 """Running a streaming job over a table read as a stream, with restarts and an end-of-input flush.
 
 A stream over files never ends on its own: its last windows and timers stay
-open.  Each source is therefore the table's files plus a control folder; when
-the caller declares the input finished, two marker rows with a far-future
-event time are dropped there (in two micro-batches: the first moves the
-watermark, the second lets stateful operators evict against it).  Jobs drop
-marker rows (``is_marker``) right after their watermark.
+open.  Each source is therefore the table's files plus a control folder.  A
+run first processes all available data; when the caller declares the input
+finished, marker rows with far-future event times are then dropped into the
+control folder, one per file and a day apart, and the query runs again from
+its checkpoint: the first marker moves the watermark past all real data, the
+next ones let each stateful stage evict against it.  Markers never share a
+micro-batch with data rows, which would make those rows late.  Jobs let
+markers through their filters and drop them right after the watermark.
 
 Progress lives in checkpoint folders below the run folder, so a stopped job
 restarts where it left off and file sinks commit each micro-batch once.
