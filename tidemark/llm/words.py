@@ -19,6 +19,14 @@ def split_words(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "replace").lower().split() if text else []
 
 
+_NO_MARKS = bytes(32 if b < 128 and not chr(b).isalnum() else b for b in range(256))
+
+
+def plain_words(text: str | None) -> list[bytes]:
+    """Words without ASCII punctuation, which separates words here; A-Z lower-cased."""
+    return text.encode("utf-8", "replace").translate(_NO_MARKS).lower().split() if text else []
+
+
 class WordHashes(dict):
     """Cache of word hashes for one task; ``limit`` bounds its memory."""
 
