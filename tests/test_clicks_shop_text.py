@@ -64,3 +64,27 @@ def test_processing_time_counts_with_injected_clock(spark):
 
 def test_late_clicks_run(spark, sf001):
     assert C.url_clicks_late_rows(spark, sf001).count() >= 0
+
+
+@pytest.mark.parametrize("partitions", ["8", "200"])
+def test_price_ranges_with_many_equal_times(spark, tmp_path, partitions):
+    from pyspark.sql import Window, functions as F
+
+    from tidemark.operators.rolling import BALANCED, range_frame
+
+    rows = spark.range(4000).select(
+        F.concat(F.lit("i"), "id").alias("item_id"), (F.col("id") % 2).cast("string").alias("item_type"),
+        F.date_format(F.timestamp_seconds(F.lit(1_715_000_400) + 60 * F.floor(F.col("id") / 500)), "yyyy-MM-dd HH:mm:ss").alias("event_time"),
+        F.pmod(F.xxhash64("id"), F.lit(10_000)).cast("double").alias("price"), F.col("id").alias("seq"))
+    rows.write.parquet(str(tmp_path / "shop_prices.parquet"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        quotes = H.quotes(spark, str(tmp_path))
+        plain = quotes.withColumn("max_price", F.max("price").over(Window.partitionBy("item_type").orderBy("t").rangeBetween(-120, 0)))
+        expected = {(r.seq, r.max_price) for r in plain.collect()}
+        assert {(r.seq, r.max_price) for r in H.shop_price_range_max(spark, str(tmp_path)).collect()} == expected
+        split = range_frame(quotes, ["item_type"], "t", 120, [("max_price", F.max("price"))], chunk=BALANCED, tiebreak="seq")
+        assert {(r.seq, r.max_price) for r in split.collect()} == expected
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

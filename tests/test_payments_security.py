@@ -12,6 +12,7 @@ CASES = [
     (Sec.login_fail_window_alerts, Sec.LOGIN_FAIL_WINDOW_ALERTS_SQL),
     (Sec.login_fail_consecutive, Sec.LOGIN_FAIL_CONSECUTIVE_SQL),
 ]
+from tidemark.streaming import jobs as J
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
@@ -126,8 +127,30 @@ def test_consecutive_pairs_across_chunk_bounds(spark, sf001):
     assert a.count() == b.count()
 
 
-def test_settlement_status_is_consistent(spark, sf001):
-    s = P.order_settlement_status(spark, sf001)
-    assert s.count() == s.select("order_id").distinct().count()
-    assert s.where(F.col("settled") & ~(F.col("paid_in_time") & F.col("receipt_matched"))).count() == 0
-    assert s.where(F.col("settled")).count() > 0
+def write_tables(folder, **tables):
+    for name, frame in tables.items():
+        frame.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_settlement_keeps_the_pair_of_a_late_payment(spark, tmp_path):
+    """Order 1 is paid in time, 2 after 15 minutes with a receipt, 3 in time without one, 4 never."""
+    orders = spark.createDataFrame(
+        [(1, "create", "", 0, 1), (1, "pay", "a", 60, 2), (2, "create", "", 0, 3), (2, "pay", "b", 1000, 4),
+         (3, "create", "", 0, 5), (3, "pay", "c", 899, 6), (4, "create", "", 0, 7)],
+        "order_id long, event_type string, tx_id string, ts long, seq long")
+    receipts = spark.createDataFrame([("a", "card", 61, 1), ("b", "card", 1005, 2), ("c", "card", 905, 3)], "tx_id string, channel string, ts long, seq long")
+    got = P.order_settlement_status(spark, write_tables(tmp_path, order_events=orders, receipts=receipts))
+    assert {r.order_id: (r.paid_in_time, r.paying_seq, r.receipt_matched, r.settled) for r in got.collect()} == {
+        1: (True, 2, True, True), 2: (False, 4, True, False), 3: (True, 6, False, False), 4: (False, None, False, False)}
+
+
+@pytest.mark.parametrize("stream", [False, True])
+def test_reconciliation_keeps_large_order_ids(spark, tmp_path, stream):
+    big = 2**60 + 1
+    orders = spark.createDataFrame([(big, "pay", "a", 100, 1), (big + 2, "pay", "b", 100, 2)], "order_id long, event_type string, tx_id string, ts long, seq long")
+    receipts = spark.createDataFrame([("a", "card", 101, 1), ("z", "card", 101, 2)], "tx_id string, channel string, ts long, seq long")
+    job = J.tx_reconcile_stream if stream else P.tx_reconcile
+    got = job(spark, write_tables(tmp_path, order_events=orders, receipts=receipts)).collect()
+    assert {(r.status, r.tx_id, r.order_id, r.receipt_seq) for r in got} == {
+        ("matched", "a", big, 1), ("unmatched_pay", "b", big + 2, None), ("unmatched_receipt", "z", None, 2)}

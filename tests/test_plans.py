@@ -57,3 +57,22 @@ def test_no_unpartitioned_window_over_event_rows(spark, sf001, job):
 
 def test_hot_categories_matches_sql(spark, sf001):
     assert assert_same(commerce.hot_categories(spark, sf001), commerce.HOT_CATEGORIES_SQL, sf001) > 0
+
+
+def test_running_values_shuffle_rows_once(spark):
+    """With broadcasts off, the windows and the join with the carry table share one shuffle of the rows."""
+    from pyspark.sql import functions as F
+
+    from tidemark.operators.rolling import Running, running
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.createDataFrame([("a", 1, 1, 5), (None, 2, 2, 7), (None, 9000, 3, 1)], "k string, ts long, seq long, v long")
+        out = running(rows, ["k"], "ts", "seq", [Running("low", "min", F.col("v"))])
+        assert {(r.k, r.seq, r.low) for r in out.collect()} == {("a", 1, 5), (None, 2, 7), (None, 3, 1)}
+        plan = running(rows, ["k"], "ts", "seq", [Running("low", "min", F.col("v"))])._jdf.queryExecution().executedPlan().toString()
+        # the rows' window feeds the join as it is: no second exchange or sort between them
+        assert re.search(r"SortMergeJoin[^\n]*\n\s*:- Window", plan)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -136,3 +136,20 @@ def test_group_apply_stream_equals_batch(spark, sf0001):
     release(files, source)
     out = J.sensor_group_apply_stream(spark, sf0001, source=source, files_per_trigger=1, folder=tempfile.mkdtemp(prefix="run-"))
     same(out, sensors.sensor_group_apply(spark, sf0001))
+
+
+@pytest.mark.parametrize("stream,batch", [(J.login_fail_stream, security.login_fail_consecutive),
+                                          (J.login_fail_window_stream, security.login_fail_window_alerts)])
+def test_failures_hours_late_still_alert(spark, tmp_path, stream, batch):
+    """Many one-file batches; the last holds two failures of eight hours earlier."""
+    schema = "user_id string, ip string, event_type string, ts long, seq long"
+    rows = [[("1", "x", "success", 100_000 + 60 * i, i)] for i in range(5)] + [[("2", "x", "fail", 71_200, 8), ("2", "x", "fail", 71_201, 9)]]
+    source, files = str(tmp_path / "login_events.parquet"), []
+    for i, part in enumerate(rows):
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(source)
+        new = max((p for p in os.listdir(source) if p.endswith(".parquet") and p not in files), key=lambda p: os.path.getmtime(os.path.join(source, p)))
+        files.append(new)
+        os.utime(os.path.join(source, new), (1_000 + i, 1_000 + i))      # streams read files in order of their times
+    expected = batch(spark, str(tmp_path))
+    assert expected.count() > 0
+    same(stream(spark, str(tmp_path), files_per_trigger=1), expected)

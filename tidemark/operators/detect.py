@@ -44,7 +44,8 @@ def followed_by(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, is_s
     """Pair each start row with the first later end row of the key; paid when less than ``within`` later.
 
     Rows in between are skipped.  Adds ``status`` (``matched`` / ``timeout``),
-    ``end_<col>`` for matched rows and ``deadline`` (start time + ``within``).
+    ``end_<col>`` for matched rows, ``deadline`` (start time + ``within``) and
+    ``pair_<tiebreak>``, which names the end row even when it came too late.
     Keys are entities with few rows each (an order), so the per-key frame is small.
     """
     # rows after this one = rows before it in reverse order: a running frame, linear in the key's rows
@@ -57,4 +58,5 @@ def followed_by(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, is_s
     out = out.withColumn("end_ts", F.when(matched, F.col("_end._t")))
     for c in end_cols:
         out = out.withColumn(f"end_{c}", F.when(matched, F.col(f"_end.{c}")))
+    out = out.withColumn(f"pair_{tiebreak}", F.col("_end._b"))
     return out.withColumn("deadline", F.col(ts) + within).drop("_is_start", "_end")

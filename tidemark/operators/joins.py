@@ -75,14 +75,15 @@ def reconcile(pays: DataFrame, receipts: DataFrame, lower: int = -3, upper: int
 
     Returns one row per matched pair, unmatched payment or unmatched receipt with
     ``status`` ``matched`` / ``unmatched_pay`` / ``unmatched_receipt``; times are
-    epoch seconds.  Both sides are tagged and unioned, hash-partitioned by
+    epoch seconds.  Receipts carry 0 as order id on the way, so that the column stays
+    an integer in Python and large ids stay exact.  Both sides are tagged and unioned, hash-partitioned by
     transaction id and merged per id.
     """
     tagged = pays.select(
         "tx_id", F.lit("pay").alias("side"), "ts", "seq", "order_id", F.lit(None).cast("string").alias("channel")
     ).unionByName(
         receipts.select(
-            "tx_id", F.lit("receipt").alias("side"), "ts", "seq", F.lit(None).cast("long").alias("order_id"), "channel"
+            "tx_id", F.lit("receipt").alias("side"), "ts", "seq", F.lit(0).cast("long").alias("order_id"), "channel"
         )
     )
     return keyed_scan(tagged, ["tx_id"], ["ts", "seq"], lambda key: GreedyMatch(key, lower, upper), RECONCILE_SCHEMA)

@@ -24,6 +24,11 @@ class Machine(Protocol):
     def finish(self) -> Iterable[tuple]: ...
 
 
+def _table(rows: list, names: list[str]) -> pd.DataFrame:
+    """Rows as a frame of plain objects: a column with nulls keeps its integers exact."""
+    return pd.DataFrame(rows, columns=names, dtype=object)
+
+
 def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], factory: Callable[[tuple], Machine],
                schema: T.StructType | str, num_partitions: int | None = None) -> DataFrame:
     """Run ``factory(key)`` machines over each key's rows in ``order``; returns their outputs.
@@ -50,11 +55,11 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], factory
                     machine = factory(key)
                 out.extend(machine.process(row))
             if out:
-                yield pd.DataFrame.from_records(out, columns=names)
+                yield _table(out, names)
         if machine is not None:
             tail = list(machine.finish())
             if tail:
-                yield pd.DataFrame.from_records(tail, columns=names)
+                yield _table(tail, names)
 
     ship_library(df.sparkSession)
     parted = df.repartition(num_partitions, *keys) if num_partitions else df.repartition(*keys)
@@ -129,11 +134,11 @@ def segmented_scan(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, r
                     machine = factory(tuple(row[i] for i in user_key_idx), nxt_row)
                 out.extend(machine.process(row))
             if out:
-                yield pd.DataFrame.from_records(out, columns=names)
+                yield _table(out, names)
         if machine is not None:
             tail = list(machine.finish())
             if tail:
-                yield pd.DataFrame.from_records(tail, columns=names)
+                yield _table(tail, names)
 
     ship_library(df.sparkSession)
     return joined.repartition(*seg_keys).sortWithinPartitions(*seg_keys, ts, tiebreak).mapInPandas(run, out_schema)

@@ -65,11 +65,17 @@ _AGG = {"min": F.min, "max": F.max, "sum": F.sum}
 
 
 def _join_carry(local: DataFrame, carry: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Left-join a per-chunk carry table on ``on`` with null-safe equality (a null key is a key too)."""
-    renamed = carry.select(*[F.col(c).alias(f"_j_{c}") for c in on],
-                           *[F.col(c) for c in carry.columns if c not in on])
-    cond = [F.col(c).eqNullSafe(F.col(f"_j_{c}")) for c in on]
-    return local.join(renamed, cond, "left").drop(*[f"_j_{c}" for c in on])
+    """Left-join a per-chunk carry table.
+
+    The key is one struct: structs with equal nulls are equal, so a null key is a
+    key too, and the join keeps the partitioning of the windows before it.
+    """
+    return local.join(carry, list(on), "left")
+
+
+def _with_key(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Add the keys as one struct column; returns the frame and the columns that stand for the keys."""
+    return (df.withColumn("_key", F.struct(*keys)), ["_key"]) if keys else (df, [])
 
 
 def _combine(kind: str, carry: Column, local: Column) -> Column:
@@ -90,7 +96,7 @@ def running(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, specs: S
     still computed chunk by chunk in parallel.
     """
     keys = list(keys)
-    with_chunk = with_chunks(df, keys, ts, tiebreak, chunk)
+    with_chunk, keys = _with_key(with_chunks(df, keys, ts, tiebreak, chunk), keys)
     local_w = Window.partitionBy(*keys, "_chunk").orderBy(ts, tiebreak).rowsBetween(
         Window.unboundedPreceding, -1 if exclusive else Window.currentRow
     )
@@ -111,7 +117,7 @@ def running(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, specs: S
         if exclusive and s.kind == "sum":
             local_v = F.coalesce(local_v, F.lit(0))
         joined = joined.withColumn(s.name, _combine(s.kind, F.col(f"_carry_{s.name}"), local_v))
-    drop = ["_chunk"] + [f"_local_{s.name}" for s in specs] + [f"_carry_{s.name}" for s in specs]
+    drop = ["_key", "_chunk"] + [f"_local_{s.name}" for s in specs] + [f"_carry_{s.name}" for s in specs]
     return joined.drop(*drop)
 
 
@@ -134,7 +140,7 @@ def previous_row(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, col
     """
     keys = list(keys)
     payload = F.struct(*[F.col(c) for c in cols])
-    with_chunk = with_chunks(df, keys, ts, tiebreak, chunk)
+    with_chunk, keys = _with_key(with_chunks(df, keys, ts, tiebreak, chunk), keys)
     w = Window.partitionBy(*keys, "_chunk").orderBy(ts, tiebreak)
     local = with_chunk.withColumn("_prev", F.lag(payload).over(w)).withColumn(
         "_is_first", F.row_number().over(w) == 1
@@ -149,7 +155,7 @@ def previous_row(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, col
     joined = joined.withColumn("_prev", F.when(F.col("_is_first"), F.col("_carry")).otherwise(F.col("_prev")))
     for c in cols:
         joined = joined.withColumn(f"{prefix}{c}", F.col(f"_prev.{c}"))
-    return joined.drop("_chunk", "_prev", "_is_first", "_carry")
+    return joined.drop("_key", "_chunk", "_prev", "_is_first", "_carry")
 
 
 def next_row_within(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, cols: Sequence[str],
@@ -240,6 +246,8 @@ def range_frame(df: DataFrame, keys: Sequence[str], ts: str, preceding: int,
     """
     keys = list(keys)
     base = with_chunks(df, keys, ts, tiebreak or ts, chunk).withColumn("_copy", F.lit(False))
+    if chunk == BALANCED:      # rows of one time see each other, so they stay in one chunk
+        base = base.withColumn("_chunk", F.min("_chunk").over(Window.partitionBy(*keys, ts)))
     cols = base.columns
     starts = base.groupBy(*keys, "_chunk").agg(F.min(ts).alias("_lo")).select(
         *[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_chunk").alias("_target"), "_lo"

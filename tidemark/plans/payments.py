@@ -36,7 +36,7 @@ def pay_timeout_of(order_events: DataFrame, within: int = PAY_WINDOW) -> DataFra
         F.timestamp_seconds("end_ts").alias("pay_ts"),
         F.col("end_tx_id").alias("tx_id"),
         F.when(F.col("status") == "timeout", F.timestamp_seconds("deadline")).alias("timeout_ts"),
-        F.col("end_seq").alias("paying_seq"),
+        F.col("pair_seq").alias("paying_seq"),
     )
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tidemark.operators.rolling import BALANCED, Running, range_frame, rows_frame, running
+from tidemark.operators.rolling import BALANCED, Running, rows_frame, running
 from tidemark.sources.tables import read_table
 
 
@@ -31,8 +31,11 @@ def shop_price_rows_max(spark: SparkSession, data_dir: str, preceding: int = 2)
 
 def shop_price_range_max(spark: SparkSession, data_dir: str, preceding_seconds: int = 120) -> DataFrame:
     """Highest price of an item type over [ts - 2 min, ts]; equal times share one frame."""
-    out = range_frame(quotes(spark, data_dir), ["item_type"], "t", preceding_seconds, [("max_price", F.max("price"))],
-                      chunk=BALANCED, tiebreak="seq")
+    rows = quotes(spark, data_dir)
+    # quotes of one type and time share a frame, so the frames run over one row per type and minute
+    frame = Window.partitionBy("item_type").orderBy("t").rangeBetween(-preceding_seconds, 0)
+    peaks = rows.groupBy("item_type", "t").agg(F.max("price").alias("_peak"))
+    out = rows.join(peaks.select("item_type", "t", F.max("_peak").over(frame).alias("max_price")), ["item_type", "t"])
     return out.select("seq", "item_type", "item_id", "ts", "price", "max_price")
 
 

@@ -28,6 +28,11 @@ from tidemark.streaming.runner import (
 HOT_ITEMS_SCHEMA = "window_start timestamp, window_end timestamp, rank int, item_id long, views long"
 
 
+# How long a stream waits for late rows.  The event tables hold rows that arrive hours
+# after their time; a row later than this is dropped by the watermark.
+LATENESS = "12 hours"
+
+
 def _run(spark, job, folder):
     return BoundedRun(spark, job, folder)
 
@@ -35,7 +40,7 @@ def _run(spark, job, folder):
 # ---------------------------------------------------------------- commerce
 
 def hot_items_stream(spark: SparkSession, data_dir: str, *, folder: str | None = None, source: str | None = None,
-                     files_per_trigger: int | None = None, finish: bool = True, delay: str = "12 hours") -> DataFrame:
+                     files_per_trigger: int | None = None, finish: bool = True, delay: str = LATENESS) -> DataFrame:
     """Top five items per 1 h window sliding by 5 min, each closed window's ranking appended once.
 
     Counts per (window, item) leave the aggregation in append mode only when the
@@ -63,7 +68,7 @@ def hot_items_stream(spark: SparkSession, data_dir: str, *, folder: str | None =
 
 
 def unique_visitors_stream(spark: SparkSession, data_dir: str, *, folder: str | None = None, source: str | None = None,
-                           files_per_trigger: int | None = None, finish: bool = True, delay: str = "12 hours") -> DataFrame:
+                           files_per_trigger: int | None = None, finish: bool = True, delay: str = LATENESS) -> DataFrame:
     """Exact distinct viewing users per UTC hour, each closed hour appended once.
 
     Two chained aggregations: distinct (hour, user) pairs, then users per hour;
@@ -89,7 +94,7 @@ def unique_visitors_stream(spark: SparkSession, data_dir: str, *, folder: str |
 
 def app_channel_stats_stream(spark: SparkSession, data_dir: str, *, folder: str | None = None, source: str | None = None,
                              files_per_trigger: int | None = None, finish: bool = True,
-                             delay: str = "1 minute", size: int = 3600, slide: int = 5) -> DataFrame:
+                             delay: str = LATENESS, size: int = 3600, slide: int = 5) -> DataFrame:
     """Channel statistics per 1 h window sliding by 5 s, appended once per closed window.
 
     The stream counts 5 s panes (append mode, closed by the watermark).  Each
@@ -135,7 +140,7 @@ def app_channel_stats_stream(spark: SparkSession, data_dir: str, *, folder: str
 
 
 def ad_fraud_stream(spark: SparkSession, data_dir: str, *, folder: str | None = None, source: str | None = None,
-                    files_per_trigger: int | None = None, finish: bool = True, delay: str = "10 seconds") -> DataFrame:
+                    files_per_trigger: int | None = None, finish: bool = True, delay: str = LATENESS) -> DataFrame:
     """Streaming ad job: cap clicks per (user, ad, UTC+08:00 day), write warnings, count passing clicks per province.
 
     The cap keeps a count per (user, ad, local day) as state that is dropped when
@@ -193,7 +198,7 @@ def ad_blacklist_table(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- security
 
 def login_fail_window_stream(spark: SparkSession, data_dir: str, *, folder: str | None = None, source: str | None = None,
-                             files_per_trigger: int | None = None, finish: bool = True, delay: str = "3 seconds") -> DataFrame:
+                             files_per_trigger: int | None = None, finish: bool = True, delay: str = LATENESS) -> DataFrame:
     """Alerts per user and 2 s window sliding by 1 s with two or more attempts and no success."""
     run = _run(spark, "login_fail_window_stream", folder)
     src = run.source("login_events", source or table_path(data_dir, "login_events"), files_per_trigger=files_per_trigger)
@@ -214,7 +219,7 @@ def login_fail_window_stream(spark: SparkSession, data_dir: str, *, folder: str
 
 
 def login_fail_stream(spark: SparkSession, data_dir: str, *, folder: str | None = None, source: str | None = None,
-                      files_per_trigger: int | None = None, finish: bool = True, delay: str = "3 seconds") -> DataFrame:
+                      files_per_trigger: int | None = None, finish: bool = True, delay: str = LATENESS) -> DataFrame:
     """Consecutive failed logins within 2 s, matched in event-time order once time has passed the rows."""
     run = _run(spark, "login_fail_stream", folder)
     src = run.source("login_events", source or table_path(data_dir, "login_events"), files_per_trigger=files_per_trigger)
@@ -236,7 +241,7 @@ def login_fail_stream(spark: SparkSession, data_dir: str, *, folder: str | None
 # ---------------------------------------------------------------- payments
 
 def order_pay_timeout_stream(spark: SparkSession, data_dir: str, *, folder: str | None = None, source: str | None = None,
-                             files_per_trigger: int | None = None, finish: bool = True, delay: str = "30 seconds") -> DataFrame:
+                             files_per_trigger: int | None = None, finish: bool = True, delay: str = LATENESS) -> DataFrame:
     """Per create: 'paid' by the order's next pay within 15 min, else 'timeout' once event time passes the deadline.
 
     Paid and timed-out orders are written to separate outputs.
@@ -260,7 +265,7 @@ def order_pay_timeout_stream(spark: SparkSession, data_dir: str, *, folder: str
 
 def tx_reconcile_stream(spark: SparkSession, data_dir: str, *, folder: str | None = None, order_source: str | None = None,
                         receipt_source: str | None = None, files_per_trigger: int | None = None, finish: bool = True,
-                        delay: str = "30 seconds") -> DataFrame:
+                        delay: str = LATENESS) -> DataFrame:
     """Payments and receipts as two streams, matched one to one per transaction id as event time passes."""
     run = _run(spark, "tx_reconcile_stream", folder)
     orders = run.source("order_events", order_source or table_path(data_dir, "order_events"), files_per_trigger=files_per_trigger)
@@ -269,7 +274,7 @@ def tx_reconcile_stream(spark: SparkSession, data_dir: str, *, folder: str | Non
         "tx_id", F.lit("pay").alias("side"), "ts", "seq", "order_id", F.lit(None).cast("string").alias("channel"), "is_marker"
     )
     recs = receipts.select(
-        "tx_id", F.lit("receipt").alias("side"), "ts", "seq", F.lit(None).cast("long").alias("order_id"), "channel", "is_marker"
+        "tx_id", F.lit("receipt").alias("side"), "ts", "seq", F.lit(0).cast("long").alias("order_id"), "channel", "is_marker"
     )
     both = pays.unionByName(recs).withColumn("et", F.timestamp_seconds("ts")).withWatermark("et", delay)
     results = ordered_keyed_stream(

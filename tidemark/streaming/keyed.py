@@ -70,7 +70,8 @@ class OrderedKeyedProcessor(StatefulProcessor):
 
     def _emit(self, out: list) -> Iterator[pd.DataFrame]:
         if out:
-            yield pd.DataFrame.from_records(out, columns=self.out_names)
+            # plain objects: a column with nulls keeps its integers exact
+            yield pd.DataFrame(out, columns=self.out_names, dtype=object)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         st = self._load(key)
