@@ -51,12 +51,12 @@ class PieceEncoder:
         for start in range(0, len(words), 1000):
             part = words[start:start + 1000]
             done = self.tokenizer.encode("".join(part), add_special_tokens=False)
-            ids, owner = np.array(done.ids, self.kind), np.array(done.word_ids)
-            ends = np.flatnonzero(np.diff(owner)) + 1
-            split = np.split(ids, ends)
-            if len(split) != len(part):      # a letter that the library sees otherwise
-                split = [np.array(self.tokenizer.encode(p, add_special_tokens=False).ids, self.kind) for p in part]
-            self.cache.update((p, x.tobytes()) for p, x in zip(part, split))
+            raw, size = np.array(done.ids, self.kind).tobytes(), self.kind.itemsize
+            ends = ((np.flatnonzero(np.diff(np.array(done.word_ids))) + 1) * size).tolist()
+            if len(ends) + 1 == len(part):
+                self.cache.update((p, raw[x:y]) for p, x, y in zip(part, [0, *ends], [*ends, len(raw)]))
+            else:      # a letter that the library sees otherwise
+                self.cache.update((p, np.array(self.tokenizer.encode(p, add_special_tokens=False).ids, self.kind).tobytes()) for p in part)
         for p in pieces.difference(words):
             self.cache[p] = np.array(self.tokenizer.encode(p, add_special_tokens=False).ids, self.kind).tobytes()
 
@@ -67,13 +67,14 @@ class PieceEncoder:
         if any(s in text for s in self.special) or _RARE_SPACE.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind)
         pieces = PIECES.findall(text)
-        new = {p for p in pieces if p not in self.cache}
+        new = set(pieces).difference(self.cache)
         if new:
-            if len(self.cache) > PIECE_CACHE:
-                self.cache.clear()
-                new = set(pieces)
             self._learn(new)
-        return np.frombuffer(b"".join(map(self.cache.__getitem__, pieces)), self.kind)
+        ids = np.frombuffer(b"".join(map(self.cache.__getitem__, pieces)), self.kind)
+        if len(self.cache) > PIECE_CACHE:      # full: what was learned first is what occurs most
+            for p in new:
+                del self.cache[p]
+        return ids
 
 
 @lru_cache(maxsize=2)
