@@ -11,6 +11,7 @@ second small file names the documents, in order.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from functools import lru_cache
@@ -27,15 +28,19 @@ from tidemark.session import SharedFs, cut_lineage, run_dir, ship_library
 
 LENGTH = 2048            # tokens of a sequence
 BATCH = 256              # sequences of a record batch
-PIECE_CACHE = 500_000    # encoded pieces kept by one worker
+PIECE_CACHE = 400_000    # encoded pieces, and stretches between spaces, kept by one worker
 
 # how byte-level vocabularies cut a text before merging
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_RARE_SPACE = regex.compile(r"[\x1c-\x1f\x85]")
+_RARE_SPACE = re.compile(r"[\x1c-\x1f\x85]")
 
 
 class PieceEncoder:
-    """Encodes texts with the tokenizers library, each distinct piece only once."""
+    """Encodes texts with the tokenizers library, each distinct piece only once.
+
+    A space before a character that is not one always starts a piece, so texts
+    are cut at spaces first and what stands between them is looked up whole.
+    """
 
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
@@ -43,10 +48,12 @@ class PieceEncoder:
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.cache: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}     # ids of pieces that do not begin with a space
+        self.chunks: dict[str, bytes] = {}     # ids of a space and the characters after it, up to the next one
 
-    def _learn(self, pieces: set[str]) -> None:
-        """Encode new pieces; letters after a space are joined into one call, as each stays a piece there."""
+    def _encode_pieces(self, pieces: set[str]) -> dict[str, bytes]:
+        """Encode pieces; letters after a space are joined into one call, as each stays a piece there."""
+        out: dict[str, bytes] = {}
         words = [p for p in pieces if p[0] == " " and p[1:].isalpha()]
         for start in range(0, len(words), 1000):
             part = words[start:start + 1000]
@@ -54,11 +61,22 @@ class PieceEncoder:
             raw, size = np.array(done.ids, self.kind).tobytes(), self.kind.itemsize
             ends = ((np.flatnonzero(np.diff(np.array(done.word_ids))) + 1) * size).tolist()
             if len(ends) + 1 == len(part):
-                self.cache.update((p, raw[x:y]) for p, x, y in zip(part, [0, *ends], [*ends, len(raw)]))
+                out.update((p, raw[x:y]) for p, x, y in zip(part, [0, *ends], [*ends, len(raw)]))
             else:      # a letter that the library sees otherwise
-                self.cache.update((p, np.array(self.tokenizer.encode(p, add_special_tokens=False).ids, self.kind).tobytes()) for p in part)
+                out.update((p, np.array(self.tokenizer.encode(p, add_special_tokens=False).ids, self.kind).tobytes()) for p in part)
         for p in pieces.difference(words):
-            self.cache[p] = np.array(self.tokenizer.encode(p, add_special_tokens=False).ids, self.kind).tobytes()
+            out[p] = np.array(self.tokenizer.encode(p, add_special_tokens=False).ids, self.kind).tobytes()
+        return out
+
+    def _join(self, cut: dict[str, list[str]]) -> dict[str, bytes]:
+        """Ids of each key, given its pieces."""
+        ids = {p: self.chunks.get(p[1:]) if p[0] == " " else self.pieces.get(p) for pieces in cut.values() for p in pieces}
+        new = self._encode_pieces({p for p, known in ids.items() if known is None})
+        ids |= new
+        if len(self.chunks) + len(self.pieces) < PIECE_CACHE:      # what is learned first is what occurs most
+            self.chunks.update((p[1:], known) for p, known in new.items() if p[0] == " ")
+            self.pieces.update((p, known) for p, known in new.items() if p[0] != " ")
+        return {key: b"".join(map(ids.__getitem__, pieces)) for key, pieces in cut.items()}
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a whole text, without added special tokens."""
@@ -66,15 +84,18 @@ class PieceEncoder:
             return np.empty(0, self.kind)
         if any(s in text for s in self.special) or _RARE_SPACE.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind)
-        pieces = PIECES.findall(text)
-        new = set(pieces).difference(self.cache)
+        if "  " in text:       # runs of spaces are pieces of their own
+            return np.frombuffer(self._join({text: PIECES.findall(text)})[text], self.kind)
+        first, *chunks = text.split(" ")
+        found = list(map(self.chunks.get, chunks))
+        new = {c: [" " + c] if c.isalpha() else PIECES.findall(" " + c) for c, ids in zip(chunks, found) if ids is None}
+        ids = self._join({" " + first: PIECES.findall(first)} | new)
         if new:
-            self._learn(new)
-        ids = np.frombuffer(b"".join(map(self.cache.__getitem__, pieces)), self.kind)
-        if len(self.cache) > PIECE_CACHE:      # full: what was learned first is what occurs most
-            for p in new:
-                del self.cache[p]
-        return ids
+            found = [ids[c] if known is None else known for c, known in zip(chunks, found)]
+        head = ids.pop(" " + first)
+        if len(self.chunks) + len(self.pieces) < PIECE_CACHE:
+            self.chunks.update(ids)
+        return np.frombuffer(head + b"".join(found), self.kind)
 
 
 @lru_cache(maxsize=2)
