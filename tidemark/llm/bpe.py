@@ -24,7 +24,9 @@ from tokenizers import Tokenizer
 
 from tidemark.session import ship_library
 
-WORD_CACHE = 600_000     # encoded words kept by one task
+WORD_CACHE = 200_000     # encoded words, and stretches between spaces, kept by one worker
+BATCH = 500              # texts encoded together
+PAIR_CACHE = 200_000     # judged pairs of neighbouring tokens kept by one worker
 
 
 def byte_symbols() -> list[str]:
@@ -47,7 +49,6 @@ class TrieEncoder:
         self.ranks = {pair: k for k, pair in enumerate(pairs)}
         self.tokenizer = Tokenizer.from_str(spec)
         self.special = {t["content"]: t["id"] for t in config["added_tokens"]}
-        self.tokens = {i: t for t, i in (self.vocab | self.special).items()}
         self.cut_special = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         self.cut_words = regex.compile(config["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.symbols = byte_symbols()
@@ -59,6 +60,7 @@ class TrieEncoder:
         self.longest = max(map(len, self.usable))
         self.pairs: dict[tuple[str, str], bool] = {}
         self.words: dict[str, bytes] = {}
+        self.chunks: dict[str, bytes] = {}      # ids of what stands between two spaces
 
     def merge(self, symbols: list[str]) -> list[str]:
         """Apply merges in order of rank until none fits."""
@@ -118,10 +120,9 @@ class TrieEncoder:
 
     def encode_words(self, words: set[str]) -> None:
         """Add the encodings of distinct words to the cache, depth first through their trie."""
-        as_bytes = sorted("".join(map(self.symbols.__getitem__, w.encode())) for w in words)
         plain = {"".join(map(self.symbols.__getitem__, w.encode())): w for w in words}
         states, previous = [""], ""
-        for word in as_bytes:
+        for word in sorted(plain):
             shared = 0
             for x, y in zip(word, previous):
                 if x != y:
@@ -148,19 +149,41 @@ class TrieEncoder:
         return out + self.cut_words.findall(self.tokenizer.normalizer.normalize_str(rest)) if rest else out
 
     def encode_batch(self, texts: list[str | None]) -> list[bytes]:
-        """Token ids of each text as little-endian unsigned 32-bit integers."""
-        cut = [self.pieces(t) for t in texts]
-        if len(self.words) > WORD_CACHE:
-            self.words.clear()
-            self.pairs.clear()
+        """Token ids of each text as little-endian unsigned 32-bit integers.
+
+        No token, and no step of the normaliser, reaches over a space, so what
+        stands between spaces is normalised and cut only once.
+        """
+        split = [t.split(" ") if t else [] for t in texts]
+        cut = {c: self.pieces(c) for c in set().union(*split).difference(self.chunks)}
         for content, i in self.special.items():
             self.words[content] = i.to_bytes(4, "little")
-        self.encode_words({w for words in cut for w in words if w not in self.words})
-        return [b"".join(map(self.words.__getitem__, words)) for words in cut]
+        new = {w for words in cut.values() for w in words if w not in self.words}
+        self.encode_words(new)
+        learned = {c: b"".join(map(self.words.__getitem__, words)) for c, words in cut.items()}
+        self.chunks.update(learned)
+        out = [b"".join(map(self.chunks.__getitem__, chunks)) for chunks in split]
+        # full caches keep what they learned first, which is what occurs most
+        for cache, added in ((self.words, new), (self.chunks, learned)):
+            if len(cache) > WORD_CACHE:
+                for key in added:
+                    del cache[key]
+        if len(self.pairs) > PAIR_CACHE:
+            self.pairs.clear()
+        return out
+
+
+class Decoder:
+    """Gives token ids back as text; holds nothing but the tokens."""
 
-    def decode(self, ids: bytes) -> str:
-        """The text of token ids: their tokens with single spaces between, as the file names no decoder."""
-        return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+    def __init__(self, spec: str):
+        config = json.loads(spec)
+        special = {t["content"]: t["id"] for t in config["added_tokens"]}
+        self.tokens = {i: t for t, i in (config["model"]["vocab"] | special).items()}
+
+    def decode(self, ids: bytes | None) -> str:
+        """The tokens with single spaces between, as the file names no decoder."""
+        return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
 
 
 @lru_cache(maxsize=2)
@@ -169,6 +192,11 @@ def encoder(spec: str) -> TrieEncoder:
     return TrieEncoder(spec)
 
 
+@lru_cache(maxsize=2)
+def decoder(spec: str) -> Decoder:
+    return Decoder(spec)
+
+
 def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Replace ``text`` by ``ids``, the token ids of the whole text (binary, little-endian uint32).
 
@@ -176,13 +204,13 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     special tokens written out in a text are encoded as such.  Texts are encoded
     where they are read, a few at a time: nothing is shuffled.
     """
-    return _replace(docs, "text", "ids", "binary", tokenizer_file, lambda e, texts: e.encode_batch(texts))
+    return _replace(docs, "text", "ids", "binary", tokenizer_file, lambda spec, texts: encoder(spec).encode_batch(texts))
 
 
 def decode_ids(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add ``decoded``, the text of each row's ``ids``; null ids decode to an empty text."""
     return _replace(docs.withColumn("_ids", F.col("ids")), "_ids", "decoded", "string", tokenizer_file,
-                    lambda e, rows: [e.decode(r or b"") for r in rows])
+                    lambda spec, rows: list(map(decoder(spec).decode, rows)))
 
 
 def _replace(docs: DataFrame, source: str, target: str, kind: str, tokenizer_file: str, convert) -> DataFrame:
@@ -192,11 +220,10 @@ def _replace(docs: DataFrame, source: str, target: str, kind: str, tokenizer_fil
     keep = [c for c in docs.columns if c not in (source, target)]
 
     def run(batches):
-        tool = encoder(shared.value)
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                done = convert(tool, part.column(1).to_pylist())
+            for start in range(0, batch.num_rows, BATCH):
+                part = batch.slice(start, BATCH)
+                done = convert(shared.value, part.column(1).to_pylist())
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(done, pa.binary() if kind == "binary" else pa.string())],
                                                  ["_row", target])
 
