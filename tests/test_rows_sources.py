@@ -1,7 +1,8 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.rows import filter_rows, project, to_changelog, to_string_map, tokenize
-from tidemark.sources.text import event_table, parse_csv_messages, parse_delimited, read_csv_table
+from tidemark.sources.text import divert_rejected, event_table, parse_csv_messages, parse_delimited, read_csv_table
 
 
 def test_project_filter_tokenize(spark):
@@ -35,6 +36,18 @@ def test_messages_and_lines(spark):
     assert parsed == {1: ("", "ok"), 2: (None, "rejected"), 3: (None, "rejected")}
 
 
+def test_rejected_messages_are_kept_unchanged(spark, tmp_path):
+    # made-up messages for the test: a number that is none, a missing field, no message
+    msgs = spark.createDataFrame([(1, "s,5,1.5"), (2, "s,5,abc"), (3, "s,5"), (4, None), (5, ",,")], "off long, value string")
+    parsed = parse_csv_messages(msgs, "id string, ts long, temperature double", keep=["off"])
+    accepted = divert_rejected(parsed, str(tmp_path / "rejected"))
+    assert sorted(map(tuple, accepted.collect())) == [(1, "s", 5, 1.5), (5, None, None, None)]
+    rejected = spark.read.parquet(str(tmp_path / "rejected")).collect()
+    assert {r.off: r.rejected_text for r in rejected} == {2: "s,5,abc", 3: "s,5", 4: None}
+    with pytest.raises(Exception, match="rejected record: "):
+        divert_rejected(parsed, None).collect()
+
+
 def test_changelog_and_maps(spark):
     df = spark.createDataFrame([("a", 1, 10), ("a", 2, 11), ("b", 1, 5)], "k string, v long, cnt long")
     rows = sorted((r.k, r.v, r.is_add, r.cnt) for r in to_changelog(df, ["k"], ["v"], ["cnt"]).collect())

@@ -57,7 +57,8 @@ def parse_delimited(df: DataFrame, schema: T.StructType, line: str = "value", se
     A line is accepted when it has exactly as many fields as the schema and
     every non-empty field converts to its type.  An empty string field stays
     ``''`` for string columns and becomes null for other types.  ``keep`` names
-    input columns carried along (a line number, an offset).
+    input columns carried along (a line number, an offset).  ``rejected_text``
+    holds a rejected line unchanged.
     """
     parts = F.split(F.col(line), _quote(sep), -1)
     n = len(schema.fields)
@@ -84,7 +85,7 @@ def parse_delimited(df: DataFrame, schema: T.StructType, line: str = "value", se
     )
     if not quarantine:
         out = _fail_rejected(out, "line")
-    return out.drop("_raw")
+    return out.withColumn("rejected_text", F.when(F.col("status") == "rejected", F.col("_raw"))).drop("_raw")
 
 
 def _quote(sep: str) -> str:
@@ -92,16 +93,21 @@ def _quote(sep: str) -> str:
     return "".join("\\" + ch if ch in special else ch for ch in sep)
 
 
-def write_with_quarantine(parsed: DataFrame, accepted_path: str, quarantine_path: str, raw: Column | None = None) -> None:
-    """Write accepted rows to one table and rejected rows to a quarantine table.
+def divert_rejected(parsed: DataFrame, quarantine_path: str | None) -> DataFrame:
+    """Write rejected records, text unchanged, to ``quarantine_path`` and return the accepted ones.
 
-    The input is checkpointed once so the two writes read the same parse.
+    Without a path a rejected record fails the job.  The input is checkpointed
+    once, so both sides see the same parse.
     """
     from tidemark.session import cut_lineage
 
-    parsed = cut_lineage(parsed)
-    parsed.where(F.col("status") == "ok").write.mode("overwrite").parquet(accepted_path)
-    parsed.where(F.col("status") == "rejected").write.mode("overwrite").parquet(quarantine_path)
+    accepted = F.col("status") == "ok"
+    if quarantine_path is None:
+        accepted = F.assert_true(accepted, F.concat(F.lit("rejected record: "), F.coalesce("rejected_text", F.lit("null")))).isNull()
+    else:
+        parsed = cut_lineage(parsed)
+        parsed.where(~accepted).write.parquet(quarantine_path)
+    return parsed.where(accepted).drop("status", "rejected_text")
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | str, streaming: bool = False,
@@ -120,16 +126,21 @@ def parse_csv_messages(messages: DataFrame, schema: T.StructType | str, value: s
     """Topic messages holding one CSV record each, parsed with a declared schema.
 
     Quoted fields (``"a,""b"``) are read back; an empty field becomes null.
-    ``status`` is 'rejected' when the record has another number of fields.
+    ``status`` is 'rejected' when the record has another number of fields or a
+    field does not convert to its type; ``rejected_text`` then holds the message.
     """
     st = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
-    parsed = F.from_csv(F.col(value), st.simpleString()[len("struct<"):-1].replace(":", " "),
-                        {"mode": "PERMISSIVE", "escape": '"'})
+    texts = F.from_csv(F.col(value), ", ".join(f"`{f.name}` string" for f in st.fields), {"mode": "PERMISSIVE", "escape": '"'})
     fields = F.size(F.split(F.regexp_replace(F.col(value), r'"([^"]|"")*"', "x"), ",", -1))
-    out = messages.select(*(keep or []), parsed.alias("_p"), fields.alias("_n"))
+    out = messages.select(*(keep or []), F.col(value).alias("_text"), texts.alias("_p"), fields.alias("_n"))
+    typed = {f.name: F.col(f"_p.`{f.name}`").try_cast(f.dataType) for f in st.fields}
+    ok = F.col("_n") == len(st.fields)
+    for name, field in typed.items():
+        ok = ok & (F.col(f"_p.`{name}`").isNull() | field.isNotNull())
+    ok = F.coalesce(ok, F.lit(False))
     return out.select(
-        *(keep or []), *[F.col(f"_p.{f.name}").alias(f.name) for f in st.fields],
-        F.when(F.col("_n") == len(st.fields), "ok").otherwise("rejected").alias("status"),
+        *(keep or []), *[F.when(ok, field).alias(name) for name, field in typed.items()],
+        F.when(ok, "ok").otherwise("rejected").alias("status"), F.when(~ok, F.col("_text")).alias("rejected_text"),
     )
 
 
