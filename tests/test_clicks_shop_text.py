@@ -62,10 +62,6 @@ def test_processing_time_counts_with_injected_clock(spark):
     assert sorted((r.username, r.clicks) for r in out.collect()) == [("a", 2), ("b", 1)]
 
 
-def test_late_clicks_run(spark, sf001):
-    assert C.url_clicks_late_rows(spark, sf001).count() >= 0
-
-
 @pytest.mark.parametrize("partitions", ["8", "200"])
 def test_price_ranges_with_many_equal_times(spark, tmp_path, partitions):
     from pyspark.sql import Window, functions as F

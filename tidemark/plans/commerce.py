@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tidemark.functions.time import floor_to
 from tidemark.operators.ranking import pruned_window_top_n, ranking_report, top_n
 from tidemark.operators.windows import tumbling_aggregate, window_counts
 from tidemark.sources.tables import read_table
@@ -125,8 +126,69 @@ def clickstream_topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return clickstream_csv(read_table(spark, data_dir, "user_behavior"))
 
 
+def viewed_together_of(user_behavior: DataFrame, n: int = 5) -> DataFrame:
+    """Per item, the ``n`` other items that the most (user, UTC hour) pairs hold together with it.
+
+    Each pair of items is counted once, smaller id first, and mirrored after
+    counting, which halves what the join hands on.  Rows of one user and hour
+    meet in a plain join, so adaptive execution can split an overactive user.
+    """
+    seen = page_views(user_behavior).select("user_id", floor_to("ts", HOUR).alias("hour"), "item_id").distinct()
+    other = seen.withColumnRenamed("item_id", "other_item_id")
+    pairs = seen.join(other, ["user_id", "hour"]).where(F.col("item_id") < F.col("other_item_id"))
+    counts = pairs.groupBy("item_id", "other_item_id").agg(F.count(F.lit(1)).alias("times"))
+    both = counts.select("item_id", "other_item_id", "times").union(counts.select("other_item_id", "item_id", "times"))
+    ranked = top_n(both, ["item_id"], [F.col("times").desc(), F.col("other_item_id").asc()], n)
+    return ranked.select("item_id", F.col("rank").cast("int"), "other_item_id", "times")
+
+
+def item_viewed_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 'also viewed' list: five companions of every item."""
+    return viewed_together_of(read_table(spark, data_dir, "user_behavior"))
+
+
+def purchase_funnel_of(user_behavior: DataFrame) -> DataFrame:
+    """Per item: users who viewed it, then put it in the cart, then bought it.
+
+    A user and item need only the first view, the first cart from then on and
+    the last purchase, so no history of a user is gathered.
+    """
+    steps = user_behavior.where(F.col("behavior").isin("pv", "cart", "buy") & F.col("ts").isNotNull())
+    key, when = ["user_id", "item_id"], lambda b: F.when(F.col("behavior") == b, F.col("ts"))
+    users = steps.groupBy(*key).agg(F.min(when("pv")).alias("viewed"), F.max(when("buy")).alias("bought"))
+    carts = steps.where(F.col("behavior") == "cart").select(*key, F.col("ts").alias("cart")).distinct()
+    reached = users.where(F.col("viewed").isNotNull()).join(carts, key, "left").groupBy(*key).agg(
+        F.min(F.when(F.col("cart") >= F.col("viewed"), F.col("cart"))).alias("carted"), F.max("bought").alias("bought"))
+    return reached.groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("viewers"), F.count("carted").alias("carters"),
+        F.count_if(F.col("bought") >= F.col("carted")).alias("buyers"))
+
+
+def item_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Viewers, carters and buyers of every viewed item."""
+    return purchase_funnel_of(read_table(spark, data_dir, "user_behavior"))
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names) stating what
 # the jobs above return; tests compare the Spark results with it.
+ITEM_VIEWED_TOGETHER_SQL = """
+WITH v AS (SELECT DISTINCT user_id, ts // 3600 AS h, item_id FROM user_behavior WHERE behavior = 'pv' AND ts IS NOT NULL),
+p AS (SELECT a.item_id, b.item_id AS other_item_id, count(*) AS times
+      FROM v a JOIN v b ON a.user_id = b.user_id AND a.h = b.h AND a.item_id <> b.item_id GROUP BY ALL)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY times DESC, other_item_id) AS INTEGER) AS rank,
+       other_item_id, times
+FROM p QUALIFY rank <= 5
+"""
+
+ITEM_PURCHASE_FUNNEL_SQL = """
+WITH b AS (SELECT user_id, item_id, behavior, ts FROM user_behavior WHERE ts IS NOT NULL),
+v AS (SELECT user_id, item_id, min(ts) AS t FROM b WHERE behavior = 'pv' GROUP BY ALL),
+c AS (SELECT user_id, item_id, min(b.ts) AS t FROM b JOIN v USING (user_id, item_id) WHERE behavior = 'cart' AND b.ts >= v.t GROUP BY ALL),
+p AS (SELECT DISTINCT user_id, item_id FROM b JOIN c USING (user_id, item_id) WHERE behavior = 'buy' AND b.ts >= c.t)
+SELECT v.item_id, count(*) AS viewers, count(c.t) AS carters, count(p.user_id) AS buyers
+FROM v LEFT JOIN c USING (user_id, item_id) LEFT JOIN p USING (user_id, item_id) GROUP BY v.item_id
+"""
+
 HOT_ITEMS_SQL = """
 WITH v AS (SELECT item_id, ts FROM user_behavior WHERE behavior = 'pv' AND ts IS NOT NULL),
 w AS (SELECT ts - ts % 300 - k * 300 AS ws, item_id FROM v, range(12) r(k)),

@@ -6,7 +6,7 @@ first ten pass, the eleventh raises one blacklist warning, the rest are dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidemark.functions.time import local_date, utc_date
 from tidemark.operators.detect import click_quota
@@ -52,6 +52,33 @@ def app_behavior_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def install_retention_of(app_events: DataFrame) -> DataFrame:
+    """Per install day and channel, users still active ``days_after`` days later.
+
+    A user belongs to the day and channel of their earliest 'install' (of equal
+    times the smallest channel, null last) and is active on a day with any
+    event but 'uninstall'.  Events shrink to one row per user and day first.
+    """
+    day = utc_date(F.floor(F.col("ts") / 1000))
+    install = F.when(F.col("behavior") == "install",
+                     F.struct("ts", F.col("channel").isNull().alias("unnamed"), "channel", day.alias("day")))
+    days = app_events.where(F.col("ts").isNotNull()).groupBy("user_id", day.alias("day")).agg(
+        F.min(install).alias("install"), F.max(~F.col("behavior").eqNullSafe("uninstall")).alias("active"))
+    users = days.withColumn("first", F.min("install").over(Window.partitionBy("user_id")))
+    age = F.date_diff("day", "first.day")
+    active = users.where(F.col("active") & (age >= 0)).groupBy(
+        F.col("first.day").alias("cohort_day"), F.col("first.channel").alias("channel"), age.alias("days_after")
+    ).agg(F.count(F.lit(1)).alias("active"))
+    # everyone is active on the day they install
+    installed = F.max(F.when(F.col("days_after") == 0, F.col("active"))).over(Window.partitionBy("cohort_day", "channel"))
+    return active.select("cohort_day", "channel", "days_after", installed.alias("installed"), "active")
+
+
+def app_install_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of a day's new users per channel came back on each later day."""
+    return install_retention_of(read_table(spark, data_dir, "app_events"))
+
+
 def capped_clicks_of(ad_clicks: DataFrame, limit: int = CLICK_LIMIT, zone: str = LOCAL_ZONE) -> DataFrame:
     """Clicks tagged 'pass' (first ``limit`` per user, ad and local day) or 'warn' (the next one)."""
     return click_quota(ad_clicks, ["user_id", "ad_id"], local_date("ts", zone), ["ts", "seq"], limit)
@@ -130,3 +157,15 @@ SELECT make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 86400)
        province, count(*) AS clicks
 FROM w GROUP BY ws, province
 """
+
+APP_INSTALL_RETENTION_SQL = """
+WITH e AS (SELECT *, CAST(make_timestamp(ts * 1000) AS DATE) AS day FROM app_events),
+c AS (SELECT user_id, day AS cohort_day, channel FROM e WHERE behavior = 'install'
+      QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY ts, channel NULLS LAST) = 1),
+a AS (SELECT DISTINCT user_id, day FROM e WHERE behavior IS DISTINCT FROM 'uninstall'),
+n AS (SELECT cohort_day, channel, count(*) AS installed FROM c GROUP BY ALL)
+SELECT c.cohort_day, c.channel, CAST(a.day - c.cohort_day AS INTEGER) AS days_after, any_value(n.installed) AS installed, count(*) AS active
+FROM c JOIN a ON a.user_id = c.user_id AND a.day >= c.cohort_day
+JOIN n ON n.cohort_day = c.cohort_day AND n.channel IS NOT DISTINCT FROM c.channel
+GROUP BY ALL
+"""

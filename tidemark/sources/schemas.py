@@ -67,6 +67,12 @@ URL_CLICKS = T.StructType([
     T.StructField("event_time", T.StringType()),
 ])
 
+CLICK_ARRIVALS = T.StructType([
+    *URL_CLICKS.fields,
+    T.StructField("arrived_at", T.LongType()),
+    T.StructField("seq", T.LongType()),
+])
+
 SHOP_PRICES = T.StructType([
     T.StructField("item_id", T.StringType()),
     T.StructField("item_type", T.StringType()),
@@ -93,6 +99,7 @@ TABLES = {
     "receipts": RECEIPTS,
     "sensor_readings": SENSOR_READINGS,
     "url_clicks": URL_CLICKS,
+    "click_arrivals": CLICK_ARRIVALS,
     "shop_prices": SHOP_PRICES,
     "documents": DOCUMENTS,
 }
