@@ -134,9 +134,13 @@ def test_split_words_table_function_in_lateral_join(spark, sf001):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_group_apply_and_keyed_process_run(spark, sf001):
-    assert S.sensor_group_apply(spark, sf001).count() > 0
-    S.sensor_keyed_process(spark, sf001).count()
+def test_window_profile_of_each_group(spark):
+    rows = [("a", 0, 1.0, 1), ("a", 59, 4.0, 2), ("a", 30, 2.0, 3), ("a", 60, None, 4), ("b", 61, 7.0, 5)]
+    df = spark.createDataFrame(rows, "id string, ts long, temperature double, seq long")
+    schema = "id string, start long, readings long, median double, spread double"
+    out = S.group_apply(df, ["id"], lambda pdf: S._window_profile(pdf).set_axis(["id", "start", "readings", "median", "spread"], axis=1)
+                        .assign(start=lambda d: d["start"].map(lambda t: int(t.timestamp()))), schema, window_seconds=60)
+    assert {tuple(r) for r in out.collect()} == {("a", 0, 3, 2.0, 3.0), ("a", 60, 1, None, None), ("b", 60, 1, 7.0, 0.0)}
 
 
 def test_rows_frame_carries_from_short_chunks(spark):

@@ -24,6 +24,80 @@ class Machine(Protocol):
     def finish(self) -> Iterable[tuple]: ...
 
 
+class KeyedStep:
+    """User logic over the rows of one key in time order.
+
+    A subclass names the attributes it keeps between rows, with their types, in
+    ``state`` (after ``KeyedStep.state``) and gives them a first value in
+    ``__init__``: a plain type keeps one value, an array a list, a map a map.
+    ``process`` takes a row as a dict and ``on_timer`` the time of a due timer;
+    both return output tuples, may read the clock as ``now`` and may add times
+    to the list ``timers`` or take them out.  A timer fires before any row of its
+    time.
+    The end of a table fires all timers left, so a timer must not renew itself
+    for ever.
+    """
+
+    state = "timers array<long>"
+    now = None
+
+    def __init__(self, key: tuple):
+        self.key = key
+        self.timers: list[int] = []
+
+    def process(self, row: dict) -> Iterable[tuple]:
+        return []
+
+    def on_timer(self, at: int) -> Iterable[tuple]:
+        return []
+
+    def advance(self, time) -> list[tuple]:
+        """Fire the timers due at ``time``, earliest first."""
+        out: list[tuple] = []
+        while self.timers and min(self.timers) <= time:
+            at = min(self.timers)
+            self.timers.remove(at)
+            out.extend(self.on_timer(at))
+        return out
+
+
+def plain_row(values: Iterable, schema: T.StructType) -> dict:
+    """A row of pandas values as a dict of plain ones: None for nulls, whole numbers where the column holds them."""
+    return {f.name: None if _isnull(v) else int(v) if isinstance(f.dataType, T.IntegralType) else v
+            for f, v in zip(schema.fields, values)}
+
+
+class _StepMachine:
+    """Runs a step over sorted rows; ``until`` is the time its last timers may see."""
+
+    def __init__(self, step: KeyedStep, rows: T.StructType, ts: str, until: float):
+        self.step, self.rows, self.ts, self.until = step, rows, ts, until
+
+    def process(self, row) -> list[tuple]:
+        row = plain_row(row, self.rows)
+        self.step.now = row[self.ts]
+        return [*self.step.advance(self.step.now), *self.step.process(row)]
+
+    def finish(self) -> list[tuple]:
+        return self.step.advance(self.until)
+
+
+def keyed_process(df: DataFrame, keys: Sequence[str], step: Callable[[tuple], KeyedStep], schema: T.StructType | str,
+                  ts: str = "ts", tiebreak: str = "seq", reset=None) -> DataFrame:
+    """Run a user's step over each key's rows in ``(ts, tiebreak)`` order; returns its outputs.
+
+    A key's rows run in one task, a batch at a time.  Where ``reset`` (a boolean
+    Column) marks rows at which a step has no state or timer left, a busy key is
+    cut there and spread over many tasks.  For timers on the arrival clock pass the
+    arrival column as ``ts``.
+    """
+    rows, end = df.schema, float("inf")
+    if reset is None:
+        return keyed_scan(df, keys, [ts, tiebreak], lambda key: _StepMachine(step(key), rows, ts, end), schema)
+    return segmented_scan(df, keys, ts, tiebreak, reset,
+                          lambda key, following: _StepMachine(step(key), rows, ts, following[ts] if following else end), schema)
+
+
 def _table(rows: list, names: list[str]) -> pd.DataFrame:
     """Rows as a frame of plain objects: a column with nulls keeps its integers exact."""
     return pd.DataFrame(rows, columns=names, dtype=object)

@@ -8,12 +8,14 @@ other.  Per-sensor running results are chunked by time (see
 
 from __future__ import annotations
 
+from functools import partial
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.text import hash_code, register_hash_code, split_keep_inner_empties
-from tidemark.operators.process import segmented_scan
+from tidemark.operators.process import KeyedStep, keyed_process, segmented_scan
 from tidemark.operators.ranking import positions, top_n
 from tidemark.operators.rolling import Running, first_per_key, previous_row, rows_frame, running
 from tidemark.operators.windows import tumbling_aggregate
@@ -368,41 +370,34 @@ def sensor_group_apply(spark: SparkSession, data_dir: str, window_seconds: int =
     )
 
 
-class SilenceWatch:
-    """Per-sensor logic with value state (the last reading) and an event-time timer.
+class SilenceWatch(KeyedStep):
+    """Reports a sensor that sends nothing for ``gap`` seconds: every reading sets the timer anew."""
 
-    Each reading re-arms a timer ``gap`` seconds later.  Rows are cut into
-    segments at readings that come ``gap`` or more after the previous one, so a
-    segment's timer can only fire at its end: the machine reports the silence
-    from its last reading to the reading that starts the next segment.
-    """
+    state = f"{KeyedStep.state}, last struct<seq: long, ts: long>"
 
-    def __init__(self, key: tuple, next_start: dict | None, gap: int):
-        self.id = key[0]
+    def __init__(self, key: tuple, gap: int = 5):
+        super().__init__(key)
         self.gap = gap
-        self.next_start = next_start
         self.last = None
 
-    def process(self, row):
-        self.last = (int(row.seq), int(row.ts))
+    def process(self, row: dict) -> list[tuple]:
+        self.last = (row["seq"], row["ts"])
+        self.timers = [row["ts"] + self.gap]
         return []
 
-    def finish(self):
-        if self.last is None or self.next_start is None:
-            return []
-        seq, ts = self.last
-        return [(self.id, seq, ts, ts + self.gap, int(self.next_start["ts"]))]
+    def on_timer(self, at: int) -> list[tuple]:
+        (seq, ts), self.last = self.last, None
+        return [(self.key[0], seq, ts, at)]
+
+
+SILENCES = "id string, last_seq long, last_ts long, silent_at long"
 
 
 def sensor_keyed_process(spark: SparkSession, data_dir: str, gap: int = 5) -> DataFrame:
-    """Silences: a sensor sends nothing for ``gap`` seconds of event time after a reading."""
+    """Silences: a sensor sends nothing for ``gap`` seconds of event time after a reading, its last one included."""
     df = previous_row(readings(spark, data_dir).select("id", "ts", "seq"), ["id"], "ts", "seq", ["ts"])
-    df = df.withColumn("_resumed", F.coalesce(F.col("ts") - F.col("prev_ts") >= gap, F.lit(False))).drop("prev_ts")
-    return segmented_scan(
-        df, ["id"], "ts", "seq", F.col("_resumed"),
-        lambda key, nxt: SilenceWatch(key, nxt, gap),
-        "id string, last_seq long, last_ts long, silent_at long, resumed_ts long",
-    )
+    resumed = F.coalesce(F.col("ts") - F.col("prev_ts") >= gap, F.lit(False))
+    return keyed_process(df, ["id"], partial(SilenceWatch, gap=gap), SILENCES, reset=resumed)
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names) stating what
