@@ -89,6 +89,32 @@ def test_contamination_finds_edited_copies(spark):
     assert contamination.find_contamination(docs, bench.limit(0)).count() == 0
 
 
+def test_exact_copies_do_not_hide_edited_ones(spark):
+    """Copies that keep under half of an item's word runs, beside exact copies of it."""
+    rng = random.Random(6)
+    item = prose(rng, 30)
+    changed = [f"new{i}" if i % 5 == 4 else w for i, w in enumerate(item)]
+    stretched = [w for i, pair in enumerate(zip(item[::2], item[1::2])) for w in (*pair, f"more{i}")]
+    texts = [prose(rng, 40) + t + prose(rng, 40) for t in (item, item, changed, stretched)] + [prose(rng, 200)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: round(r.score, 2) for r in contamination.find_contamination(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()}
+    assert got == {0: 1.0, 1: 1.0, 2: 0.72, 3: 0.77}
+
+
+def test_every_alignment_that_reaches_the_score_is_found():
+    import numpy as np
+    rng = np.random.default_rng(2)
+    items = [(i, rng.integers(0, 9, rng.integers(6, 14)).astype(np.uint64)) for i in range(8)]
+    index = contamination.ItemIndex(items, 0.6)
+    for _ in range(100):
+        words = rng.integers(0, 12, 40).astype(np.uint64)
+        best = {i: contamination.align(item, words)[0] / (2 * len(item)) for i, item in items}
+        got = {}
+        for i, score, *_ in index.find(words):
+            got[i] = max(score, got.get(i, 0))
+        assert got == {i: s for i, s in best.items() if s >= 0.6}
+
+
 def brute_align(item, words):
     table = [[0] * (len(words) + 1) for _ in range(len(item) + 1)]
     for i, j in itertools.product(range(1, len(item) + 1), range(1, len(words) + 1)):

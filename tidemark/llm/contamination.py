@@ -1,87 +1,81 @@
-"""Benchmark contamination: rare word-run seeds find candidates, Smith-Waterman scores them.
-
-Two passes read the corpus, and neither shuffles texts.  The first counts how
-often each word run of the benchmark occurs; each item keeps the rarer half of
-its runs as seeds.  The second cuts out the stretches around seeds.  Exact joins
-pair the stretches with items, and a local alignment of words scores each pair,
-so copies with changed, added or missing words still match.
+"""Benchmark contamination: shared word pairs find candidates, Smith-Waterman scores them.
+
+One pass reads the corpus, and no text is shuffled: tasks hold an index of the
+benchmark's word pairs.  An alignment that reaches the minimum score has a known
+greatest length and keeps a known number of the item's pairs side by side, so
+only stretches with that many pairs are aligned, and none that could reach the
+score is left out, however common its words are.  A local alignment of words
+scores each stretch, so copies with changed, added or missing words still match.
 """
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from tidemark.llm.words import WordHashes, plain_words, run_keys
-from tidemark.session import cut_lineage, ship_library
+from tidemark.session import ship_library
 
-SEED_WORDS = 3
+MIN_WORDS = 3
 MIN_SCORE = 0.6
-FILTER_BITS = 25         # size of the key filter sent to tasks: 2^25 bits, whatever the benchmark's size
+SLICE_WORDS = 2_000_000  # benchmark words held by a task at once; a larger benchmark takes more passes
 MATCH, MISS = 2, -1      # alignment scores of an equal word, and of a changed, added or missing one
-
-
-def _items(items: DataFrame) -> DataFrame:
-    """item_id, word hashes and seed keys (binary, 64-bit) of each item."""
-    def build(batches):
-        cache = WordHashes()
-        for batch in batches:
-            hashes = [cache.of(plain_words(t.as_py())) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([h.tobytes() for h in hashes], pa.binary()), pa.array([len(h) for h in hashes], pa.int64()),
-                 pa.array([run_keys(h, SEED_WORDS).view(np.int64) for h in hashes], pa.list_(pa.int64()))],
-                ["item_id", "item", "n_words", "keys"])
-
-    slim = items.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
-    return slim.mapInArrow(build, "item_id long, item binary, n_words long, keys array<long>")
-
-
-def _key_filter(keys: DataFrame):
-    """Broadcast of a fixed-size bit table; a key may be in ``keys`` only if its bit is set."""
-    spot = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-    words = keys.groupBy(F.shiftright(spot, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - FILTER_BITS}) & 63 as int))")).alias("bits"))
-    table = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    for r in words.toLocalIterator():
-        table[r["word"]] = np.int64(r["bits"]).astype(np.uint64)
-    return keys.sparkSession.sparkContext.broadcast(table)
-
-
-def _listed(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Positions of keys whose bit is set."""
-    spot = keys >> np.uint64(64 - FILTER_BITS)
-    return np.flatnonzero(table[(spot >> np.uint64(6)).astype(np.int64)] >> (spot & np.uint64(63)) & np.uint64(1))
-
-
-def _corpus_counts(texts: DataFrame, wanted) -> DataFrame:
-    def count(batches):
-        cache = WordHashes()
-        for batch in batches:
-            found = [k[_listed(k, wanted.value)] for t in batch.column("text") for k in [run_keys(cache.of(plain_words(t.as_py())), SEED_WORDS)]]
-            keys, n = np.unique(np.concatenate([np.empty(0, np.uint64), *found]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
-
-    return texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def _stretches(texts: DataFrame, wanted, reach: int) -> DataFrame:
-    """Stretches of texts within ``reach`` words of a seed: word hashes, and the seeds' keys."""
-    def cut(batches):
-        cache = WordHashes()
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                hashes = cache.of(plain_words(text.as_py()))
-                keys = run_keys(hashes, SEED_WORDS)
-                at = _listed(keys, wanted.value)
-                for near in np.split(at, np.flatnonzero(np.diff(at) > 2 * reach) + 1) if len(at) else ():
-                    start = max(0, int(near[0]) - reach)
-                    rows.append((doc_id, start, hashes[start:near[-1] + reach + SEED_WORDS].tobytes(), np.unique(keys[near]).view(np.int64)))
-            cols = list(zip(*rows)) or [[]] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(cols, (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())))],
-                                             ["doc_id", "start", "words", "keys"])
-
-    return texts.mapInArrow(cut, "doc_id long, start long, words binary, keys array<long>")
+MATCHES = "doc_id long, item_id long, score double, first_word long, end_word long"
+
+
+class ItemIndex:
+    """Word pairs of benchmark items, to look up the stretches of a text that may hold one."""
+
+    def __init__(self, items: list[tuple[int, np.ndarray]], min_score: float):
+        self.min_score = min_score
+        self.ids, self.items = [i for i, _ in items], [words for _, words in items]
+        n = np.array([len(words) for words in self.items], np.int64)
+        # m equal words and x misses score 2m - x >= 2 * min_score * n with m <= n: so x is bounded, and
+        # m - x - 1 of the equal words or more directly follow another one
+        self.span = np.floor(n * (3 - 2 * min_score) + 1e-9).astype(np.int64)
+        self.need = np.maximum(np.ceil(n * (2 * min_score - 1) - 1e-9).astype(np.int64) - 1, 1)
+        pairs = [np.unique(run_keys(words, 2)) for words in self.items]
+        keys, owner = np.concatenate(pairs), np.repeat(np.arange(len(pairs)), [len(p) for p in pairs])
+        order = np.argsort(keys, kind="stable")
+        self.owner = owner[order]
+        self.keys, self.first, self.count = np.unique(keys[order], return_index=True, return_counts=True)
+
+    def stretches(self, words: np.ndarray):
+        """Item number, start and end of each stretch with enough pairs of an item."""
+        keys = run_keys(words, 2)
+        spot = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        at = np.flatnonzero(self.keys[spot] == keys)
+        count = self.count[spot[at]]
+        step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        item, at = self.owner[np.repeat(self.first[spot[at]], count) + step], np.repeat(at, count)
+        order = np.argsort(item, kind="stable")
+        item, at = item[order], at[order]
+        last = np.arange(len(item)) + self.need[item] - 1
+        inside = last < len(item)
+        item_from, at_from, last = item[inside], at[inside], last[inside]
+        near = (item[last] == item_from) & (at[last] - at_from <= self.span[item_from] - 2)
+        item, start, end = item_from[near], at[last[near]] + 2 - self.span[item_from[near]], at_from[near] + self.span[item_from[near]]
+        # stretches of one item that overlap become one
+        new = np.flatnonzero(np.concatenate([[True], (item[1:] != item[:-1]) | (start[1:] > end[:-1])])) if len(item) else np.empty(0, np.int64)
+        ends = np.concatenate([new[1:], [len(item)]]) - 1 if len(new) else new
+        return zip(item[new].tolist(), np.maximum(start[new], 0).tolist(), end[ends].tolist())
+
+    def find(self, words: np.ndarray) -> list[tuple[int, float, int, int]]:
+        """item_id, score, first word and end word of the best match in each stretch."""
+        out = []
+        for number, start, end in self.stretches(words):
+            item, part = self.items[number], words[start:end]
+            if np.isin(item, part).sum() < self.min_score * len(item):      # no alignment can reach the score
+                continue
+            best, stop = align(item, part)
+            if best >= self.min_score * MATCH * len(item):
+                length = align(item[::-1], part[:stop][::-1])[1]
+                out.append((self.ids[number], best / (MATCH * len(item)), start + stop - length, start + stop))
+        return out
 
 
 def align(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
@@ -98,23 +92,34 @@ def align(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def _score(pairs: DataFrame, min_score: float) -> DataFrame:
-    def score(batches):
+def _indexes(items: DataFrame, min_score: float):
+    """Indexes over the benchmark's items, each of a bounded number of words."""
+    cache, part, size = WordHashes(), [], 0
+    for row in items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("item_id is not null and text is not null").toLocalIterator():
+        words = cache.of(plain_words(row[1]))
+        if len(words) < MIN_WORDS:
+            continue
+        part.append((row[0], words))
+        size += len(words)
+        if size >= SLICE_WORDS:
+            yield ItemIndex(part, min_score)
+            part, size = [], 0
+    if part:
+        yield ItemIndex(part, min_score)
+
+
+def _matches(texts: DataFrame, index) -> DataFrame:
+    """Matches of the items of one broadcast index."""
+    def match(batches):
+        cache = WordHashes()
         for batch in batches:
-            rows = []
-            for doc_id, start, words, item_id, item in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "start", "words", "item_id", "item"))):
-                item, words = np.frombuffer(item, np.uint64), np.frombuffer(words, np.uint64)
-                if np.isin(item, words).sum() < min_score * len(item):      # no alignment can reach the score
-                    continue
-                best, end = align(item, words)
-                if best >= min_score * MATCH * len(item):
-                    length = align(item[::-1], words[:end][::-1])[1]
-                    rows.append((doc_id, item_id, best / (MATCH * len(item)), start + end - length, start + end))
+            rows = [(doc_id, *hit) for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"))
+                    for hit in index.value.find(cache.of(plain_words(text.as_py())))]
             cols = list(zip(*rows)) or [[]] * 5
             kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(cols, kinds)], ["doc_id", "item_id", "score", "first_word", "end_word"])
 
-    return pairs.mapInArrow(score, "doc_id long, item_id long, score double, first_word long, end_word long")
+    return texts.mapInArrow(match, MATCHES)
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -127,20 +132,15 @@ def find_contamination(docs: DataFrame, items: DataFrame, min_score: float = MIN
     the best match.  Case and punctuation do not count.
 
     Null or empty texts match nothing, and neither do items of fewer than three
-    words, which identify nothing.  Repeated rows count once.
+    words, which identify nothing.  Every match with a score of ``min_score`` or
+    more is found if it keeps two neighbouring words of the item; above 0.5 it
+    must, unless the item has at most 1 / (2 * min_score - 1) words.  Repeated
+    rows count once.
     """
-    ship_library(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("text is not null")
-    known = cut_lineage(_items(items).where(f"n_words >= {SEED_WORDS}"))
-    runs = known.select("item_id", "n_words", F.explode(F.array_distinct("keys")).alias("key"))
-    counts = _corpus_counts(texts, _key_filter(runs))
-    rank = F.percent_rank().over(Window.partitionBy("item_id", "n_words").orderBy("n"))
-    seeds = cut_lineage(runs.join(counts, "key").withColumn("rank", rank).where("rank <= 0.5").select("item_id", "key"))
-    longest = known.agg(F.max("n_words")).first()[0] or 0
-
-    found = cut_lineage(_stretches(texts, _key_filter(seeds), longest + longest // 4 + 1))
-    pairs = found.select("doc_id", "start", F.explode("keys").alias("key")).join(seeds, "key").select("doc_id", "start", "item_id").distinct()
-    full = pairs.join(found.select("doc_id", "start", "words"), ["doc_id", "start"]).join(known.select("item_id", "item"), "item_id")
+    spark = docs.sparkSession
+    ship_library(spark)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null and text is not null")
+    found = [_matches(texts, spark.sparkContext.broadcast(index)) for index in _indexes(items, min_score)]
     best = F.max(F.struct("score", F.negative("first_word").alias("first"), "end_word")).alias("best")
-    return _score(full, min_score).groupBy("doc_id", "item_id").agg(best).select(
+    return reduce(DataFrame.union, found or [spark.createDataFrame([], MATCHES)]).groupBy("doc_id", "item_id").agg(best).select(
         "doc_id", "item_id", "best.score", F.negative("best.first").alias("first_word"), "best.end_word")
