@@ -140,6 +140,18 @@ def test_licence_notices(spark):
     assert licences.scan_licences(docs, templates=[]).count() == 0
 
 
+def test_licence_notices_within_a_line():
+    tool = licences.Templates(tuple(licences.standard_templates()), 0.85)
+    line = "The code in this folder is licensed under the Apache License, Version 2.0, and the data is free to use."
+    assert [(h[0], h[2:]) for h in tool.scan("First.\n" + line)] == [("Apache-2.0", (1, 2, 7, 15))]
+    mit = " ".join(licences.TEXTS["MIT"].split())
+    words = len(licences.plain_words(mit))
+    page = f"Some page with words before it {mit} Then came more words. It was released under the ISC License by its writer. {mit}"
+    got = tool.scan(page)
+    assert [(h[0], round(h[1], 2)) for h in got] == [("MIT", 1), ("ISC", 1), ("MIT", 1)]
+    assert got[0][4:] == (6, 6 + words)
+
+
 def test_toxicity_on_held_out_texts(spark):
     """Made-up insults stand for toxic words; a third of the labelled texts is never learned from."""
     rng = random.Random(9)

@@ -1,10 +1,10 @@
 """Licence notices found in texts by the Dice coefficient over word bigrams.
 
-A text is normalised (case and punctuation dropped) and its runs of lines are
-compared with licence templates.  A Dice coefficient of at least ``d`` needs
-sizes within a factor of (2 - d) / d of each other, so each template meets only
-runs of lines whose size fits, and only runs that start on a line made mostly of
-template bigrams.
+A text is normalised (case and punctuation dropped) and its runs of words are
+compared with licence templates; line breaks do not matter.  A Dice coefficient
+of at least ``d`` needs d / (2 - d) of a template's bigrams, and sizes within a
+factor of (2 - d) / d of each other, so each template meets only runs that begin
+and end with one of its bigrams and have that many of them close together.
 """
 
 from __future__ import annotations
@@ -83,53 +83,99 @@ class Templates:
         self.hash = WordHashes()
         self.min_dice = min_dice
         sets = [(name, np.unique(run_keys(self.hash.of(plain_words(text)), 2))) for name, text in templates]
-        self.sets = sorted(((len(s), name, s) for name, s in sets if len(s)), key=lambda t: t[:2])
-        self.sizes = np.array([n for n, _, _ in self.sets], np.int64)
-        self.all = np.unique(np.concatenate([np.empty(0, np.uint64), *(s for _, _, s in self.sets)]))
-
-    def best(self, bigrams: np.ndarray) -> tuple[float, str] | None:
-        """The licence nearest to a set of bigrams, among those whose size allows the coefficient."""
-        room = (2 - self.min_dice) / self.min_dice
-        first, last = np.searchsorted(self.sizes, [len(bigrams) / room, len(bigrams) * room + 1e-9], side="left")
-        found = [(2 * len(np.intersect1d(bigrams, s, assume_unique=True)) / (len(bigrams) + n), name)
-                 for n, name, s in self.sets[first:last + 1]]
-        top = max(found, key=lambda f: f[0], default=(0.0, ""))
-        return top if top[0] >= self.min_dice else None
-
-    def scan(self, text: str | None) -> list[tuple[str, float, int, int]]:
-        """Licence, coefficient and line span (end exclusive) of each notice, without overlaps."""
-        lines = [self.hash.of(plain_words(line)) for line in text.splitlines()] if text else []
-        counts = np.array([len(x) for x in lines], np.int64)
-        words = np.concatenate([np.empty(0, np.uint64), *lines])
-        keys = run_keys(words, 2)
+        sets = [(name, s) for name, s in sets if len(s)]
+        self.names, self.sizes = [name for name, _ in sets], np.array([len(s) for _, s in sets], np.int64)
+        keys = np.concatenate([np.empty(0, np.uint64), *(s for _, s in sets)])
+        order = np.argsort(keys, kind="stable")
+        self.owner = np.repeat(np.arange(len(sets)), self.sizes)[order]
+        self.all, self.first, self.count = np.unique(keys[order], return_index=True, return_counts=True)
+        self.need = np.maximum(np.ceil(self.sizes * min_dice / (2 - min_dice) - 1e-9).astype(np.int64), 1)
+        # longest run in bigrams; up to half of them may be repetitions
+        self.span = np.floor(self.sizes * (2 - min_dice) / min_dice * 2 + 1e-9).astype(np.int64)
+
+    def _hits(self, keys: np.ndarray) -> list[tuple[int, np.ndarray, np.ndarray]]:
+        """Templates that may match, with the positions of their bigrams and those where a run may begin."""
+        spot = np.minimum(np.searchsorted(self.all, keys), len(self.all) - 1)
+        at = np.flatnonzero(self.all[spot] == keys)
+        count = self.count[spot[at]]
+        step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        owner, at = self.owner[np.repeat(self.first[spot[at]], count) + step], np.repeat(at, count)
+        order = np.argsort(owner, kind="stable")
+        owner, at = owner[order], at[order]
+        last = np.arange(len(owner)) + self.need[owner] - 1
+        begin = np.flatnonzero(last < len(owner))
+        last = last[begin]
+        begin = begin[(owner[last] == owner[begin]) & (at[last] - at[begin] < self.span[owner[begin]])]
+        edges = np.searchsorted(owner, np.arange(len(self.names) + 1))
+        return [(int(t), at[edges[t]:edges[t + 1]], at[begin[owner[begin] == t]]) for t in np.unique(owner[begin])]
+
+    def _longest(self, fresh: np.ndarray, listed: np.ndarray, size: int) -> tuple[float, int, int]:
+        """Best coefficient of the runs from the first position on, the end of the longest such run, and its bigrams in common."""
+        common = np.cumsum(fresh & listed)
+        dice = np.where(listed, 2 * common / (np.cumsum(fresh) + size), 0)
+        end = len(dice) - int(dice[::-1].argmax())
+        return float(dice[end - 1]), end, int(common[end - 1])
+
+    def _runs(self, keys: np.ndarray, low: int, high: int) -> list[tuple[float, float, int, int, int]]:
+        """Rank, coefficient, start, end and template of the matching runs of bigrams from ``low`` to ``high``."""
+        keys, out = keys[low:high], []
+        hits = self._hits(keys)
+        if not hits:
+            return out
+        order = np.argsort(keys, kind="stable")
+        same = keys[order[1:]] == keys[order[:-1]]
+        before, after = np.full(len(keys), -1), np.full(len(keys), len(keys))      # nearest equal bigrams
+        before[order[1:][same]], after[order[:-1][same]] = order[:-1][same], order[1:][same]
+        for t, at, begins in hits:
+            listed = np.zeros(len(keys), bool)
+            listed[at] = True
+            size, span, free = int(self.sizes[t]), int(self.span[t]), 0
+            for start in begins.tolist():
+                if start < free:
+                    continue
+                forward = lambda a: self._longest(before[a:a + span] < a, listed[a:a + span], size)
+                top, length, common = forward(start)
+                if top < self.min_dice:
+                    continue
+                end = start + length
+                while True:     # move both ends in turn while that helps
+                    low_end = max(free, end - span)
+                    _, length, _ = self._longest((after[low_end:end] >= end)[::-1], listed[low_end:end][::-1], size)
+                    start = end - length
+                    dice, length, common = forward(start)
+                    end = start + length
+                    if dice <= top + 1e-12:
+                        break
+                    top = dice
+                out.append((common * dice ** 3, dice, low + start, low + end, t))
+                free = end
+        return out
+
+    def scan(self, text: str | None) -> list[tuple[str, float, int, int, int, int]]:
+        """Licence, coefficient, line span and word span (ends exclusive) of each notice, without overlaps."""
+        lines = text.splitlines() if text else []
+        keys = run_keys(self.hash.of(plain_words("\n".join(lines))), 2)
         if not len(keys) or not len(self.all):
             return []
-        listed = self.all[np.minimum(np.searchsorted(self.all, keys), len(self.all) - 1)] == keys
-        start = np.concatenate([[0], np.cumsum(counts)])
-        hits = np.concatenate([[0], np.cumsum(listed)])
-        upto = np.minimum(start, len(keys))
-        # a run of lines can only match if it begins with mostly listed bigrams
-        inside = hits[np.maximum(upto[:-1], np.minimum(start[1:] - 1, len(keys)))] - hits[upto[:-1]]
-        heads = np.flatnonzero((counts > 0) & (2 * inside >= np.maximum(counts - 1, 1)))
-        most = self.sizes[-1] * (2 - self.min_dice) / self.min_dice * 2
-        out, free = [], 0
-        for i in heads:
-            if i < free:
-                continue
-            top = None
-            for end in range(i + 1, len(lines) + 1):
-                size = start[end] - start[i]
-                if size > most or 2 * (hits[min(start[end] - 1, len(keys))] - hits[start[i]]) < size - 1:
-                    break
-                if counts[end - 1]:
-                    got = self.best(np.unique(keys[start[i]:start[end] - 1]))
-                    # of equally good runs the longer one
-                    if got and (top is None or got[0] >= top[1]):
-                        top = (got[1], got[0], int(i), end)
-            if top:
-                out.append(top)
-                free = top[3]
-        return out
+        found, parts = [], [(0, len(keys))]
+        while parts:
+            low, high = parts.pop()
+            runs = sorted(self._runs(keys, low, high), key=lambda r: (-r[0], -r[1], r[2], self.names[r[4]]))
+            chosen, left = [], []
+            for run in runs:        # the notice with most in common first, less what differs
+                (left if any(run[2] <= c[3] and c[2] <= run[3] for c in chosen) else chosen).append(run)
+            found += chosen
+            # what a run left out had beyond the chosen ones may hold a notice of its own
+            edges = [low - 1, *(e for c in sorted(chosen, key=lambda c: c[2]) for e in (c[2] - 1, c[3] + 1)), high + 1]
+            for a, b in zip(edges[::2], edges[1::2]):
+                a, b = max(a, low), min(b, high)
+                if a < b and any(r[2] < b and a < r[3] for r in left):
+                    parts.append((a, b))
+        if not found:
+            return []
+        ends = np.cumsum([len(plain_words(line)) for line in lines])
+        return [(self.names[t], dice, int(np.searchsorted(ends, start, "right")), int(np.searchsorted(ends, end, "right")) + 1, start, end + 1)
+                for _, dice, start, end, t in sorted(found, key=lambda r: r[2])]
 
 
 @lru_cache(maxsize=4)
@@ -141,8 +187,9 @@ def scan_licences(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
     """Every licence notice in the whole ``text`` of each document.
 
     Returns ``doc_id``, ``licence``, ``dice``, and the lines ``first_line`` to
-    ``end_line`` (exclusive, from 0) of the notice: one row per notice, none for
-    texts without one, for null and for empty texts.  ``templates`` are
+    ``end_line`` and words ``first_word`` to ``end_word`` (ends exclusive, from 0)
+    of the notice: one row per notice, none for texts without one, for null and
+    for empty texts.  Punctuation separates words.  ``templates`` are
     (licence, text) pairs; those of fewer than two words are not used.  Repeated
     rows are each reported; other columns of ``docs`` are ignored.
     """
@@ -153,9 +200,9 @@ def scan_licences(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
         tool = _templates(used, min_dice)
         for batch in batches:
             rows = [(doc_id, *hit) for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)) for hit in tool.scan(text.as_py())]
-            cols = list(zip(*rows)) or [[]] * 5
-            kinds = (pa.int64(), pa.string(), pa.float64(), pa.int32(), pa.int32())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(cols, kinds)], ["doc_id", "licence", "dice", "first_line", "end_line"])
+            cols = list(zip(*rows)) or [[]] * 7
+            kinds = (pa.int64(), pa.string(), pa.float64(), pa.int32(), pa.int32(), pa.int64(), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(cols, kinds)], ["doc_id", "licence", "dice", "first_line", "end_line", "first_word", "end_word"])
 
     slim = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return slim.mapInArrow(scan, "doc_id long, licence string, dice double, first_line int, end_line int")
+    return slim.mapInArrow(scan, "doc_id long, licence string, dice double, first_line int, end_line int, first_word long, end_word long")
