@@ -152,6 +152,37 @@ def test_licence_notices_within_a_line():
     assert got[0][4:] == (6, 6 + words)
 
 
+@pytest.fixture(scope="module")
+def licence_tool():
+    return licences.Templates(tuple(licences.standard_templates()), 0.85)
+
+
+@pytest.mark.parametrize("name", licences.NAMES)
+def test_whole_licence_texts(licence_tool, name):
+    text = (dict(licences.full_texts()) | {k: licences.TEXTS[k] for k in ("MIT", "ISC")})[name]
+    words = text.split()
+    words[len(words) // 3] = "changed"
+    got = licence_tool.scan("A page of a book about ships. " + " ".join(words) + " The next page of the book.")
+    assert [h[0] for h in got] == [name] and got[0][1] > 0.95
+
+
+@pytest.mark.parametrize("name, kind, version, work", [
+    ("GPL-2.0", "General", "2", "program"), ("GPL-3.0", "General", "3", "program"), ("LGPL-2.1", "Lesser General", "2.1", "library"),
+    ("LGPL-3.0", "Lesser General", "3", "library"), ("AGPL-3.0", "Affero General", "3", "program")])
+def test_gnu_file_headers(licence_tool, name, kind, version, work):
+    header = f"""# This {work} is free software; you can redistribute it and/or modify
+        # it under the terms of the GNU {kind} Public License as published by
+        # the Free Software Foundation; either version {version} of the License, or
+        # (at your option) any later version.
+        #
+        # This {work} is distributed in the hope that it will be useful,
+        # but WITHOUT ANY WARRANTY; without even the implied warranty of
+        # MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+        # GNU {kind} Public License for more details."""
+    ends = ["", f"You should have received a copy of the GNU {kind} Public License along with this {work}. If not, see http://www.gnu.org/licenses/"]
+    assert [[h[0] for h in licence_tool.scan(f"import os\n{header}\n# {end}\nx = 1")] for end in ends] == [[name], [name]]
+
+
 def test_toxicity_on_held_out_texts(spark):
     """Made-up insults stand for toxic words; a third of the labelled texts is never learned from."""
     rng = random.Random(9)

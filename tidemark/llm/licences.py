@@ -9,7 +9,9 @@ and end with one of its bigrams and have that many of them close together.
 
 from __future__ import annotations
 
+import itertools
 from functools import lru_cache
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +42,19 @@ NAMES = {
 PHRASES = ["Licensed under {}", "Licensed under the {}", "Released under the {}", "Distributed under the {}",
            "This work is licensed under the {}", "This software is released under the {}"]
 
-# published licence texts, without copyright lines
+# file headers of the GNU licences: name, version; then wordings of the terms and of the end
+GNU = {"GPL-2.0": ("General", "2"), "GPL-3.0": ("General", "3"), "LGPL-2.1": ("Lesser General", "2.1"),
+       "LGPL-3.0": ("Lesser General", "3"), "AGPL-3.0": ("Affero General", "3")}
+GNU_TERMS = ["{gnu} as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.",
+             "{gnu} version {version} as published by the Free Software Foundation."]
+GNU_ENDS = ["", "You should have received a copy of the {gnu} along with this {work}. If not, see <https://www.gnu.org/licenses/>.",
+            """You should have received a copy of the {gnu} along with this {work}; if not, write to the Free Software Foundation,
+            Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA."""]
+GNU_HEADER = """This {work} is free software: you can redistribute it and/or modify it under the terms of the {terms}
+    This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+    warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {gnu} for more details. {end}"""
+
+# short published texts and file headers, without copyright lines; long ones are in the folder licence_texts
 TEXTS = {
     "Proprietary": "All rights reserved.",
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -70,10 +84,26 @@ TEXTS = {
 }
 
 
+def gnu_headers() -> list[tuple[str, str]]:
+    """(licence, text) of the GNU file headers in their usual wordings."""
+    out = []
+    for key, (kind, version) in GNU.items():
+        for work, terms, end in itertools.product(("program", "library"), GNU_TERMS, GNU_ENDS):
+            names = {"gnu": f"GNU {kind} Public License", "version": version, "work": work}
+            out.append((key, GNU_HEADER.format(terms=terms.format(**names), end=end.format(**names), **names)))
+    return out
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """(licence, text) of the longer published licences."""
+    files = sorted((f for f in resources.files("tidemark.llm").joinpath("licence_texts").iterdir() if f.name.endswith(".txt")), key=lambda f: f.name)
+    return [(f.name.removesuffix(".txt"), f.read_text(encoding="utf-8")) for f in files]
+
+
 def standard_templates() -> list[tuple[str, str]]:
-    """(licence, text) of the short notices in every phrasing and of the longer texts."""
+    """(licence, text) of the short notices in every phrasing, the file headers and the whole licence texts."""
     notices = [(key, phrase.format(name)) for key, names in NAMES.items() for name in names for phrase in PHRASES]
-    return notices + list(TEXTS.items())
+    return notices + list(TEXTS.items()) + gnu_headers() + full_texts()
 
 
 class Templates:
