@@ -38,6 +38,17 @@ def test_shards_split_hot_values_evenly(spark):
     assert by_size == -(-sum(r["size"] for r in out) // 60_000)
 
 
+def test_vectors_ask_every_list_that_holds_a_neighbour():
+    """Vectors that vary in few directions often have neighbours straight across a border."""
+    rng = np.random.default_rng(8)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    x = unit(np.pad(rng.normal(size=(3000, 3)), ((0, 0), (0, 13))))
+    index = vectors.Index(x, 30, 0.2)
+    home, asked = index.encode(x)[0], index.probes(x)
+    near = x @ x.T >= 0.98
+    assert all(np.isin(home[near[i]], asked[i]).all() for i in range(len(x)))
+
+
 @pytest.mark.parametrize("block", [2000, 40])
 def test_vector_links_match_all_pairs(spark, block):
     rng = np.random.default_rng(4)

@@ -23,7 +23,6 @@ from tidemark.session import cut_lineage, ship_library
 SAMPLE_ROWS = 20_000      # vectors that fit the index, whatever the table's size
 SUBSPACES, WORDS = 8, 64
 BLOCK = 2_000             # vectors of one list handled by one task
-REACH = 0.6               # 1 asks every list that could hold a link; see ``Index.probes``
 
 
 def _nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -61,14 +60,11 @@ class Index:
         return home, codes.astype(np.uint8), np.sqrt(((rest - near) ** 2).sum(1))
 
     def probes(self, x: np.ndarray) -> list[np.ndarray]:
-        """Lists to ask for each vector: a neighbour within ``radius`` can only lie in a list whose border is as near.
-
-        Neighbours rarely differ straight towards a border, so ``REACH`` of that distance finds practically all.
-        """
+        """Lists to ask for each vector: a neighbour within ``radius`` can only lie in a list whose border is as near."""
         home = _nearest(x, self.centres)
         far = (self.centres ** 2).sum(1) - 2 * x @ self.centres.T
         border = (far - far[np.arange(len(x)), home][:, None]) / 2
-        return [np.flatnonzero(row) for row in border <= REACH * self.radius * self.gaps[home] + 1e-9]
+        return [np.flatnonzero(row) for row in border <= self.radius * self.gaps[home] + 1e-9]
 
     def table_distances(self, x: np.ndarray, home: int, codes: np.ndarray) -> np.ndarray:
         """Asymmetric distances of whole vectors to coded ones of one list, by table lookup."""
