@@ -208,3 +208,11 @@ def test_toxicity_on_held_out_texts(spark):
 
 def test_obfuscated_words_are_read_plainly():
     assert toxicity.plain_word("gr0bn4k") == "grobnak" and toxicity.plain_word("2024") == "2024"
+
+
+def test_second_person_nearness_counts_every_hit():
+    """Made-up insults stand for toxic words."""
+    near = toxicity.FEATURES.index("near_second_person")
+    assert toxicity.text_features("you grobnak " * 3000, {"grobnak": 1.0})[near] == 1
+    assert toxicity.text_features("you a b c d grobnak e f g h i grobnak", {"grobnak": 1.0})[near] == 0.5
+    assert toxicity.text_features("grobnak a b c d you", {"grobnak": 1.0})[near] == 1

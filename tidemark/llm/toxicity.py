@@ -55,6 +55,16 @@ def word_forms(word: str) -> tuple[str, ...]:
     return (plain, plain[:STEM] + "*") if len(plain) > STEM else (plain,)
 
 
+def count_near(hits: list[int], others: list[int], reach: int = 5) -> int:
+    """How many of ``hits`` have one of ``others`` within ``reach``; both are sorted."""
+    near = at = 0
+    for hit in hits:
+        while at < len(others) and others[at] < hit - reach:
+            at += 1
+        near += at < len(others) and others[at] <= hit + reach
+    return near
+
+
 def text_features(text: str | None, lexicon: dict[str, float]) -> list[float]:
     """The dense features of one whole text, in the order of ``FEATURES``."""
     text = text or ""
@@ -72,7 +82,7 @@ def text_features(text: str | None, lexicon: dict[str, float]) -> list[float]:
             weight += found
         elif w in SECOND_PERSON:
             you.append(i)
-    near = sum(any(abs(h - y) <= 5 for y in you) for h in hits[:1000]) if you else 0
+    near = count_near(hits, you)
     gap = min((b - a for a, b in zip(hits, hits[1:])), default=n)
     chars = max(1, len(text))
     marks = sum(map(text.count, ".,;:!?"))
