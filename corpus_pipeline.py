@@ -24,9 +24,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, that with the smallest doc_id."""
+    """One document of each near-duplicate group, that with the smallest doc_id.
+
+    Of repeated rows of a doc_id the one whose text sorts first stays.  Rows
+    without doc_id stay once per distinct text.
+    """
     removed = minhash.near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(removed, "doc_id", "left_anti").select(*docs.columns)
+    left = docs.join(removed, "doc_id", "left_anti").select(*docs.columns)
+    # only repeated rows are shuffled with their texts
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    single = left.where("doc_id is not null").join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    again = left.join(repeated, "doc_id", "left_semi").select(*docs.columns).unionByName(left.where("doc_id is null"))
+    row = F.min_by(F.struct(*docs.columns), F.struct("text")).alias("row")
+    once = again.groupBy(F.col("doc_id").alias("id"), F.when(F.col("doc_id").isNull(), F.col("text")).alias("own")).agg(row)
+    return single.unionByName(once.select("row.*"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

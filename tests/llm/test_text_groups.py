@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from tidemark.llm import contamination, licences, minhash, toxicity
 from tidemark.operators.components import connected_components
 
@@ -65,6 +66,15 @@ def test_near_duplicates_odd_rows(spark):
     assert minhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_pipeline_keeps_one_row_of_each_document(spark):
+    rows = [(1, "a b c d e f", "x"), (2, "a b c d e f", "x"), (3, "other words stand in this one", "x"), (4, None, "x"),
+            (None, "a text without id", "x"), (None, "another text without id", "x"), (None, None, "x")]
+    docs = spark.createDataFrame(rows * 2, "doc_id long, text string, lang string").union(
+        spark.createDataFrame([(5, "this document stands here only once", "x")], "doc_id long, text string, lang string"))
+    got = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted(rows[:1] + rows[2:] + [(5, "this document stands here only once", "x")], key=str)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3), (200, 199)]
     got = dict(connected_components(spark.createDataFrame(links, "x long, y long")).collect())
