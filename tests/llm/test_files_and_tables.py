@@ -38,6 +38,12 @@ def test_shards_split_hot_values_evenly(spark):
     assert by_size == -(-sum(r["size"] for r in out) // 60_000)
 
 
+def test_vectors_of_every_length_link(spark):
+    rows = [(i, [1.0, 2.0, float(i % 2)], 1) for i in range(6)] + [(i, [3.0, 1.0], 1) for i in (10, 11)] + [(12, [1.0], 1)]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vectors.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert got == {**{i: (2, i % 2) for i in range(6)}, 10: (1, 10), 11: (1, 10), 12: (0, 12)}
+
+
 def test_vectors_ask_every_list_that_holds_a_neighbour():
     """Vectors that vary in few directions often have neighbours straight across a border."""
     rng = np.random.default_rng(8)

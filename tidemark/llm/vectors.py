@@ -12,6 +12,7 @@ task returns counts and a spanning set of its links, never all pairs.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -90,7 +91,7 @@ def spanning(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
 
 
 def _clean(vectors: DataFrame, dim: int) -> DataFrame:
-    """Vectors that may link: labelled, of the common length, finite and not zero."""
+    """Vectors of one length that may link: labelled, finite and not zero."""
     v = F.col("embedding")
     bad = F.exists(v, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     return vectors.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & (F.size(v) == dim) & ~bad & F.exists(v, lambda x: x != 0))
@@ -153,6 +154,29 @@ def _compare(pairs: DataFrame, index, dim: int, min_cosine: float) -> DataFrame:
     return pairs.groupBy("label", "list", "block", "ask_block").applyInArrow(compare, "vec_id long, n long, to long")
 
 
+def _links(rows: DataFrame, dim: int, min_cosine: float, block: int) -> DataFrame | None:
+    """Links among the vectors of one length, as ``_compare`` returns them; None if fewer than two may link."""
+    usable = _clean(rows, dim)
+    count = usable.count()
+    if count < 2:
+        return None
+    sample = usable.orderBy(F.xxhash64("vec_id")).limit(max(1, min(SAMPLE_ROWS, 4_000_000 // dim))).select("embedding").toArrow()
+    lists = max(1, min(1024, int(math.sqrt(count) / 2)))
+    index = rows.sparkSession.sparkContext.broadcast(Index(_unit(sample.column(0).combine_chunks(), dim), lists, math.sqrt(max(0.0, 2 - 2 * min_cosine))))
+
+    placed = cut_lineage(_place(usable, index, dim))
+    stored = placed.drop("probes")
+    asking = placed.withColumn("list", F.explode("probes")).drop("probes")
+    blocks = stored.groupBy("label", "list").agg(F.ceil(F.count("*") / block).alias("blocks"))
+    ask_blocks = asking.groupBy("label", "list").agg(F.ceil(F.count("*") / block).alias("ask_blocks"))
+    shape = cut_lineage(blocks.join(ask_blocks, ["label", "list"]))       # one row per label and list
+    spread = lambda df, own, n, other, m, asks: df.join(shape, ["label", "list"]).withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(n))) \
+        .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(m) - 1))).withColumn("asks", F.lit(asks)).drop("blocks", "ask_blocks")
+    pairs = spread(stored, "block", "blocks", "ask_block", "ask_blocks", False).unionByName(
+        spread(asking, "ask_block", "ask_blocks", "block", "blocks", True))
+    return cut_lineage(_compare(pairs, index, dim, min_cosine))
+
+
 def link_vectors(vectors: DataFrame, min_cosine: float = 0.98, block: int = BLOCK) -> DataFrame:
     """Link vectors of one label whose cosine is at least ``min_cosine`` and group what is linked.
 
@@ -161,9 +185,10 @@ def link_vectors(vectors: DataFrame, min_cosine: float = 0.98, block: int = BLOC
     directly), ``component_id`` (smallest vec_id reachable, itself included) and
     ``kept`` (vec_id = component_id).
 
-    Links are confirmed in double precision.  Vectors that are null, zero, of
-    another length than most, or that hold a null or non-finite component link
-    with nothing; neither do those with a null label.  Repeated rows of one
+    Links are confirmed in double precision.  Vectors of different lengths do not
+    link; each length has an index of its own.  Vectors that are null, zero, or
+    that hold a null or non-finite component link with nothing; neither do those
+    with a null label.  Repeated rows of one
     vec_id count as one vector, the smallest row.  Rows without vec_id are left out.
     """
     spark = vectors.sparkSession
@@ -172,29 +197,11 @@ def link_vectors(vectors: DataFrame, min_cosine: float = 0.98, block: int = BLOC
         .where("vec_id is not null").groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("v")).select("vec_id", "v.*")
     rows = cut_lineage(rows)
     ids = rows.select("vec_id")
-    common = rows.where("size(embedding) > 0").groupBy(F.size("embedding").alias("dim")).count().orderBy(F.desc("count"), "dim").first()
-    if common is None:
+    lengths = rows.where("size(embedding) > 0").groupBy(F.size("embedding").alias("dim")).count().where("count > 1").orderBy("dim").collect()
+    found = [part for r in lengths for part in [_links(rows, r["dim"], min_cosine, block)] if part is not None]
+    if not found:
         return ids.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    dim = common["dim"]
-    usable = _clean(rows, dim)
-    count = usable.count()
-    sample = usable.orderBy(F.xxhash64("vec_id")).limit(max(1, min(SAMPLE_ROWS, 4_000_000 // dim))).select("embedding").toArrow()
-    if not count:
-        return ids.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    lists = max(1, min(1024, int(math.sqrt(count) / 2)))
-    index = spark.sparkContext.broadcast(Index(_unit(sample.column(0).combine_chunks(), dim), lists, math.sqrt(max(0.0, 2 - 2 * min_cosine))))
-
-    placed = cut_lineage(_place(usable, index, dim))
-    stored = placed.drop("probes")
-    asking = placed.withColumn("list", F.explode("probes")).drop("probes")
-    blocks = stored.groupBy("label", "list").agg(F.ceil(F.count("*") / block).alias("blocks"))
-    ask_blocks = asking.groupBy("label", "list").agg(F.ceil(F.count("*") / block).alias("ask_blocks"))
-    shape = cut_lineage(blocks.join(ask_blocks, ["label", "list"]))       # one row per label and list
-    spread = lambda df, own, n, other, m, asks: df.join(shape, ["label", "list"]).withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(n))) \
-        .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(m) - 1))).withColumn("asks", F.lit(asks)).drop("blocks", "ask_blocks")
-    pairs = spread(stored, "block", "blocks", "ask_block", "ask_blocks", False).unionByName(
-        spread(asking, "ask_block", "ask_blocks", "block", "blocks", True))
-    found = cut_lineage(_compare(pairs, index, dim, min_cosine))
+    found = reduce(DataFrame.union, found)
 
     links = found.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
     parts = connected_components(found.where("vec_id <> to").select("vec_id", "to")).withColumnRenamed("node", "vec_id")
