@@ -38,6 +38,12 @@ def test_shards_split_hot_values_evenly(spark):
     assert by_size == -(-sum(r["size"] for r in out) // 60_000)
 
 
+def test_shards_follow_values_with_a_common_beginning(spark):
+    rows = [(i, "common_crawl_2019" if i % 2 else "common_crawl_2023", 10) for i in range(400)]
+    out = sharding.kd_shards(spark.createDataFrame(rows, "doc_id long, source string, size long"), ["source"], shards=2).collect()
+    assert len({(r.shard, r.source) for r in out}) == 2 and len(out) == 400
+
+
 def test_vectors_of_every_length_link(spark):
     rows = [(i, [1.0, 2.0, float(i % 2)], 1) for i in range(6)] + [(i, [3.0, 1.0], 1) for i in (10, 11)] + [(12, [1.0], 1)]
     got = {r.vec_id: (r.n_links, r.component_id) for r in vectors.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}

@@ -14,23 +14,36 @@ import math
 from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql import types as T
 
+from tidemark.operators.ranking import positions
 from tidemark.session import cut_lineage
 
 BUCKETS = 1 << 15
 SLOT_ROWS = 50_000      # rows numbered by one task
+BROADCAST_VALUES = 50_000   # distinct texts of a dimension sent to every task; more are joined by shuffle
 _TIE_BITS = 30
 
 
-def position(df: DataFrame, name: str) -> Column:
-    """A column as a number that keeps its order; text counts by its first six bytes, null first."""
-    kind = df.schema[name].dataType
-    if isinstance(kind, T.StringType):
-        head = F.rpad(F.hex(F.substring(F.encode(F.col(name), "UTF-8"), 1, 6)), 12, "0")
-        return F.coalesce(F.conv(head, 16, 10).cast("double"), F.lit(0.0))
+def position(name: str) -> Column:
+    """A column of numbers as doubles; null and NaN count as 0."""
     value = F.col(name).cast("double")
     return F.when(value.isNull() | F.isnan(value), F.lit(0.0)).otherwise(value)
 
 
+def with_ranks(docs: DataFrame, dimensions: list[str]) -> tuple[DataFrame, list[str]]:
+    """Add the rank of each text dimension's value among its distinct values, null first; also the columns to split by."""
+    names = []
+    for i, d in enumerate(dimensions):
+        if not isinstance(docs.schema[d].dataType, T.StringType):
+            names.append(d)
+            continue
+        value, rank = f"_value{i}", f"_rank{i}"
+        ranks = cut_lineage(positions(docs.select(F.col(d).alias(value)).where(F.col(value).isNotNull()).distinct(), [F.col(value)], rank))
+        small = ranks.count() <= BROADCAST_VALUES
+        docs = docs.join(F.broadcast(ranks) if small else ranks, F.col(d) == F.col(value), "left").drop(value)
+        names.append(rank)
+    return docs, names
+
+
 def _cuts(rows: DataFrame, nodes: list[dict]) -> dict[int, int]:
     """For each node the key below which rows go left, so that the left side gets nearest its share of bytes."""
     spark = rows.sparkSession
@@ -69,15 +82,17 @@ def kd_shards(docs: DataFrame, dimensions: list[str], shards: int | None = None,
     size = F.coalesce(F.col(size_col), F.lit(0)).cast("long")
     total = docs.agg(F.sum(size)).first()[0] or 0
     shards = shards or max(1, math.ceil(total / target_bytes))
-    ranges = docs.agg(*[f(position(docs, d)).alias(f"{n}{i}") for i, d in enumerate(dimensions)
+    columns = docs.columns
+    docs, dimensions = with_ranks(docs, dimensions)
+    ranges = docs.agg(*[f(position(d)).alias(f"{n}{i}") for i, d in enumerate(dimensions)
                         for n, f in (("lo", F.min), ("hi", F.max))]).first()
     steps = (1 << _TIE_BITS) - 1
     tie = F.pmod(F.xxhash64(id_col, size_col), F.lit(1 << _TIE_BITS))
-    scaled = [F.floor((position(docs, d) - (ranges[f"lo{i}"] or 0.0)) / ((ranges[f"hi{i}"] or 0.0) - (ranges[f"lo{i}"] or 0.0) or 1.0) * steps)
+    scaled = [F.floor((position(d) - (ranges[f"lo{i}"] or 0.0)) / ((ranges[f"hi{i}"] or 0.0) - (ranges[f"lo{i}"] or 0.0) or 1.0) * steps)
               .cast("long").alias(f"d{i}") for i, d in enumerate(dimensions)]
     dims = [f"d{i}" for i in range(len(dimensions))]
     state = cut_lineage(docs.select("*", F.lit(0).cast("long").alias("node"), size.alias("_bytes"), tie.alias("_tie"), *scaled)
-                        .select(F.struct(*docs.columns).alias("row"), "node", F.col("_bytes").alias("size"), F.col("_tie").alias("tie"), *dims))
+                        .select(F.struct(*columns).alias("row"), "node", F.col("_bytes").alias("size"), F.col("_tie").alias("tie"), *dims))
     spark, leaves = docs.sparkSession, {0: (0, shards)}      # node: first shard, number of shards
     while any(n > 1 for _, n in leaves.values()):
         widths = state.groupBy("node").agg(F.sum("size").alias("bytes"), *[(F.max(d) - F.min(d)).alias(d) for d in dims])
