@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidemark.llm import bpe, contamination, licences, minhash, sharding, token_files, toxicity, url_rules, vectors, web_archive
+from tidemark.llm import (bpe, contamination, curve_packing, licences, minhash, phrases, sharding, token_alignment, token_files, toxicity, url_rules,
+                          vectors, web_archive)
 from tidemark.sources.tables import read_table
 
 TOXIC_SCORE = 0.7
@@ -85,3 +86,21 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: three-word shingles, similarity of 0.85 or more."""
     return minhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, min_percent=85)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2,048 ids, similar ones together; one row per piece with its checksum."""
+    pieces = curve_packing.pack_documents(read_table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"), end_id=1)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of every language."""
+    return phrases.mine_phrases(read_table(spark, data_dir, "documents"))
+
+
+def token_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers stand for each other in every document."""
+    folder = token_alignment.aligned_folder(read_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    return token_alignment.score_links(spark, folder).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
