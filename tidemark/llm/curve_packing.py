@@ -4,6 +4,7 @@ Every document becomes a vector: the distinct token ids, each hashed to a sign p
 dimension, averaged.  Its place on a Hilbert curve through that space is one integer.
 Documents are range-sorted by it and laid end to end, so a sequence holds texts that
 share words, and only the last tokens of a partition are cut into shorter sequences.
+Long documents have nearly the same place; they travel in parts of a bounded size.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ from tidemark.session import run_dir, ship_library
 
 DIMENSIONS, BITS = 4, 15      # a key of 60 bits
 TEXTS = 200                   # encoded together
+PART = 4096                   # ids of a document that travel as one row
+PLACED = "doc_id long, place long, start long, doc_tokens long, ids binary"
+PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -72,7 +76,11 @@ def _tools(spec: str) -> tuple[StretchEncoder, np.ndarray]:
 
 
 def place_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """``doc_id``, its ``place`` on the curve and its ``ids`` with ``end_id`` after them (binary, little-endian uint32)."""
+    """Token ids of every document, in parts, with its place on the curve.
+
+    Columns: ``doc_id``, ``place``, ``start`` (ids of the document before the part),
+    ``doc_tokens`` and ``ids`` (binary, little-endian uint32), ``end_id`` coming last.
+    """
     ship_library(docs.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as f:
         spec = docs.sparkSession.sparkContext.broadcast(f.read())
@@ -84,11 +92,12 @@ def place_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFr
                 part = batch.slice(start, TEXTS)
                 texts = encoder.encode_batch(part.column(1).to_pylist())
                 places = hilbert_keys(curve_cells(texts, signs), BITS)
-                ids = [np.append(t.astype("<u4"), np.uint32(end_id)).tobytes() for t in texts]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(places), pa.array(ids, pa.binary())], ["doc_id", "place", "ids"])
+                rows = [(name, place, first, len(ids) + 1, np.append(ids[first:first + PART], [end_id] * (first + PART > len(ids))).astype("<u4").tobytes())
+                        for name, place, ids in zip(part.column(0).to_pylist(), places.tolist(), texts) for first in range(0, len(ids) + 1, PART)]
+                yield _batch(rows, PLACED)
 
     slim = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return slim.mapInArrow(run, "doc_id long, place long, ids binary")
+    return slim.mapInArrow(run, PLACED)
 
 
 class SequencePacker:
@@ -96,15 +105,14 @@ class SequencePacker:
 
     def __init__(self, length: int, first: int):
         self.length, self.sequence = length, first
-        self.open: list[tuple] = []        # (document, start, ids, size of the document) in the sequence not full yet
+        self.open: list[tuple] = []        # (document, start, ids, size of the document) waiting for their sequence
         self.filled = 0
 
-    def add(self, document, ids: np.ndarray):
-        """Take a document; yields the pieces of every sequence that it fills."""
-        start = 0
-        while start < len(ids):
-            piece = ids[start:start + self.length - self.filled]
-            self.open.append((document, start, piece, len(ids)))
+    def add(self, document, start: int, total: int, ids: np.ndarray):
+        """Take the ids of a document from ``start``; yields the pieces of every sequence that they fill."""
+        while len(ids):
+            piece, ids = ids[:self.length - self.filled], ids[self.length - self.filled:]
+            self.open.append((document, start, piece, total))
             self.filled += len(piece)
             start += len(piece)
             if self.filled == self.length:
@@ -141,23 +149,24 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, length: in
     spark = docs.sparkSession
     folder = run_dir(spark, "packing")
     place_documents(docs, tokenizer_file, end_id).write.option("compression", "zstd").parquet(folder)
-    schema = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-    names = [part.split()[0] for part in schema.split(", ")]
 
     def run(batches):
         packer = SequencePacker(length, TaskContext.get().partitionId() << 40)
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS):
                 part = batch.slice(start, TEXTS)
-                rows = [row for name, ids in zip(part.column(0).to_pylist(), part.column(1))
-                        for row in packer.add(name, np.frombuffer(ids.as_buffer(), "<u4"))]
-                yield _pieces(rows, names)
-        yield _pieces(list(packer.finish()), names)
+                documents = zip(*(part.column(c).to_pylist() for c in ("doc_id", "start", "doc_tokens")), part.column("ids"))
+                yield _batch([row for name, first, total, ids in documents
+                              for row in packer.add(name, first, total, np.frombuffer(ids.as_buffer(), "<u4"))], PIECES)
+        yield _batch(list(packer.finish()), PIECES)
 
-    ordered = spark.read.parquet(folder).repartitionByRange("place", "doc_id").sortWithinPartitions("place", "doc_id", "ids")
-    return ordered.select("doc_id", "ids").mapInArrow(run, schema)
+    order = "place", "doc_id", "start"
+    return spark.read.parquet(folder).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, PIECES)
 
 
-def _pieces(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
-    columns = list(zip(*rows)) or [()] * len(names)
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if n == "ids" else pa.int64()) for n, c in zip(names, columns)], names)
+def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    """Rows of whole numbers and binary values as an Arrow batch."""
+    fields = [field.split() for field in schema.split(", ")]
+    columns = list(zip(*rows)) or [()] * len(fields)
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if kind == "binary" else pa.int64()) for (_, kind), c in zip(fields, columns)],
+                                      [name for name, _ in fields])

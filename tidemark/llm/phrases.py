@@ -25,7 +25,7 @@ from tidemark.session import cut_lineage, run_dir, ship_library
 LONGEST = 4                # words of a phrase
 BLOCK = 1 << 18            # words written as one row
 CHUNK = 1 << 22            # words counted together
-FLAG_BITS = 27             # a bit vector of frequent keys has 2 ** 27 bits
+FLAG_BITS = 27             # a bit vector of frequent keys has at most 2 ** 27 bits
 TRIE_PHRASES = 1 << 20     # phrases of one trie
 WORD_CACHE = 1_000_000     # word keys kept by one task
 DIGITS = (16, 8, 0)        # a word is three symbols of eight bits
@@ -104,28 +104,29 @@ def _chunks(batches, column: int = 0):
 
 def flagged(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether the bit of each key is set."""
-    at = keys >> np.uint64(64 - FLAG_BITS)
+    at = keys >> np.uint64(64 - int(len(bits) * 64).bit_length() + 1)
     return (bits[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
 
 
-def _runs(words: np.ndarray, n: int, bits: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _runs(words: np.ndarray, n: int, shorter_bits: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
     """Starts and keys of the ``n``-word runs within pieces whose shorter runs are flagged."""
     inside = words != 0
     for _ in range(n - 1):
         inside = inside[:-1] & inside[1:]
     if n > 1:
-        shorter = flagged(bits[n - 1], run_keys(words, n - 1))
+        shorter = flagged(shorter_bits, run_keys(words, n - 1))
         inside &= shorter[:-1] & shorter[1:]
     starts = np.flatnonzero(inside)
     return starts, run_keys(words, n)[starts]
 
 
 def _flags(keys: DataFrame) -> np.ndarray:
-    """Bit vector of a table of keys; of fixed size, however many keys there are."""
-    at = F.shiftrightunsigned("key", 64 - FLAG_BITS)
-    sums = keys.select(F.shiftright(at, 6).alias("at"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - FLAG_BITS}) & 63 as int))").alias("bit"))
-    found = sums.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
-    bits = np.zeros(1 << (FLAG_BITS - 6), np.uint64)
+    """Bit vector of a table of keys: 64 bits a key or more, up to a fixed size."""
+    power = min(FLAG_BITS, max(12, (keys.count() * 64).bit_length()))
+    at = F.shiftrightunsigned("key", 64 - power)
+    parts = keys.select(F.shiftright(at, 6).alias("at"), at.alias("bit")).withColumn("bit", F.expr("shiftleft(1L, cast(bit & 63 as int))"))
+    found = parts.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
+    bits = np.zeros(1 << (power - 6), np.uint64)
     bits[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return bits
 
@@ -136,27 +137,24 @@ def candidate_phrases(blocks: DataFrame, min_count: int) -> tuple[DataFrame, np.
     Columns: ``phrase`` (a number), ``lang``, ``words`` (their keys).
     """
     context = blocks.sparkSession.sparkContext
-    bits, frequent = {}, []
+    bits, frequent = [context.broadcast(None)], []          # of runs of n words, at place n
     for n in range(1, LONGEST + 1):
-        shared = context.broadcast(dict(bits))
-
-        def count(batches, n=n, shared=shared):
+        def count(batches, n=n, shorter=bits[-1]):
             for words in _chunks(batches):
-                keys, counts = np.unique(_runs(words, n, shared.value)[1], return_counts=True)
+                keys, counts = np.unique(_runs(words, n, shorter.value)[1], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
 
         sums = blocks.select("keys").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
         frequent.append(cut_lineage(sums.where(F.col("n") >= min_count).select("key")))
-        bits[n] = _flags(frequent[-1])
-    shared = context.broadcast(bits)
+        bits.append(context.broadcast(_flags(frequent[-1])))
 
     def observe(batches):
         for batch in batches:
             for lang in batch.column(0).unique().to_pylist():
                 for words in _chunks([batch.filter(pa.compute.equal(batch.column(0), lang))], 1):
                     for n in range(1, LONGEST + 1):
-                        starts, keys = _runs(words, n, shared.value)
-                        hit = flagged(shared.value[n], keys)
+                        starts, keys = _runs(words, n, bits[n - 1].value)
+                        hit = flagged(bits[n].value, keys)
                         keys, first = np.unique(keys[hit], return_index=True)
                         rows = words[starts[hit][first][:, None] + np.arange(n)].view(np.int64)
                         lists = pa.ListArray.from_arrays(np.arange(0, rows.size + 1, n, dtype=np.int32), rows.ravel())
@@ -166,7 +164,7 @@ def candidate_phrases(blocks: DataFrame, min_count: int) -> tuple[DataFrame, np.
     seen = blocks.select("lang", "keys").mapInArrow(observe, "key long, lang string, words array<long>").dropDuplicates()
     keys = reduce(DataFrame.unionByName, frequent)
     kept = cut_lineage(seen.join(keys, "key", "left_semi").select("lang", "words"))
-    return kept.select(F.monotonically_increasing_id().alias("phrase"), "lang", "words"), bits[1]
+    return kept.select(F.monotonically_increasing_id().alias("phrase"), "lang", "words"), bits[1].value
 
 
 class PhraseTrie:

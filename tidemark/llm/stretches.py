@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Callable, Iterable
+from itertools import accumulate
 
 import numpy as np
+import regex
 from tokenizers import Tokenizer
 
 TOGETHER = 1000       # new stretches encoded in one call
@@ -34,7 +38,7 @@ class RecentCache:
 
 
 class StretchEncoder:
-    """Encodes texts with a tokenizer none of whose tokens or rules reach over a space."""
+    """Encodes texts with a tokenizer file that lower-cases and merges word by word, so that no token or rule reaches over a space."""
 
     def __init__(self, spec: str, limit: int = 500_000):
         self.tokenizer = Tokenizer.from_str(spec)
@@ -42,19 +46,33 @@ class StretchEncoder:
         self.tokenizer.no_padding()
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known = RecentCache(limit)
+        config = json.loads(spec)
+        self.cut_words = regex.compile(config["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        special = "|".join(re.escape(t["content"]) for t in config["added_tokens"]) or r"(?!)"
+        # visible ASCII characters stand for themselves in the merges, and only lower-casing changes them
+        self.is_plain = re.compile(rf"(?!.*(?:{special}))[\t-\r!-~]*", re.DOTALL).fullmatch
 
     def _encode(self, stretches: list[str]) -> Iterable[bytes]:
-        size = self.kind.itemsize
-        for first in range(0, len(stretches), TOGETHER):
-            part = stretches[first:first + TOGETHER]
-            done = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
-            raw = np.array(done.ids, self.kind).tobytes()
-            starts = np.cumsum([0, *(len(s) + 1 for s in part)])
-            ends = (np.searchsorted([o[0] for o in done.offsets], starts) * size).tolist()
-            yield from (raw[x:y] for x, y in zip(ends, ends[1:]))
+        others = [s for s in stretches if not self.is_plain(s)]
+        done = {}
+        for first in range(0, len(others), TOGETHER):
+            done.update(self._encode_joined(others[first:first + TOGETHER]))
+        merge = self.tokenizer.model.tokenize
+        for s in stretches:
+            ids = done.get(s)
+            yield np.array([t.id for word in self.cut_words.findall(s.lower()) for t in merge(word)], self.kind).tobytes() if ids is None else ids
+
+    def _encode_joined(self, part: list[str]) -> Iterable[tuple[str, bytes]]:
+        """Encode stretches in one call and cut the ids where each begins."""
+        found = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
+        raw, size = np.array(found.ids, self.kind).tobytes(), self.kind.itemsize
+        starts = np.cumsum([0, *(len(s) + 1 for s in part)])
+        ends = (np.searchsorted([o[0] for o in found.offsets], starts) * size).tolist()
+        return ((s, raw[x:y]) for s, x, y in zip(part, ends, ends[1:]))
 
     def encode_batch(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of every whole text, without added special tokens."""
         split = [t.split(" ") if t else [] for t in texts]
-        found = iter(self.known.look_up([s for stretches in split for s in stretches], self._encode))
-        return [np.frombuffer(b"".join([next(found) for _ in stretches]), self.kind) for stretches in split]
+        found = self.known.look_up([s for stretches in split for s in stretches], self._encode)
+        ends = list(accumulate(map(len, split), initial=0))
+        return [np.frombuffer(b"".join(found[x:y]), self.kind) for x, y in zip(ends, ends[1:])]
