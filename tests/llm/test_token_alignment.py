@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tidemark.llm import token_alignment as alignment
-from tidemark.llm.bpe import byte_symbols
+from tidemark.llm.stretches import byte_symbols
 
 BYTEWISE, PIECES = (os.path.join(os.environ["TOKENIZER_DIR"], n) for n in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
 SCHEMA = "doc_id long, text string, links string, n_a int"

@@ -15,28 +15,22 @@ from __future__ import annotations
 import json
 import re
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
+from tidemark.llm.stretches import PlainWords, RecentCache, byte_symbols
 from tidemark.session import ship_library
 
-WORD_CACHE = 200_000     # encoded words, and stretches between spaces, kept by one worker
+STRETCH_CACHE = 250_000  # encoded stretches between spaces kept by one worker, twice over
+WORD_CACHE = 150_000     # encoded words, likewise
 BATCH = 500              # texts encoded together
 PAIR_CACHE = 200_000     # judged pairs of neighbouring tokens kept by one worker
 
 
-def byte_symbols() -> list[str]:
-    """The printable character that stands for each byte in byte-level vocabularies."""
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in set(shown)]
-    table = {b: chr(b) for b in shown} | {b: chr(256 + k) for k, b in enumerate(hidden)}
-    return [table[b] for b in range(256)]
-
-
 class TrieEncoder:
     """Encodes words with the merges of a tokenizer file given as JSON text."""
 
@@ -50,7 +44,7 @@ class TrieEncoder:
         self.tokenizer = Tokenizer.from_str(spec)
         self.special = {t["content"]: t["id"] for t in config["added_tokens"]}
         self.cut_special = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
-        self.cut_words = regex.compile(config["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.plain = PlainWords(spec)
         self.symbols = byte_symbols()
         self.made_by = {a + b: (rank, (a, b)) for (a, b), rank in self.ranks.items()}
         atom = (0, ("", ""))
@@ -59,8 +53,8 @@ class TrieEncoder:
         self.usable = {t for t in self.vocab if self.whole(t)}
         self.longest = max(map(len, self.usable))
         self.pairs: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, bytes] = {}
-        self.chunks: dict[str, bytes] = {}      # ids of what stands between two spaces
+        self.words = RecentCache(WORD_CACHE)
+        self.stretches = RecentCache(STRETCH_CACHE)
 
     def merge(self, symbols: list[str]) -> list[str]:
         """Apply merges in order of rank until none fits."""
@@ -118,9 +112,10 @@ class TrieEncoder:
                     return token
         raise ValueError(f"no token of the vocabulary ends {prefix!r}")
 
-    def encode_words(self, words: set[str]) -> None:
-        """Add the encodings of distinct words to the cache, depth first through their trie."""
-        plain = {"".join(map(self.symbols.__getitem__, w.encode())): w for w in words}
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of distinct words, found depth first through their trie; those of special tokens are given."""
+        done = {w: self.special[w].to_bytes(4, "little") for w in words if w in self.special}
+        plain = {"".join(map(self.symbols.__getitem__, w.encode())): w for w in words if w not in done}
         states, previous = [""], ""
         for word in sorted(plain):
             shared = 0
@@ -137,16 +132,27 @@ class TrieEncoder:
                 ids.append(self.vocab[token])
                 end -= len(token) - (len(self.suffix) if end == len(word) else 0)
                 token = states[end]
-            self.words[plain[word]] = np.array(ids[::-1], "<u4").tobytes()
+            done[plain[word]] = np.array(ids[::-1], "<u4").tobytes()
+        return [done[w] for w in words]
 
-    def pieces(self, text: str | None) -> list[str]:
-        """Words and special tokens of a text, in order."""
+    def pieces(self, stretch: str) -> list[str]:
+        """Words and special tokens of a stretch, in order."""
+        if self.plain.covers(stretch):
+            return self.plain.cut(stretch)
         out, at = [], 0
-        for m in self.cut_special.finditer(text or ""):
-            out += self.cut_words.findall(self.tokenizer.normalizer.normalize_str(text[at:m.start()])) + [m[0]]
+        for m in self.cut_special.finditer(stretch):
+            out += self._words(stretch[at:m.start()]) + [m[0]]
             at = m.end()
-        rest = text[at:] if text else ""
-        return out + self.cut_words.findall(self.tokenizer.normalizer.normalize_str(rest)) if rest else out
+        return out + self._words(stretch[at:])
+
+    def _words(self, part: str) -> list[str]:
+        return self.plain.pattern.findall(self.tokenizer.normalizer.normalize_str(part)) if part else []
+
+    def _encode_stretches(self, stretches: list[str]) -> list[bytes]:
+        cut = list(map(self.pieces, stretches))
+        ids = self.words.look_up([w for words in cut for w in words], self.encode_words)
+        ends = list(accumulate(map(len, cut), initial=0))
+        return [b"".join(ids[x:y]) for x, y in zip(ends, ends[1:])]
 
     def encode_batch(self, texts: list[str | None]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers.
@@ -155,22 +161,11 @@ class TrieEncoder:
         stands between spaces is normalised and cut only once.
         """
         split = [t.split(" ") if t else [] for t in texts]
-        cut = {c: self.pieces(c) for c in set().union(*split).difference(self.chunks)}
-        for content, i in self.special.items():
-            self.words[content] = i.to_bytes(4, "little")
-        new = {w for words in cut.values() for w in words if w not in self.words}
-        self.encode_words(new)
-        learned = {c: b"".join(map(self.words.__getitem__, words)) for c, words in cut.items()}
-        self.chunks.update(learned)
-        out = [b"".join(map(self.chunks.__getitem__, chunks)) for chunks in split]
-        # full caches keep what they learned first, which is what occurs most
-        for cache, added in ((self.words, new), (self.chunks, learned)):
-            if len(cache) > WORD_CACHE:
-                for key in added:
-                    del cache[key]
+        ids = self.stretches.look_up([s for stretches in split for s in stretches], self._encode_stretches)
         if len(self.pairs) > PAIR_CACHE:
             self.pairs.clear()
-        return out
+        ends = list(accumulate(map(len, split), initial=0))
+        return [b"".join(ids[x:y]) for x, y in zip(ends, ends[1:])]
 
 
 class Decoder:

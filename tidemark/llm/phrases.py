@@ -24,10 +24,10 @@ from tidemark.session import cut_lineage, run_dir, ship_library
 
 LONGEST = 4                # words of a phrase
 BLOCK = 1 << 18            # words written as one row
-CHUNK = 1 << 22            # words counted together
+CHUNK = 1 << 21            # words counted together
 FLAG_BITS = 27             # a bit vector of frequent keys has at most 2 ** 27 bits
 TRIE_PHRASES = 1 << 20     # phrases of one trie
-WORD_CACHE = 1_000_000     # word keys kept by one task
+WORD_CACHE = 400_000     # word keys kept by one task
 DIGITS = (16, 8, 0)        # a word is three symbols of eight bits
 
 _TO_BREAK = bytes(ord(".") if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))

@@ -14,6 +14,14 @@ from tokenizers import Tokenizer
 TOGETHER = 1000       # new stretches encoded in one call
 
 
+def byte_symbols() -> list[str]:
+    """The printable character that stands for each byte in byte-level vocabularies."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in set(shown)]
+    table = {b: chr(b) for b in shown} | {b: chr(256 + k) for k, b in enumerate(hidden)}
+    return [table[b] for b in range(256)]
+
+
 class RecentCache:
     """Dictionary in two generations: when the newer one is full, what the older one holds and nobody asked for is forgotten."""
 
@@ -37,30 +45,49 @@ class RecentCache:
         return found
 
 
+class PlainWords:
+    """Cuts stretches into normalised words without the library, where only lower-casing changes them.
+
+    That holds for visible ASCII and the precomposed Latin letters after it.  The file
+    must lower-case, and name the pattern of a word first among its pre-tokenizers.
+    """
+
+    def __init__(self, spec: str):
+        config = json.loads(spec)
+        self.pattern = regex.compile(config["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        special = "|".join(re.escape(t["content"]) for t in config["added_tokens"]) or r"(?!)"
+        self.covers = re.compile(rf"(?!.*(?:{special}))[\t-\r!-~\xa1-\u012f\u0131-\u024f]*", re.DOTALL).fullmatch
+
+    def cut(self, stretch: str) -> list[str]:
+        """Words of a stretch for which ``covers`` is true."""
+        return [stretch.lower()] if stretch.isalpha() else self.pattern.findall(stretch.lower())
+
+
 class StretchEncoder:
-    """Encodes texts with a tokenizer file that lower-cases and merges word by word, so that no token or rule reaches over a space."""
+    """Encodes texts with a tokenizer file that merges word by word, so that no token or rule reaches over a space."""
 
-    def __init__(self, spec: str, limit: int = 500_000):
+    def __init__(self, spec: str, limit: int = 600_000):
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known = RecentCache(limit)
-        config = json.loads(spec)
-        self.cut_words = regex.compile(config["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        special = "|".join(re.escape(t["content"]) for t in config["added_tokens"]) or r"(?!)"
-        # visible ASCII characters stand for themselves in the merges, and only lower-casing changes them
-        self.is_plain = re.compile(rf"(?!.*(?:{special}))[\t-\r!-~]*", re.DOTALL).fullmatch
+        self.plain = PlainWords(spec)
+        symbols = byte_symbols()
+        self.shown = {k: "".join(symbols[b] for b in chr(k).encode()) for k in range(0x80, 0x250)}
 
     def _encode(self, stretches: list[str]) -> Iterable[bytes]:
-        others = [s for s in stretches if not self.is_plain(s)]
+        others = [s for s in stretches if not self.plain.covers(s)]
         done = {}
         for first in range(0, len(others), TOGETHER):
             done.update(self._encode_joined(others[first:first + TOGETHER]))
-        merge = self.tokenizer.model.tokenize
+        merge, ids, ends = self.tokenizer.model.tokenize, [], [0]
         for s in stretches:
-            ids = done.get(s)
-            yield np.array([t.id for word in self.cut_words.findall(s.lower()) for t in merge(word)], self.kind).tobytes() if ids is None else ids
+            if s not in done:
+                ids += [t.id for word in self.plain.cut(s) for t in merge(word if word.isascii() else word.translate(self.shown))]
+            ends.append(len(ids) * self.kind.itemsize)
+        raw = np.array(ids, self.kind).tobytes()
+        return (done[s] if s in done else raw[x:y] for s, x, y in zip(stretches, ends, ends[1:]))
 
     def _encode_joined(self, part: list[str]) -> Iterable[tuple[str, bytes]]:
         """Encode stretches in one call and cut the ids where each begins."""

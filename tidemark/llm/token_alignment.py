@@ -23,8 +23,7 @@ from pyspark.sql import DataFrame, functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tidemark.llm.bpe import byte_symbols
-from tidemark.llm.stretches import TOGETHER, RecentCache
+from tidemark.llm.stretches import TOGETHER, RecentCache, byte_symbols
 from tidemark.session import run_dir, ship_library
 
 TEXTS = 200                    # aligned together
