@@ -102,7 +102,8 @@ def test_sink_streams_survive_restart(spark, sf0001, tmp_path):
 
     source, files = split_table(sf0001, "sensor_readings", 4)
     url = f"jdbc:derby:{tmp_path}/db;create=true"
-    jdbc_execute(spark, url, [K.COUNT_TABLE_DDL.format(table="SENSOR_COUNTS"), K.LATEST_TABLE_DDL.format(table="SENSOR_LATEST")])
+    jdbc_execute(spark, url, [K.LATEST_TABLE_DDL.format(table="SENSOR_LATEST")])
+    K.create_count_tables(spark, url)
     runs = {k: tempfile.mkdtemp(prefix="run-") for k in ["c", "l", "x"]}
     release(files[:2], source)
     J.sensor_count_upsert_stream(spark, sf0001, url, folder=runs["c"], source=source, files_per_trigger=1)
@@ -153,3 +154,24 @@ def test_failures_hours_late_still_alert(spark, tmp_path, stream, batch):
     expected = batch(spark, str(tmp_path))
     assert expected.count() > 0
     same(stream(spark, str(tmp_path), files_per_trigger=1), expected)
+
+
+REVISED = [("user_behavior", J.hot_items_stream, commerce.hot_items), ("user_behavior", J.unique_visitors_stream, commerce.unique_visitors),
+           ("app_events", J.app_channel_stats_stream, marketing.app_channel_stats),
+           ("login_events", J.login_fail_window_stream, security.login_fail_window_alerts)]
+
+
+@pytest.mark.parametrize("table,stream,batch", REVISED, ids=[s[1].__name__ for s in REVISED])
+def test_rows_days_late_revise_their_windows(spark, sf0001, table, stream, batch):
+    """The newest rows come first, so nearly every window is revised; a restart follows a finished run."""
+    source, files = split_table(sf0001, table, 4)
+    run_folder = tempfile.mkdtemp(prefix="run-")
+    for k, path in enumerate(reversed(files)):
+        os.utime(path, (1_000 + k, 1_000 + k))
+    release(files[2:], source)
+    stream(spark, sf0001, folder=run_folder, source=source, files_per_trigger=1, finish=True)
+    release(files[:2], source)
+    out = stream(spark, sf0001, folder=run_folder, source=source, files_per_trigger=1, finish=True)
+    want = batch(spark, sf0001)
+    assert want.count() > 0
+    same(out, want)

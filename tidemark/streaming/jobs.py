@@ -15,21 +15,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.time import local_date
+from tidemark.functions.time import floor_to, local_date
 from tidemark.operators.ranking import top_n
-from tidemark.operators.windows import range_counts
+from tidemark.operators.windows import hopping_aggregate, range_counts, window_counts
+from tidemark.plans.commerce import page_views
 from tidemark.session import table_path
 from tidemark.streaming.machines import ClickQuota, ConsecutiveFails, PayTimeout, Reconcile
 from tidemark.streaming.keyed import ordered_keyed_stream
-from tidemark.streaming.runner import (
-    FAR_FUTURE_SECONDS, BoundedRun, batch_writer, drop_markers, keep, read_batches, run_available,
-)
+from tidemark.streaming.revisions import RevisedWindows
+from tidemark.streaming.runner import FAR_FUTURE_SECONDS, BoundedRun, ascending_time, bounded_disorder, drop_markers, read_batches, run_available
 
-HOT_ITEMS_SCHEMA = "window_start timestamp, window_end timestamp, rank int, item_id long, views long"
-
-
-# How long a stream waits for late rows.  The event tables hold rows that arrive hours
-# after their time; a row later than this is dropped by the watermark.
+# How long the streams that match single events in order wait for late rows.
 LATENESS = "12 hours"
 
 
@@ -40,103 +36,59 @@ def _run(spark, job, folder):
 # ---------------------------------------------------------------- commerce
 
 def hot_items_stream(spark: SparkSession, data_dir: str, *, folder: str | None = None, source: str | None = None,
-                     files_per_trigger: int | None = None, finish: bool = True, delay: str = LATENESS) -> DataFrame:
-    """Top five items per 1 h window sliding by 5 min, each closed window's ranking appended once.
+                     files_per_trigger: int | None = None, finish: bool = True) -> DataFrame:
+    """Top five items per 1 h window sliding by 5 min.
 
-    Counts per (window, item) leave the aggregation in append mode only when the
-    watermark (latest event time minus ``delay``) passes the window end; each
-    micro-batch ranks the windows it closed.
+    A window's ranking is written when event time has passed its end, and anew
+    whenever a late row has changed it.
     """
     run = _run(spark, "hot_items_stream", folder)
     src = run.source("user_behavior", source or table_path(data_dir, "user_behavior"), files_per_trigger=files_per_trigger)
-    views = drop_markers(
-        src.where(keep(F.col("ts").isNotNull() & (F.col("behavior") == "pv")))
-        .withColumn("et", F.timestamp_seconds("ts")).withWatermark("et", delay), "et")
-    counts = views.groupBy(F.window("et", "1 hour", "5 minutes").alias("w"), "item_id").agg(F.count(F.lit(1)).alias("views"))
-    out = run.path("output")
-    write = batch_writer(out)
 
-    def rank(batch: DataFrame, batch_id: int) -> None:
-        flat = batch.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "item_id", "views")
-        ranked = top_n(flat, ["window_start"], [F.col("views").desc(), F.col("item_id").asc()], 5)
-        write(ranked.select("window_start", "window_end", F.col("rank").cast("int"), "item_id", "views"), batch_id)
+    def shrink(batch: DataFrame) -> DataFrame:
+        return page_views(batch).groupBy("item_id", floor_to(F.col("ts"), 300).alias("at")).agg(F.count(F.lit(1)).alias("c"))
 
-    marker = dict(user_id=0, item_id=0, behavior="", ts=FAR_FUTURE_SECONDS)
-    run.run(counts.writeStream.outputMode("append").foreachBatch(rank).option("checkpointLocation", run.checkpoint("rank")),
-            None, finish, [("user_behavior", marker, 86_400)])
-    return read_batches(spark, out, HOT_ITEMS_SCHEMA).drop("batch")
+    def rank(parts: DataFrame) -> DataFrame:
+        counts = window_counts(parts, ["item_id"], "at", 3_600, 300, weight="c", out="views")
+        ranked = top_n(counts, ["window_start"], [F.col("views").desc(), F.col("item_id").asc()], 5)
+        return ranked.select("window_start", "window_end", F.col("rank").cast("int"), "item_id", "views")
 
+    return RevisedWindows(run, 3_600, shrink, rank).process(src, finish)
 
-def unique_visitors_stream(spark: SparkSession, data_dir: str, *, folder: str | None = None, source: str | None = None,
-                           files_per_trigger: int | None = None, finish: bool = True, delay: str = LATENESS) -> DataFrame:
-    """Exact distinct viewing users per UTC hour, each closed hour appended once.
 
-    Two chained aggregations: distinct (hour, user) pairs, then users per hour;
-    both leave state in append mode once the watermark passes the hour.
-    """
+def unique_visitors_stream(spark: SparkSession, data_dir: str, *, folder: str | None = None, source: str | None = None,
+                           files_per_trigger: int | None = None, finish: bool = True) -> DataFrame:
+    """Exact distinct viewing users per UTC hour; an hour is written anew when a late row adds to it."""
     run = _run(spark, "unique_visitors_stream", folder)
     src = run.source("user_behavior", source or table_path(data_dir, "user_behavior"), files_per_trigger=files_per_trigger)
-    views = drop_markers(
-        src.where(keep(F.col("ts").isNotNull() & (F.col("behavior") == "pv")))
-        .withColumn("et", F.timestamp_seconds("ts")).withWatermark("et", delay), "et")
-    pairs = views.groupBy(F.window("et", "1 hour").alias("w"), "user_id").agg(F.count(F.lit(1)).alias("_n"))
-    hours = pairs.groupBy("w").agg(F.count(F.lit(1)).alias("visitors")).select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "visitors"
-    )
-    out = run.path("output")
-    marker = dict(user_id=0, item_id=0, behavior="", ts=FAR_FUTURE_SECONDS)
-    run.run(hours.writeStream.outputMode("append").format("parquet").option("checkpointLocation", run.checkpoint("uv")),
-            out, finish, [("user_behavior", marker, 86_400)])
-    return spark.read.parquet(out)
+
+    def shrink(batch: DataFrame) -> DataFrame:
+        return page_views(batch).select("user_id", floor_to(F.col("ts"), 3_600).alias("at")).distinct()
+
+    def count(parts: DataFrame) -> DataFrame:
+        hours = parts.distinct().groupBy("at").agg(F.count(F.lit(1)).alias("visitors"))
+        return hours.select(F.timestamp_seconds("at").alias("window_start"), F.timestamp_seconds(F.col("at") + 3_600).alias("window_end"), "visitors")
+
+    return RevisedWindows(run, 3_600, shrink, count).process(src, finish)
 
 
 # ---------------------------------------------------------------- marketing
 
 def app_channel_stats_stream(spark: SparkSession, data_dir: str, *, folder: str | None = None, source: str | None = None,
-                             files_per_trigger: int | None = None, finish: bool = True,
-                             delay: str = LATENESS, size: int = 3600, slide: int = 5) -> DataFrame:
-    """Channel statistics per 1 h window sliding by 5 s, appended once per closed window.
-
-    The stream counts 5 s panes (append mode, closed by the watermark).  Each
-    micro-batch stores its closed panes and emits the windows that became
-    complete: those ending at or before the latest closed pane's end.  Only
-    panes of the last hour before those windows are read back.
-    """
+                             files_per_trigger: int | None = None, finish: bool = True, size: int = 3600, slide: int = 5) -> DataFrame:
+    """Channel statistics per 1 h window sliding by 5 s; windows that late rows change are written anew."""
     run = _run(spark, "app_channel_stats_stream", folder)
     src = run.source("app_events", source or table_path(data_dir, "app_events"), files_per_trigger=files_per_trigger)
-    ev = src.withColumn("et", F.timestamp_millis("ts")).withWatermark("et", delay)
-    kept = ev.where(keep(F.col("behavior") != "uninstall"))
-    panes = kept.groupBy(F.window("et", f"{slide} seconds").alias("p"), "channel", "behavior", "is_marker").agg(
-        F.count(F.lit(1)).alias("c")
-    )
-    pane_dir, out, progress = run.path("panes"), run.path("output"), run.path("progress")
-    schema = "window_start timestamp, window_end timestamp, channel string, behavior string, events long"
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        b = batch.select(F.unix_seconds(F.col("p.start")).alias("pane"), "channel", "behavior", "is_marker", "c").cache()
-        b.where(~F.col("is_marker")).drop("is_marker").write.mode("overwrite").parquet(f"{pane_dir}/batch={batch_id}")
-        prev = read_batches(spark, progress, "bound long").where(F.col("batch") < batch_id) if batch_id else None
-        prev_bound = prev.agg(F.max("bound")).first()[0] if prev is not None else None
-        top = b.agg(F.max(F.col("pane") + slide)).first()[0]
-        b.unpersist()
-        bound = max(x for x in [prev_bound, top] if x is not None) if (prev_bound or top) else None
-        spark.createDataFrame([(bound,)], "bound long").write.mode("overwrite").parquet(f"{progress}/batch={batch_id}")
-        if bound is None or (prev_bound is not None and bound <= prev_bound):
-            return
-        lo = (prev_bound if prev_bound is not None else -(2**40)) - size
-        stored = read_batches(spark, pane_dir, "pane long, channel string, behavior string, c long").where(
-            (F.col("batch") <= batch_id) & (F.col("pane") >= lo) & (F.col("pane") < bound)
-        )
-        first = F.col("pane") - size - F.pmod(F.col("pane") - size, F.lit(slide)) + slide
-        counts = range_counts(stored, ["channel", "behavior"], first, F.col("pane"), slide, weight="c", out="events")
-        done = counts.where((F.col("_start") + size > lo + size) & (F.col("_start") + size <= bound))
-        done.select(F.timestamp_seconds("_start").alias("window_start"), F.timestamp_seconds(F.col("_start") + size).alias("window_end"),
-                    "channel", "behavior", "events").write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-
-    marker = dict(user_id="", behavior="", ts=FAR_FUTURE_SECONDS * 1000)
-    run.run(panes.writeStream.outputMode("append").foreachBatch(emit).option("checkpointLocation", run.checkpoint("panes")),
-            None, finish, [("app_events", marker, 86_400_000)])
-    return read_batches(spark, out, schema).drop("batch")
+
+    def shrink(batch: DataFrame) -> DataFrame:
+        at = floor_to(F.floor(F.col("ts") / 1000), slide).alias("at")
+        return batch.where(F.col("behavior") != "uninstall").groupBy("channel", "behavior", at).agg(F.count(F.lit(1)).alias("c"))
+
+    def count(parts: DataFrame) -> DataFrame:
+        counts = window_counts(parts, ["channel", "behavior"], "at", size, slide, weight="c", out="events")
+        return counts.select("window_start", "window_end", "channel", "behavior", "events")
+
+    return RevisedWindows(run, size, shrink, count).process(src, finish)
 
 
 def ad_fraud_stream(spark: SparkSession, data_dir: str, *, folder: str | None = None, source: str | None = None,
@@ -150,8 +102,7 @@ def ad_fraud_stream(spark: SparkSession, data_dir: str, *, folder: str | None =
     """
     run = _run(spark, "ad_fraud_stream", folder)
     src = run.source("ad_clicks", source or table_path(data_dir, "ad_clicks"), files_per_trigger=files_per_trigger)
-    clicks = (src.withColumn("et", F.timestamp_seconds("ts")).withWatermark("et", delay)
-              .withColumn("day", local_date("ts", "+08:00").cast("string")))
+    clicks = bounded_disorder(src, "ts", delay).withColumn("day", local_date("ts", "+08:00").cast("string"))
     cols = ["user_id", "ad_id", "province", "city", "ts", "seq"]
     tagged = ordered_keyed_stream(
         clicks, ["user_id", "ad_id", "day"], cols, ClickQuota,
@@ -168,8 +119,7 @@ def ad_fraud_stream(spark: SparkSession, data_dir: str, *, folder: str | None =
     marker_dir = run.path("control", "tagged_end")
     run.fs.mkdirs(marker_dir)
     markers = spark.readStream.schema(tagged_schema).option("maxFilesPerTrigger", 1).parquet(marker_dir)
-    stamped = (passing.unionByName(markers).where(F.col("status").isin("pass", "end"))
-               .withColumn("et", F.timestamp_seconds("ts")).withWatermark("et", "0 seconds"))
+    stamped = ascending_time(passing.unionByName(markers).where(F.col("status").isin("pass", "end")), "ts")
     live = stamped.where((F.col("status") != "end") | (F.col("et") < F.timestamp_seconds(F.lit(FAR_FUTURE_SECONDS))))
     counts = live.groupBy(F.window("et", "1 day", "1 hour").alias("w"), "province").agg(
         F.count(F.lit(1)).alias("clicks")
@@ -198,24 +148,25 @@ def ad_blacklist_table(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- security
 
 def login_fail_window_stream(spark: SparkSession, data_dir: str, *, folder: str | None = None, source: str | None = None,
-                             files_per_trigger: int | None = None, finish: bool = True, delay: str = LATENESS) -> DataFrame:
-    """Alerts per user and 2 s window sliding by 1 s with two or more attempts and no success."""
+                             files_per_trigger: int | None = None, finish: bool = True) -> DataFrame:
+    """Alerts per user and 2 s window sliding by 1 s with two or more attempts and no success.
+
+    A late row can raise an alert or, if it is a success, take one back.
+    """
     run = _run(spark, "login_fail_window_stream", folder)
     src = run.source("login_events", source or table_path(data_dir, "login_events"), files_per_trigger=files_per_trigger)
-    ev = drop_markers(src.withColumn("et", F.timestamp_seconds("ts")).withWatermark("et", delay), "et")
-    agg = ev.groupBy(F.window("et", "2 seconds", "1 second").alias("w"), "user_id").agg(
-        F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("event_type") == "success").alias("_ok"),
-        F.min("ts").alias("_first"), F.max("ts").alias("_last"),
-    )
-    alerts = agg.where((F.col("attempts") >= 2) & (F.col("_ok") == 0)).select(
-        "user_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-        F.timestamp_seconds("_first").alias("first_ts"), F.timestamp_seconds("_last").alias("last_ts"), "attempts",
-    )
-    out = run.path("output")
-    marker = dict(user_id="", event_type="", ts=FAR_FUTURE_SECONDS, seq=-1)
-    run.run(alerts.writeStream.outputMode("append").format("parquet").option("checkpointLocation", run.checkpoint("alerts")),
-            out, finish, [("login_events", marker, 86_400)])
-    return spark.read.parquet(out)
+
+    def shrink(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("user_id", F.col("ts").alias("at")).agg(
+            F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("event_type") == "success").alias("successes"))
+
+    def judge(parts: DataFrame) -> DataFrame:
+        sums = [F.sum("attempts").alias("attempts"), F.sum("successes").alias("successes"),
+                F.timestamp_seconds(F.min("at")).alias("first_ts"), F.timestamp_seconds(F.max("at")).alias("last_ts")]
+        return hopping_aggregate(parts, ["user_id"], "at", 2, 1, sums).where("attempts >= 2")
+
+    judged = RevisedWindows(run, 2, shrink, judge, ["user_id", "window_start"]).process(src, finish)
+    return judged.where("successes = 0").select("user_id", "window_start", "window_end", "first_ts", "last_ts", "attempts")
 
 
 def login_fail_stream(spark: SparkSession, data_dir: str, *, folder: str | None = None, source: str | None = None,
@@ -223,7 +174,7 @@ def login_fail_stream(spark: SparkSession, data_dir: str, *, folder: str | None
     """Consecutive failed logins within 2 s, matched in event-time order once time has passed the rows."""
     run = _run(spark, "login_fail_stream", folder)
     src = run.source("login_events", source or table_path(data_dir, "login_events"), files_per_trigger=files_per_trigger)
-    ev = src.withColumn("et", F.timestamp_seconds("ts")).withWatermark("et", delay)
+    ev = bounded_disorder(src, "ts", delay)
     matches = ordered_keyed_stream(
         ev, ["user_id"], ["event_type", "ts", "seq"], ConsecutiveFails,
         "user_id string, first_seq long, first_ts long, second_seq long, second_ts long",
@@ -248,7 +199,7 @@ def order_pay_timeout_stream(spark: SparkSession, data_dir: str, *, folder: str
     """
     run = _run(spark, "order_pay_timeout_stream", folder)
     src = run.source("order_events", source or table_path(data_dir, "order_events"), files_per_trigger=files_per_trigger)
-    ev = src.withColumn("et", F.timestamp_seconds("ts")).withWatermark("et", delay)
+    ev = bounded_disorder(src, "ts", delay)
     results = ordered_keyed_stream(
         ev, ["order_id"], ["event_type", "tx_id", "ts", "seq"], PayTimeout,
         "order_id long, create_seq long, create_ts long, status string, pay_ts long, tx_id string, timeout_ts long",
@@ -369,16 +320,14 @@ def sensor_count_upsert_stream(spark: SparkSession, data_dir: str, url: str, *,
     ids' absolute counts, so replaying a batch after a restart writes the same
     values again and nothing is counted twice.
     """
-    from tidemark.plans.sensor_sinks import upsert_counts
-    from tidemark.operators.sinks import jdbc_read
+    from tidemark.plans.sensor_sinks import read_counts, upsert_counts
 
     run = _run(spark, "sensor_count_upsert_stream", folder)
     src = run.source("sensor_readings", source or table_path(data_dir, "sensor_readings"), files_per_trigger=files_per_trigger)
     counts = src.where(~F.col("is_marker")).groupBy("id").agg(F.count(F.lit(1)).alias("cnt"))
     run_available(counts.writeStream.outputMode("update").foreachBatch(
         lambda batch, _: upsert_counts(batch, url, table, properties)).option("checkpointLocation", run.checkpoint("counts")))
-    out = jdbc_read(spark, url, table, properties)
-    return out.select(F.col("ID").alias("id"), F.col("CNT").alias("cnt"))
+    return read_counts(spark, url, table, properties)
 
 
 def sensor_latest_upsert_stream(spark: SparkSession, data_dir: str, url: str, *, folder: str | None = None,
@@ -457,7 +406,7 @@ def sensor_group_apply_stream(spark: SparkSession, data_dir: str, *, folder: str
 
     run = _run(spark, "sensor_group_apply_stream", folder)
     src = run.source("sensor_readings", source or table_path(data_dir, "sensor_readings"), files_per_trigger=files_per_trigger)
-    ev = drop_markers(src.withColumn("et", F.timestamp_seconds("ts")).withWatermark("et", delay), "et")
+    ev = drop_markers(bounded_disorder(src, "ts", delay), "et")
     groups = ev.groupBy(F.window("et", f"{window_seconds} seconds").alias("w"), "id").agg(
         F.collect_list(F.struct("ts", "temperature", "seq")).alias("rows"))
     schema = "id string, window_start timestamp, readings long, median_temperature double, spread double"

@@ -111,11 +111,6 @@ def run_available(writer, path: str | None = None):
     return q
 
 
-def keep(cond):
-    """A filter that always lets end-of-input markers through (they must reach the watermark)."""
-    return F.col("is_marker") | cond
-
-
 def drop_markers(df: DataFrame, event_time: str) -> DataFrame:
     """Drop marker rows after the watermark.
 
@@ -126,29 +121,20 @@ def drop_markers(df: DataFrame, event_time: str) -> DataFrame:
     return df.where(~F.col("is_marker") | (F.col(event_time) < F.timestamp_seconds(F.lit(FAR_FUTURE_SECONDS))))
 
 
-def batch_writer(out_path: str):
-    """A ``foreachBatch`` function writing each micro-batch to ``out_path/batch=<id>`` (replays overwrite)."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
-
-    return write
-
-
 def read_batches(spark: SparkSession, out_path: str, schema: T.StructType | str) -> DataFrame:
-    """All micro-batch outputs written by :func:`batch_writer` (empty when there are none)."""
+    """Everything that micro-batches wrote to ``out_path/batch=<id>`` (empty when there is nothing)."""
     if not any(n.startswith("batch=") for n in SharedFs(spark).names(out_path)):
         return spark.createDataFrame([], schema).withColumn("batch", F.lit(None).cast("int"))
     return spark.read.parquet(out_path)
 
 
-def ascending_time(df: DataFrame, ts: str, unit: str = "seconds", name: str = "event_time") -> DataFrame:
+def ascending_time(df: DataFrame, ts: str, unit: str = "seconds", name: str = "et") -> DataFrame:
     """Event time for input in time order: the watermark is the largest time seen."""
     conv = F.timestamp_seconds if unit == "seconds" else F.timestamp_millis
     return df.withColumn(name, conv(F.col(ts))).withWatermark(name, "0 seconds")
 
 
-def bounded_disorder(df: DataFrame, ts: str, delay: str, unit: str = "seconds", name: str = "event_time") -> DataFrame:
+def bounded_disorder(df: DataFrame, ts: str, delay: str, unit: str = "seconds", name: str = "et") -> DataFrame:
     """Event time for input out of order by at most ``delay``: the watermark trails the largest time by it."""
     conv = F.timestamp_seconds if unit == "seconds" else F.timestamp_millis
     return df.withColumn(name, conv(F.col(ts))).withWatermark(name, delay)
