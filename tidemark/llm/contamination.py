@@ -1,11 +1,12 @@
-"""Benchmark contamination: shared word pairs find candidates, Smith-Waterman scores them.
+"""Benchmark contamination: rare word pairs find candidates, Smith-Waterman scores them.
 
 One pass reads the corpus, and no text is shuffled: tasks hold an index of the
-benchmark's word pairs.  An alignment that reaches the minimum score has a known
-greatest length and keeps a known number of the item's pairs side by side, so
-only stretches with that many pairs are aligned, and none that could reach the
-score is left out, however common its words are.  A local alignment of words
-scores each stretch, so copies with changed, added or missing words still match.
+benchmark's rare word pairs.  An alignment that reaches the minimum score has a known
+greatest length and keeps a known number of the item's pairs side by side.  The most
+common pairs of an item are left out of the index, but fewer than that number, so some
+rare ones always survive an edit.  Only stretches with enough of them are aligned, and
+none that could reach the score is left out.  A local alignment of words scores each
+stretch, so copies with changed, added or missing words still match.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from pyspark.sql import DataFrame, functions as F
 from tidemark.llm.words import WordHashes, plain_words, run_keys
 from tidemark.session import ship_library
 
-MIN_WORDS = 3
 MIN_SCORE = 0.6
 SLICE_WORDS = 2_000_000  # benchmark words held by a task at once; a larger benchmark takes more passes
 MATCH, MISS = 2, -1      # alignment scores of an equal word, and of a changed, added or missing one
@@ -28,7 +28,7 @@ MATCHES = "doc_id long, item_id long, score double, first_word long, end_word lo
 
 
 class ItemIndex:
-    """Word pairs of benchmark items, to look up the stretches of a text that may hold one."""
+    """Rare word pairs of benchmark items, to look up the stretches of a text that may hold one."""
 
     def __init__(self, items: list[tuple[int, np.ndarray]], min_score: float):
         self.min_score = min_score
@@ -38,14 +38,26 @@ class ItemIndex:
         # m - x - 1 of the equal words or more directly follow another one
         self.span = np.floor(n * (3 - 2 * min_score) + 1e-9).astype(np.int64)
         self.need = np.maximum(np.ceil(n * (2 * min_score - 1) - 1e-9).astype(np.int64) - 1, 1)
-        pairs = [np.unique(run_keys(words, 2)) for words in self.items]
+        pairs = [np.unique(run_keys(words, 2), return_counts=True) for words in self.items]
+        known, items_with = np.unique(np.concatenate([keys for keys, _ in pairs]), return_counts=True)
+        pairs = [self._rare(k, keys, times, items_with[np.searchsorted(known, keys)]) for k, (keys, times) in enumerate(pairs)]
         keys, owner = np.concatenate(pairs), np.repeat(np.arange(len(pairs)), [len(p) for p in pairs])
         order = np.argsort(keys, kind="stable")
         self.owner = owner[order]
         self.keys, self.first, self.count = np.unique(keys[order], return_index=True, return_counts=True)
 
+    def _rare(self, item: int, keys: np.ndarray, times: np.ndarray, items_with: np.ndarray) -> np.ndarray:
+        """Pairs of an item without those that most items share; half of what an alignment keeps stays needed."""
+        common = np.argsort(-items_with, kind="stable")
+        common = common[items_with[common] > 1]
+        places = np.cumsum(times[common])
+        left_out = np.searchsorted(places, self.need[item] // 2, side="right")
+        if left_out:
+            self.need[item] -= places[left_out - 1]
+        return np.delete(keys, common[:left_out])
+
     def stretches(self, words: np.ndarray):
-        """Item number, start and end of each stretch with enough pairs of an item."""
+        """Item number, start and end of each stretch with enough rare pairs of an item."""
         keys = run_keys(words, 2)
         spot = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         at = np.flatnonzero(self.keys[spot] == keys)
@@ -92,12 +104,12 @@ def align(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def _indexes(items: DataFrame, min_score: float):
+def _indexes(items: DataFrame, min_score: float, min_words: int):
     """Indexes over the benchmark's items, each of a bounded number of words."""
     cache, part, size = WordHashes(), [], 0
     for row in items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("item_id is not null and text is not null").toLocalIterator():
         words = cache.of(plain_words(row[1]))
-        if len(words) < MIN_WORDS:
+        if len(words) < max(min_words, 2):
             continue
         part.append((row[0], words))
         size += len(words)
@@ -122,7 +134,7 @@ def _matches(texts: DataFrame, index) -> DataFrame:
     return texts.mapInArrow(match, MATCHES)
 
 
-def find_contamination(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+def find_contamination(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE, min_words: int = 3) -> DataFrame:
     """Texts that hold a benchmark item, exactly or edited.
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and
@@ -131,8 +143,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, min_score: float = MIN
     n costs 1.5 / n) and the words ``first_word`` to ``end_word`` (exclusive) of
     the best match.  Case and punctuation do not count.
 
-    Null or empty texts match nothing, and neither do items of fewer than three
-    words, which identify nothing.  Every match with a score of ``min_score`` or
+    Null or empty texts match nothing, and neither do items of fewer than
+    ``min_words`` words (two at least).  Rows without doc_id are left out.  Every match with a score of ``min_score`` or
     more is found if it keeps two neighbouring words of the item; above 0.5 it
     must, unless the item has at most 1 / (2 * min_score - 1) words.  Repeated
     rows count once.
@@ -140,7 +152,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, min_score: float = MIN
     spark = docs.sparkSession
     ship_library(spark)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null and text is not null")
-    found = [_matches(texts, spark.sparkContext.broadcast(index)) for index in _indexes(items, min_score)]
+    found = [_matches(texts, spark.sparkContext.broadcast(index)) for index in _indexes(items, min_score, min_words)]
     best = F.max(F.struct("score", F.negative("first_word").alias("first"), "end_word")).alias("best")
     return reduce(DataFrame.union, found or [spark.createDataFrame([], MATCHES)]).groupBy("doc_id", "item_id").agg(best).select(
         "doc_id", "item_id", "best.score", F.negative("best.first").alias("first_word"), "best.end_word")

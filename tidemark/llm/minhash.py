@@ -65,23 +65,23 @@ def band_keys(sig: np.ndarray, rows: int) -> np.ndarray:
 
 
 def _sketches(docs: DataFrame, n: int, rows: int) -> DataFrame:
-    """doc_id, n_shingles, two 64-bit set fingerprints, band keys."""
+    """doc_id, row, n_shingles, two 64-bit set fingerprints, band keys."""
     def sketch(batches):
         a, b = hash_functions()
         cache = WordHashes()
         for batch in batches:
             size, one, two, bands = [], [], [], []
-            for text in batch.column(1):
+            for text in batch.column("text"):
                 keys = shingle_set(cache.of(split_words(text.as_py())), n)
                 size.append(len(keys))
                 one.append(int(keys.sum(dtype=np.uint64).astype(np.int64)) if len(keys) else None)
                 two.append(int(mix(keys).sum(dtype=np.uint64).astype(np.int64)) if len(keys) else None)
                 bands.append(band_keys(signature(keys, a, b), rows) if len(keys) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(size, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()),
-                 pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set1", "set2", "bands"])
+                [batch.column("doc_id"), batch.column("row"), pa.array(size, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()),
+                 pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "row", "n_shingles", "set1", "set2", "bands"])
 
-    return docs.mapInArrow(sketch, "doc_id long, n_shingles long, set1 long, set2 long, bands array<long>")
+    return docs.mapInArrow(sketch, "doc_id long, row long, n_shingles long, set1 long, set2 long, bands array<long>")
 
 
 def _sets(docs: DataFrame, n: int) -> DataFrame:
@@ -188,28 +188,30 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int =
     over links, itself included) and ``kept`` (doc_id = component_id).
 
     A text with fewer words than a shingle counts as one shingle.  Null, empty
-    and blank texts have none and link with nothing.  Repeated rows of one
-    doc_id are all returned, with one shared component.  A row without doc_id
-    links with nothing: its component_id is null and it is kept.
+    and blank texts have none and link with nothing.  Rows that share a doc_id
+    are compared each by its own text.  A row without doc_id links with nothing:
+    its component_id is null and it is kept.
     """
     ship_library(docs.sparkSession)
-    slim = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    slim = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).withColumn(
+        "row", F.xxhash64("doc_id", "text"))
     sketches = cut_lineage(_sketches(slim, shingle_words, band_rows(min_percent)))
     usable = sketches.where("n_shingles > 0 and doc_id is not null")
 
-    # texts with equal sets: one representative each, the smallest doc_id
-    equal = usable.groupBy("set1", "set2", "n_shingles").agg(F.min("doc_id").alias("rep"), F.min_by("bands", "doc_id").alias("bands"))
+    # texts with equal sets: one representative row each
+    equal = usable.groupBy("set1", "set2", "n_shingles").agg(F.min("doc_id").alias("first"), F.min("row").alias("rep"), F.min_by("bands", "row").alias("bands"))
     reps = cut_lineage(equal)
     bands = reps.select("rep", F.explode("bands").alias("band"))
     hubs = bands.groupBy("band").agg(F.min("rep").alias("hub"), F.count("*").alias("n")).where("n > 1").select("band", "hub")
     groups = connected_components(bands.join(hubs, "band").where("rep <> hub").select("hub", "rep"))
 
-    links = _true_links(slim, cut_lineage(groups.withColumnsRenamed({"node": "doc_id", "component": "grp"})),
+    rows = slim.select(F.col("row").alias("doc_id"), "text")
+    links = _true_links(rows, cut_lineage(groups.withColumnsRenamed({"node": "doc_id", "component": "grp"})),
                         shingle_words, min_percent, block)
     found = connected_components(links)
-    parts = reps.select("set1", "set2", "n_shingles", "rep").join(
-        found.withColumnRenamed("node", "rep"), "rep", "left").select(
-        "set1", "set2", "n_shingles", F.coalesce("component", "rep").alias("component"))
+    linked = reps.select("set1", "set2", "n_shingles", "first", "rep").join(found.withColumnRenamed("node", "rep"), "rep", "left")
+    names = linked.where("component is not null").groupBy("component").agg(F.min("first").alias("name"))
+    parts = linked.join(names, "component", "left").select("set1", "set2", "n_shingles", F.coalesce("name", "first").alias("component"))
     out = sketches.select("doc_id", "n_shingles", "set1", "set2").join(parts, ["set1", "set2", "n_shingles"], "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return out.select("doc_id", "n_shingles", component.alias("component_id"),
