@@ -41,9 +41,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = contamination.find_contamination(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """Documents that hold no benchmark item.
+
+    They are judged by their text, so rows without doc_id or with a repeated one are too.
+    """
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    leaks = contamination.find_contamination(texts, read_table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("leak")).distinct()
+    return docs.join(leaks, F.xxhash64(docs["text"]) == leaks["leak"], "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
