@@ -23,11 +23,11 @@ from tidemark.llm.words import run_keys
 from tidemark.session import cut_lineage, run_dir, ship_library
 
 LONGEST = 4                # words of a phrase
-BLOCK = 1 << 18            # words written as one row
-CHUNK = 1 << 21            # words counted together
+BLOCK = 1 << 16            # words written as one row
+CHUNK = 1 << 20            # words counted together
 FLAG_BITS = 27             # a bit vector of frequent keys has at most 2 ** 27 bits
 TRIE_PHRASES = 1 << 20     # phrases of one trie
-WORD_CACHE = 400_000     # word keys kept by one task
+WORD_CACHE = 300_000       # word keys kept by one task
 DIGITS = (16, 8, 0)        # a word is three symbols of eight bits
 
 _TO_BREAK = bytes(ord(".") if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
@@ -76,7 +76,7 @@ def word_blocks(docs: DataFrame) -> DataFrame:
                 marked.append(b".")
                 held.setdefault(lang, []).append(np.fromiter(map(known.__getitem__, marked), np.uint64, len(marked)))
                 waiting += len(marked)
-                if waiting >= 4 * BLOCK:
+                if waiting >= CHUNK:
                     yield from flush()
                     waiting = 0
                     if sum(map(len, cache.values())) > WORD_CACHE:
@@ -326,7 +326,7 @@ def mine_phrases(docs: DataFrame, min_count: int = 30, top: int = 2000, covered_
     spark = docs.sparkSession
     ship_library(spark)
     folder = run_dir(spark, "phrases")
-    word_blocks(docs).write.option("compression", "zstd").parquet(folder)
+    word_blocks(docs).write.parquet(folder)
     blocks = spark.read.parquet(folder)
     candidates, bits = candidate_phrases(blocks, min_count)
     counted = count_phrases(blocks, candidates).where(F.col("n") >= min_count)
