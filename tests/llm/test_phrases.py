@@ -46,9 +46,10 @@ def corpus():
     return rows + [(100, None, "en", 1), (101, "", None, 1), (None, " . ", "fr", 1)] + [(200, same, "en", 1)] * 9
 
 
-@pytest.mark.parametrize("top, trie_size", [(1000, 1 << 20), (5, 40)])
-def test_phrases_equal_a_plain_count(spark, monkeypatch, top, trie_size):
+@pytest.mark.parametrize("top, trie_size, block", [(1000, 1 << 20, 1 << 13), (5, 40, 7)])
+def test_phrases_equal_a_plain_count(spark, monkeypatch, top, trie_size, block):
     monkeypatch.setattr(phrases, "TRIE_PHRASES", trie_size)
+    monkeypatch.setattr(phrases, "BLOCK", block)
     rows = corpus()
     got = phrases.mine_phrases(spark.createDataFrame(rows, SCHEMA).repartition(3), min_count=6, top=top)
     assert got.columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]

@@ -23,11 +23,11 @@ from tidemark.llm.words import run_keys
 from tidemark.session import cut_lineage, run_dir, ship_library
 
 LONGEST = 4                # words of a phrase
-BLOCK = 1 << 16            # words written as one row
+BLOCK = 1 << 13            # words written as one row, or more where a piece is longer
 CHUNK = 1 << 20            # words counted together
 FLAG_BITS = 27             # a bit vector of frequent keys has at most 2 ** 27 bits
 TRIE_PHRASES = 1 << 20     # phrases of one trie
-WORD_CACHE = 300_000       # word keys kept by one task
+WORD_CACHE = 150_000       # word keys kept by one task
 DIGITS = (16, 8, 0)        # a word is three symbols of eight bits
 
 _TO_BREAK = bytes(ord(".") if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
@@ -61,10 +61,12 @@ def word_blocks(docs: DataFrame) -> DataFrame:
             for lang, parts in held.items():
                 keys, known = np.concatenate(parts), cache[lang]
                 lexicon, known.new = b" ".join(known.new), []
-                for start in range(0, len(keys), BLOCK):
-                    part = keys[start:start + BLOCK]
-                    yield pa.RecordBatch.from_pydict({"lang": [lang], "words": [int(np.count_nonzero(part))], "keys": [part.tobytes()],
-                                                      "lexicon": [b"" if start else lexicon]}, schema=schema)
+                ends = np.flatnonzero(keys == 0) + 1          # rows end between pieces; the last piece ends the keys
+                cuts = np.unique(ends[np.searchsorted(ends, np.arange(BLOCK, len(keys), BLOCK))])
+                parts = np.split(keys, cuts[cuts < len(keys)])
+                yield pa.RecordBatch.from_pydict({
+                    "lang": [lang] * len(parts), "words": [int(np.count_nonzero(p)) for p in parts], "keys": [p.tobytes() for p in parts],
+                    "lexicon": [lexicon] + [b""] * (len(parts) - 1)}, schema=schema)
             held.clear()
 
         for batch in batches:
@@ -89,12 +91,12 @@ def word_blocks(docs: DataFrame) -> DataFrame:
 
 
 def _chunks(batches, column: int = 0):
-    """Word keys of many blocks at a time, with a break after each block."""
+    """Word keys of many blocks at a time; every block ends with a break."""
     held, size = [], 0
     for batch in batches:
         for cell in batch.column(column):
-            held += [np.frombuffer(cell.as_buffer(), np.uint64), np.zeros(1, np.uint64)]
-            size += len(held[-2])
+            held.append(np.frombuffer(cell.as_buffer(), np.uint64))
+            size += len(held[-1])
             if size >= CHUNK:
                 yield np.concatenate(held)
                 held, size = [], 0
