@@ -24,10 +24,10 @@ from tidemark.session import cut_lineage, run_dir, ship_library
 
 LONGEST = 4                # words of a phrase
 BLOCK = 1 << 13            # words written as one row, or more where a piece is longer
-CHUNK = 1 << 20            # words counted together
+CHUNK = 1 << 19            # words counted together
 FLAG_BITS = 27             # a bit vector of frequent keys has at most 2 ** 27 bits
 TRIE_PHRASES = 1 << 20     # phrases of one trie
-WORD_CACHE = 150_000       # word keys kept by one task
+WORD_CACHE = 100_000       # word keys kept by one task
 DIGITS = (16, 8, 0)        # a word is three symbols of eight bits
 
 _TO_BREAK = bytes(ord(".") if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
@@ -68,6 +68,7 @@ def word_blocks(docs: DataFrame) -> DataFrame:
                     "lang": [lang] * len(parts), "words": [int(np.count_nonzero(p)) for p in parts], "keys": [p.tobytes() for p in parts],
                     "lexicon": [lexicon] + [b""] * (len(parts) - 1)}, schema=schema)
             held.clear()
+            pa.default_memory_pool().release_unused()
 
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -102,6 +103,7 @@ def _chunks(batches, column: int = 0):
                 held, size = [], 0
     if held:
         yield np.concatenate(held)
+    pa.default_memory_pool().release_unused()      # a worker serves later stages too
 
 
 def flagged(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
