@@ -27,6 +27,7 @@ BLOCK = 1 << 13            # words written as one row, or more where a piece is
 CHUNK = 1 << 19            # words counted together
 FLAG_BITS = 27             # a bit vector of frequent keys has at most 2 ** 27 bits
 TRIE_PHRASES = 1 << 20     # phrases of one trie
+WORDS_A_PHRASE = 32        # words that a task reads, at least, for each phrase it counts
 WORD_CACHE = 100_000       # word keys kept by one task
 DIGITS = (16, 8, 0)        # a word is three symbols of eight bits
 
@@ -135,6 +136,12 @@ def _flags(keys: DataFrame) -> np.ndarray:
     return bits
 
 
+def _long_tasks(blocks: DataFrame, phrases: int) -> DataFrame:
+    """Blocks in so few partitions that the phrases each of them reports stay few beside its words."""
+    words = blocks.agg(F.sum("words")).first()[0] or 0
+    return blocks.coalesce(max(1, words // (WORDS_A_PHRASE * max(phrases, 1))))
+
+
 def candidate_phrases(blocks: DataFrame, min_count: int) -> tuple[DataFrame, np.ndarray]:
     """Every run of one to four words that may occur ``min_count`` times, and the bit vector of such words.
 
@@ -153,6 +160,7 @@ def candidate_phrases(blocks: DataFrame, min_count: int) -> tuple[DataFrame, np.
         bits.append(context.broadcast(_flags(frequent[-1])))
 
     def observe(batches):
+        told = np.zeros(1 << 20, np.uint64)       # keys told lately, each at one place; the others are told again
         for batch in batches:
             for lang in batch.column(0).unique().to_pylist():
                 for words in _chunks([batch.filter(pa.compute.equal(batch.column(0), lang))], 1):
@@ -160,13 +168,17 @@ def candidate_phrases(blocks: DataFrame, min_count: int) -> tuple[DataFrame, np.
                         starts, keys = _runs(words, n, bits[n - 1].value)
                         hit = flagged(bits[n].value, keys)
                         keys, first = np.unique(keys[hit], return_index=True)
+                        place = keys >> np.uint64(44)
+                        new = told[place] != keys
+                        keys, first = keys[new], first[new]
+                        told[place[new]] = keys
                         rows = words[starts[hit][first][:, None] + np.arange(n)].view(np.int64)
                         lists = pa.ListArray.from_arrays(np.arange(0, rows.size + 1, n, dtype=np.int32), rows.ravel())
                         yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array([lang] * len(keys), pa.string()), lists],
                                                          ["key", "lang", "words"])
 
-    seen = blocks.select("lang", "keys").mapInArrow(observe, "key long, lang string, words array<long>").dropDuplicates()
     keys = reduce(DataFrame.unionByName, frequent)
+    seen = _long_tasks(blocks, min(keys.count(), TRIE_PHRASES)).select("lang", "keys").mapInArrow(observe, "key long, lang string, words array<long>").dropDuplicates()
     kept = cut_lineage(seen.join(keys, "key", "left_semi").select("lang", "words"))
     return kept.select(F.monotonically_increasing_id().alias("phrase"), "lang", "words"), bits[1].value
 
@@ -248,7 +260,9 @@ class PhraseTrie:
 def count_phrases(blocks: DataFrame, phrases: DataFrame) -> DataFrame:
     """Add ``n``, the exact number of occurrences, to candidate phrases; those never met are left out."""
     spark = blocks.sparkSession
-    tries = max(1, -(-phrases.count() // TRIE_PHRASES))
+    total = phrases.count()
+    tries = max(1, -(-total // TRIE_PHRASES))
+    texts = _long_tasks(blocks, min(total, TRIE_PHRASES)).select("keys")
     sums = []
     for k in range(tries):
         part = phrases.where(F.pmod("phrase", F.lit(tries)) == k).select("phrase", "words").toArrow().combine_chunks()
@@ -266,7 +280,7 @@ def count_phrases(blocks: DataFrame, phrases: DataFrame) -> DataFrame:
             met = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(names[met]), pa.array(total[met])], ["phrase", "n"])
 
-        sums.append(blocks.select("keys").mapInArrow(count, "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n")))
+        sums.append(texts.mapInArrow(count, "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n")))
     if not sums:
         return phrases.withColumn("n", F.lit(0).cast("long"))
     return phrases.join(reduce(DataFrame.unionByName, sums), "phrase")
