@@ -94,6 +94,9 @@ def test_hot_pages_stream_survives_restart_and_equals_batch(spark, sf0001):
     release(files[2:], source)
     out = J.hot_pages_stream(spark, sf0001, folder=run_folder, source=source, files_per_trigger=1)
     same(out, weblog.hot_pages(spark, sf0001))
+    rejected = weblog.ingest_access_log(spark, sf0001).where("status = 'rejected'").select("line_no")
+    lines = spark.read.parquet(os.path.join(sf0001, "access_log.parquet")).join(rejected, "line_no", "left_semi")
+    same(spark.read.parquet(f"{run_folder}/rejected").select("line_no", "line"), lines.select("line_no", "line"))
 
 
 def test_sink_streams_survive_restart(spark, sf0001, tmp_path):

@@ -268,8 +268,8 @@ def hot_pages_stream(spark: SparkSession, data_dir: str, *, folder: str | None =
     rank_schema = "window_start timestamp, window_end timestamp, rank int, url string, views long"
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_access_log(batch.where(~F.col("is_marker"))).cache()
-        parsed.where(F.col("status") == "rejected").select("line_no").write.mode("overwrite").parquet(
+        parsed = parse_access_log(batch.where(~F.col("is_marker")).withColumn("raw", F.col("line"))).cache()
+        parsed.where(F.col("status") == "rejected").select("line_no", F.col("raw").alias("line")).write.mode("overwrite").parquet(
             f"{paths['rejected']}/batch={batch_id}")
         prev = read_batches(spark, paths["progress"], "max_t long").where(F.col("batch") < batch_id)
         carry = prev.agg(F.max("max_t")).first()[0]
