@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
@@ -29,6 +30,7 @@ FLAG_BITS = 27             # a bit vector of frequent keys has at most 2 ** 27 b
 TRIE_PHRASES = 1 << 20     # phrases of one trie
 WORDS_A_PHRASE = 32        # words that a task reads, at least, for each phrase it counts
 WORD_CACHE = 100_000       # word keys kept by one task
+BATCH_BYTES = 8 << 20      # word keys handed to a worker at once
 DIGITS = (16, 8, 0)        # a word is three symbols of eight bits
 
 _TO_BREAK = bytes(ord(".") if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
@@ -92,6 +94,18 @@ def word_blocks(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "lang string, words long, keys binary, lexicon binary")
 
 
+@contextmanager
+def _small_batches(spark):
+    """Spark hands workers small batches meanwhile; by default one would take 64 MB of both processes."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _chunks(batches, column: int = 0):
     """Word keys of many blocks at a time; every block ends with a break."""
     held, size = [], 0
@@ -346,9 +360,10 @@ def mine_phrases(docs: DataFrame, min_count: int = 30, top: int = 2000, covered_
     folder = run_dir(spark, "phrases")
     word_blocks(docs).write.parquet(folder)
     blocks = spark.read.parquet(folder)
-    candidates, bits = candidate_phrases(blocks, min_count)
-    counted = count_phrases(blocks, candidates).where(F.col("n") >= min_count)
-    found = cut_lineage(counted.select("phrase", "lang", "words", F.col("n").alias("a")))
+    with _small_batches(spark):
+        candidates, bits = candidate_phrases(blocks, min_count)
+        counted = count_phrases(blocks, candidates).where(F.col("n") >= min_count)
+        found = cut_lineage(counted.select("phrase", "lang", "words", F.col("n").alias("a")))
     kept = found.join(_weakest_cut(found), "phrase").join(_covered(found, covered_percent), "words", "left_anti")
     spelled = kept.select("phrase", F.posexplode("words").alias("at", "key")).join(_lexicon(blocks, bits), "key").groupBy("phrase").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "word"))), lambda w: w["word"]), " ").alias("text"))
