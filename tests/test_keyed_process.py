@@ -6,6 +6,9 @@ from pyspark import cloudpickle
 
 from tidemark.operators.process import KeyedStep, keyed_process
 from tidemark.plans import sensors
+from tidemark.streaming.jobs import sensor_keyed_process_stream
+from tidemark.streaming.keyed import keyed_process_stream
+from tidemark.streaming.runner import FAR_FUTURE_SECONDS, BoundedRun, bounded_disorder
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])      # workers cannot import the tests
 
@@ -49,3 +52,27 @@ def test_silences_by_hand(spark, tmp_path):
     spark.createDataFrame(rows, READINGS).write.parquet(str(tmp_path / "sensor_readings.parquet"))
     got = {tuple(r) for r in sensors.sensor_keyed_process(spark, str(tmp_path)).collect()}
     assert got == {("a", 2, 4, 9), ("a", 3, 9, 14), ("b", 4, 7, 12)}
+
+
+def test_step_with_list_and_map_state_on_a_stream_across_a_restart(spark, tmp_path):
+    source, folder = str(tmp_path / "in"), str(tmp_path / "run")
+    for part, finish in ((ROWS[:3], False), (ROWS[3:], True)):
+        spark.createDataFrame(part, READINGS).coalesce(1).write.mode("append").parquet(source)
+        run = BoundedRun(spark, "digest", folder)           # the second one goes on from the first one's checkpoint
+        readings = bounded_disorder(run.source("sensor_readings", source), "ts", "1 second")
+        out = keyed_process_stream(readings, ["id"], Digest, DIGEST, ["ts", "temperature", "seq"])
+        run.run(out.writeStream.format("parquet").option("checkpointLocation", run.checkpoint("digest")), run.path("out"), finish,
+                [("sensor_readings", dict(id="", ts=FAR_FUTURE_SECONDS, seq=-1), 86_400)])
+    got = [tuple(r) for r in spark.read.parquet(run.path("out")).collect()]
+    assert sorted(got) == sorted(DIGESTS)
+
+
+def test_silences_on_a_stream_equal_those_of_the_table(spark, sf0001, tmp_path):
+    source, folder = str(tmp_path / "in"), str(tmp_path / "run")
+    table = spark.read.parquet(f"{sf0001}/sensor_readings.parquet")
+    middle = table.approxQuantile("ts", [0.5], 0)[0]
+    for part, finish in ((table.where(table.ts < middle), False), (table.where(table.ts >= middle), True)):
+        part.repartition(2).write.mode("append").parquet(source)
+        got = sensor_keyed_process_stream(spark, sf0001, source=source, folder=folder, finish=finish)
+    want = sorted(tuple(r) for r in sensors.sensor_keyed_process(spark, sf0001).collect())
+    assert want and sorted(tuple(r) for r in got.collect()) == want

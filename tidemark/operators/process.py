@@ -35,7 +35,7 @@ class KeyedStep:
     to the list ``timers`` or take them out.  A timer fires before any row of its
     time.
     The end of a table fires all timers left, so a timer must not renew itself
-    for ever.
+    for ever.  On a stream the named attributes live in Spark's state store.
     """
 
     state = "timers array<long>"
@@ -57,9 +57,16 @@ class KeyedStep:
         while self.timers and min(self.timers) <= time:
             at = min(self.timers)
             self.timers.remove(at)
+            self.now = at
             out.extend(self.on_timer(at))
         return out
 
+    def take(self, row: dict, ts: str) -> list[tuple]:
+        """Move the clock to the row's time and process the row."""
+        out = self.advance(row[ts])
+        self.now = row[ts]
+        return [*out, *self.process(row)]
+
 
 def plain_row(values: Iterable, schema: T.StructType) -> dict:
     """A row of pandas values as a dict of plain ones: None for nulls, whole numbers where the column holds them."""
@@ -74,9 +81,7 @@ class _StepMachine:
         self.step, self.rows, self.ts, self.until = step, rows, ts, until
 
     def process(self, row) -> list[tuple]:
-        row = plain_row(row, self.rows)
-        self.step.now = row[self.ts]
-        return [*self.step.advance(self.step.now), *self.step.process(row)]
+        return self.step.take(plain_row(row, self.rows), self.ts)
 
     def finish(self) -> list[tuple]:
         return self.step.advance(self.until)

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.functions.time import floor_to
 from tidemark.operators.ranking import pruned_window_top_n, ranking_report, top_n
+from tidemark.operators.sinks import send, topic_messages
 from tidemark.operators.windows import tumbling_aggregate, window_counts
+from tidemark.session import run_dir
 from tidemark.sources.tables import read_table
 
 HOUR = 3600
@@ -121,9 +123,14 @@ def clickstream_csv(user_behavior: DataFrame) -> DataFrame:
     )
 
 
-def clickstream_topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the clickstream as CSV messages, the feed of the streaming ranking."""
-    return clickstream_csv(read_table(spark, data_dir, "user_behavior"))
+def clickstream_topic_replay(spark: SparkSession, data_dir: str, topic: str = "clickstream", servers: str | None = None) -> DataFrame:
+    """Publish the clickstream as CSV messages, the feed of the streaming ranking; returns the messages.
+
+    Without ``servers`` the topic is a fresh folder of the shared folder.
+    """
+    lines, folder = clickstream_csv(read_table(spark, data_dir, "user_behavior")), run_dir(spark, "clickstream_topic_replay")
+    send(topic_messages(lines, F.col("value")), topic, servers, folder)
+    return lines if servers else spark.read.schema("value string").parquet(f"{folder}/{topic}")
 
 
 def viewed_together_of(user_behavior: DataFrame, n: int = 5) -> DataFrame:

@@ -12,6 +12,8 @@ nor repeats rows.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql import types as T
 
@@ -19,9 +21,10 @@ from tidemark.functions.time import floor_to, local_date
 from tidemark.operators.ranking import top_n
 from tidemark.operators.windows import hopping_aggregate, range_counts, window_counts
 from tidemark.plans.commerce import page_views
+from tidemark.plans.sensors import SILENCES, SilenceWatch
 from tidemark.session import table_path
 from tidemark.streaming.machines import ClickQuota, ConsecutiveFails, PayTimeout, Reconcile
-from tidemark.streaming.keyed import ordered_keyed_stream
+from tidemark.streaming.keyed import keyed_process_stream, ordered_keyed_stream
 from tidemark.streaming.revisions import RevisedWindows
 from tidemark.streaming.runner import FAR_FUTURE_SECONDS, BoundedRun, ascending_time, bounded_disorder, drop_markers, read_batches, run_available
 
@@ -422,3 +425,21 @@ def sensor_group_apply_stream(spark: SparkSession, data_dir: str, *, folder: str
     run.run(groups.writeStream.outputMode("append").foreachBatch(apply).option("checkpointLocation", run.checkpoint("groups")),
             None, finish, [("sensor_readings", marker, 86_400)])
     return read_batches(spark, out, schema).drop("batch")
+
+
+def sensor_keyed_process_stream(spark: SparkSession, data_dir: str, *, folder: str | None = None, source: str | None = None,
+                                files_per_trigger: int | None = None, finish: bool = True, gap: int = 5,
+                                delay: str = "5 minutes") -> DataFrame:
+    """Sensors that send nothing for ``gap`` seconds, found while their readings stream in.
+
+    Each sensor's last reading and timer are typed state.  Readings may come
+    ``delay`` late; Spark drops those that come later.
+    """
+    run = _run(spark, "sensor_keyed_process_stream", folder)
+    src = run.source("sensor_readings", source or table_path(data_dir, "sensor_readings"), files_per_trigger=files_per_trigger)
+    silences = keyed_process_stream(bounded_disorder(src, "ts", delay), ["id"], partial(SilenceWatch, gap=gap), SILENCES, ["ts", "seq"])
+    out = run.path("output")
+    marker = dict(id="", ts=FAR_FUTURE_SECONDS, seq=-1)
+    run.run(silences.writeStream.outputMode("append").format("parquet").option("checkpointLocation", run.checkpoint("silences")),
+            out, finish, [("sensor_readings", marker, 86_400)])
+    return spark.read.schema(SILENCES).parquet(out)
