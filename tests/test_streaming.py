@@ -6,7 +6,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from tidemark.plans import commerce, marketing, payments, security
+from tidemark.plans import clicks, commerce, marketing, payments, security
 from tidemark.streaming import jobs as J
 
 
@@ -178,3 +178,15 @@ def test_rows_days_late_revise_their_windows(spark, sf0001, table, stream, batch
     want = batch(spark, sf0001)
     assert want.count() > 0
     same(out, want)
+
+
+def test_processing_time_windows_close_by_the_clock(spark, sf0001, tmp_path):
+    folder, files = split_table(sf0001, "click_arrivals", 4)
+    release(files[:2], folder)
+    early = J.url_clicks_processing_time_stream(spark, sf0001, folder=str(tmp_path), source=folder, files_per_trigger=1, finish=False)
+    clock = max(pq.read_table(folder)["arrived_at"].to_pylist()) / 1000
+    ends = [r.window_end.timestamp() for r in early.collect()]
+    assert ends and max(ends) <= clock
+    release(files[2:], folder)
+    out = J.url_clicks_processing_time_stream(spark, sf0001, folder=str(tmp_path), source=folder, files_per_trigger=1)
+    same(out, clicks.url_clicks_processing_time(spark, sf0001))

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from tidemark.functions.time import floor_to, local_date
 from tidemark.operators.ranking import top_n
 from tidemark.operators.windows import hopping_aggregate, range_counts, window_counts
+from tidemark.plans.clicks import processing_time_counts
 from tidemark.plans.commerce import page_views
 from tidemark.plans.sensors import SILENCES, SilenceWatch
 from tidemark.session import table_path
@@ -312,6 +313,22 @@ def hot_pages_stream(spark: SparkSession, data_dir: str, *, folder: str | None =
     return last.where(F.col("batch") == F.col("_last")).select("window_start", "window_end", "rank", "url", "views")
 
 
+def url_clicks_processing_time_stream(spark: SparkSession, data_dir: str, *, folder: str | None = None, source: str | None = None,
+                                      files_per_trigger: int | None = None, finish: bool = True) -> DataFrame:
+    """Clicks per user in 10 s windows of the collector's clock.
+
+    A window is written once, when a later click shows that the clock has passed its end.
+    """
+    run = _run(spark, "url_clicks_processing_time_stream", folder)
+    src = run.source("click_arrivals", source or table_path(data_dir, "click_arrivals"), files_per_trigger=files_per_trigger)
+    counts = processing_time_counts(drop_markers(ascending_time(src, "arrived_at", "millis"), "et"), F.col("et"))
+    out = run.path("output")
+    marker = dict(seq=-1, username="", event_time="", arrived_at=FAR_FUTURE_SECONDS * 1_000)
+    run.run(counts.writeStream.outputMode("append").format("parquet").option("checkpointLocation", run.checkpoint("windows")),
+            out, finish, [("click_arrivals", marker, 86_400_000, "arrived_at")])
+    return spark.read.parquet(out)
+
+
 # ---------------------------------------------------------------- sensor sinks fed by a stream
 
 def sensor_count_upsert_stream(spark: SparkSession, data_dir: str, url: str, *, folder: str | None = None,

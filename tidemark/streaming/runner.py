@@ -70,17 +70,17 @@ class BoundedRun:
     def table_source(self, name: str, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
         return self.source(name, table_path(data_dir, name), files_per_trigger=files_per_trigger)
 
-    def finish_input(self, name: str, marker: dict, step: int = 86_400) -> None:
+    def finish_input(self, name: str, marker: dict, step: int = 86_400, time: str = "ts") -> None:
         """Declare input ``name`` complete: marker rows far in the future, one per file.
 
-        Each marker is ``step`` (in the table's time unit) after the previous one,
+        Each marker's ``time`` is ``step`` (in the column's unit) after the previous one,
         so every stateful stage downstream sees the watermark pass all real data
         and then evicts against it in a later micro-batch.
         """
         schema = TABLES.get(name)
         for i in range(MARKERS):
             row = {f.name: marker.get(f.name) for f in schema.fields}
-            row["ts"] = row["ts"] + i * step
+            row[time] = row[time] + i * step
             df = self.spark.createDataFrame([row], schema).withColumn("is_marker", F.lit(True))
             df.coalesce(1).write.mode("append").parquet(self.path("control", name))
 
@@ -89,12 +89,12 @@ class BoundedRun:
 
         Markers go in only after the data has been processed, so they never
         share a micro-batch with data rows (which would make those rows late).
-        ``markers`` are ``(source name, marker row, step)`` triples.
+        ``markers`` are arguments of :meth:`finish_input`.
         """
         run_available(writer, path)
         if finish:
-            for name, marker, step in markers:
-                self.finish_input(name, marker, step)
+            for marker in markers:
+                self.finish_input(*marker)
             run_available(writer, path)
 
     def checkpoint(self, query: str) -> str:
