@@ -84,3 +84,15 @@ def test_price_ranges_with_many_equal_times(spark, tmp_path, partitions):
         assert {(r.seq, r.max_price) for r in split.collect()} == expected
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_clicks_at_the_time_a_session_opens_belong_to_it(spark):
+    from tidemark.operators.rolling import Running, running
+    from tidemark.operators.windows import gap_sessions
+
+    df = spark.createDataFrame([("a", 0, 0)] + [("a", 100, i) for i in range(200)] + [("a", 110, 0)], "u string, t long, i long").repartition(4)
+    got = sorted(r.n for r in gap_sessions(df, ["u"], "t", 30, [F.count(F.lit(1)).alias("n")]).collect())
+    assert got == [1, 201]
+    # only one of the rows at 100 opens the session, wherever it stands among them
+    opened = running(df, ["u"], "t", "t", [Running("s", "max", F.when((F.col("t") == 0) | (F.col("i") == 77), F.col("t")))], peers=True)
+    assert {(r.t, r.s) for r in opened.collect()} == {(0, 0), (100, 100), (110, 100)}

@@ -87,17 +87,20 @@ def _combine(kind: str, carry: Column, local: Column) -> Column:
 
 
 def running(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, specs: Sequence[Running],
-            chunk=DEFAULT_CHUNK_SECONDS, exclusive: bool = False) -> DataFrame:
+            chunk=DEFAULT_CHUNK_SECONDS, exclusive: bool = False, peers: bool = False) -> DataFrame:
     """Add one column per spec: its value over the key's rows up to and including this one.
 
     Rows are ordered by ``(ts, tiebreak)``; ``ts`` must not be null.  With
-    ``exclusive`` the current row is left out (strictly earlier rows only).
+    ``exclusive`` the current row is left out (strictly earlier rows only).  With
+    ``peers`` rows equal in both share one value, that of the last of them; this
+    needs chunks of a time width.
     ``keys`` may be empty: a running value over the whole table in ``ts`` order,
     still computed chunk by chunk in parallel.
     """
     keys = list(keys)
     with_chunk, keys = _with_key(with_chunks(df, keys, ts, tiebreak, chunk), keys)
-    local_w = Window.partitionBy(*keys, "_chunk").orderBy(ts, tiebreak).rowsBetween(
+    order = Window.partitionBy(*keys, "_chunk").orderBy(ts, tiebreak)
+    local_w = order.rangeBetween(Window.unboundedPreceding, Window.currentRow) if peers else order.rowsBetween(
         Window.unboundedPreceding, -1 if exclusive else Window.currentRow
     )
     local = with_chunk

@@ -158,7 +158,7 @@ def gap_sessions(df: DataFrame, keys: Sequence[str], time_col: str, gap: int, ag
 
     A row opens a session when it comes more than ``gap`` after the key's
     previous row; every row takes the start of the latest opening row as its
-    session id.  Both steps are chunked running values, so a busy key is spread
+    session id, rows of the opening row's own time included.  Both steps are chunked running values, so a busy key is spread
     over many tasks; the final grouping by (key, session) is an ordinary
     aggregate.  Returns ``keys``, ``session_start``, ``session_end`` (last row
     plus the gap) and ``aggs``.
@@ -171,7 +171,7 @@ def gap_sessions(df: DataFrame, keys: Sequence[str], time_col: str, gap: int, ag
     with_prev = previous_row(rows, keys, time_col, time_col, [time_col], prefix="_p_", chunk=chunk)
     opens = F.col(f"_p_{time_col}").isNull() | (F.col(time_col) - F.col(f"_p_{time_col}") > gap)
     marked = with_prev.withColumn("_open", F.when(opens, F.col(time_col)))
-    sess = running(marked, keys, time_col, time_col, [Running("_sid", "max", F.col("_open"))], chunk=chunk)
+    sess = running(marked, keys, time_col, time_col, [Running("_sid", "max", F.col("_open"))], chunk=chunk, peers=True)
     out = sess.groupBy(*keys, "_sid").agg(F.max(time_col).alias("_last"), *aggs)
     return out.withColumn("session_start", _to_ts(F.col("_sid"), unit)).withColumn(
         "session_end", _to_ts(F.col("_last") + gap, unit)
