@@ -190,3 +190,17 @@ def test_processing_time_windows_close_by_the_clock(spark, sf0001, tmp_path):
     release(files[2:], folder)
     out = J.url_clicks_processing_time_stream(spark, sf0001, folder=str(tmp_path), source=folder, files_per_trigger=1)
     same(out, clicks.url_clicks_processing_time(spark, sf0001))
+
+
+WAITING = [
+    ("order_events", J.order_pay_timeout_stream, payments.order_pay_timeout),
+]
+
+
+@pytest.mark.parametrize("table,stream,batch", WAITING, ids=[s[1].__name__ for s in WAITING])
+def test_matching_keeps_waiting_rows_in_a_table(spark, sf0001, tmp_path, table, stream, batch):
+    """No state store entry per key, which a stream with millions of short-lived keys spends its time on."""
+    want = batch(spark, sf0001)
+    same(stream(spark, sf0001, folder=str(tmp_path)), want)
+    assert not list(tmp_path.glob("checkpoints/*/state"))
+    same(stream(spark, sf0001, folder=str(tmp_path)), want)         # nothing new: no result comes twice

@@ -61,7 +61,11 @@ def tx_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_of(order_events: DataFrame, receipts: DataFrame) -> DataFrame:
-    raw = reconcile(payments_of(order_events), receipts, RECEIPT_LOWER, RECEIPT_UPPER)
+    return reconcile_payments(payments_of(order_events), receipts)
+
+
+def reconcile_payments(pays: DataFrame, receipts: DataFrame) -> DataFrame:
+    raw = reconcile(pays, receipts, RECEIPT_LOWER, RECEIPT_UPPER)
     return raw.select(
         "status", "tx_id", "order_id", "pay_seq", F.timestamp_seconds("pay_ts").alias("pay_ts"),
         "receipt_seq", F.timestamp_seconds("receipt_ts").alias("receipt_ts"), "channel",

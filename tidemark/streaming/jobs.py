@@ -22,15 +22,19 @@ from tidemark.operators.ranking import top_n
 from tidemark.operators.windows import hopping_aggregate, range_counts, window_counts
 from tidemark.plans.clicks import processing_time_counts
 from tidemark.plans.commerce import page_views
+from tidemark.plans.marketing import LOCAL_ZONE, capped_clicks_of
+from tidemark.plans.payments import PAY_WINDOW, RECEIPT_LOWER, RECEIPT_UPPER, pay_timeout_of, payments_of, reconcile_payments
+from tidemark.plans.security import consecutive_fails_of
 from tidemark.plans.sensors import SILENCES, SilenceWatch
 from tidemark.session import table_path
 from tidemark.streaming.machines import ClickQuota, ConsecutiveFails, PayTimeout, Reconcile
 from tidemark.streaming.keyed import keyed_process_stream, ordered_keyed_stream
 from tidemark.streaming.revisions import RevisedWindows
 from tidemark.streaming.runner import FAR_FUTURE_SECONDS, BoundedRun, ascending_time, bounded_disorder, drop_markers, read_batches, run_available
+from tidemark.streaming.settled import ALWAYS, SettledRows
 
 # How long the streams that match single events in order wait for late rows.
-LATENESS = "12 hours"
+LATENESS = 12 * 3_600
 
 
 def _run(spark, job, folder):
@@ -96,7 +100,7 @@ def app_channel_stats_stream(spark: SparkSession, data_dir: str, *, folder: str
 
 
 def ad_fraud_stream(spark: SparkSession, data_dir: str, *, folder: str | None = None, source: str | None = None,
-                    files_per_trigger: int | None = None, finish: bool = True, delay: str = LATENESS) -> DataFrame:
+                    files_per_trigger: int | None = None, finish: bool = True, delay: str = "12 hours") -> DataFrame:
     """Streaming ad job: cap clicks per (user, ad, UTC+08:00 day), write warnings, count passing clicks per province.
 
     The cap keeps a count per (user, ad, local day) as state that is dropped when
@@ -174,7 +178,7 @@ def login_fail_window_stream(spark: SparkSession, data_dir: str, *, folder: str
 
 
 def login_fail_stream(spark: SparkSession, data_dir: str, *, folder: str | None = None, source: str | None = None,
-                      files_per_trigger: int | None = None, finish: bool = True, delay: str = LATENESS) -> DataFrame:
+                      files_per_trigger: int | None = None, finish: bool = True, delay: str = "12 hours") -> DataFrame:
     """Consecutive failed logins within 2 s, matched in event-time order once time has passed the rows."""
     run = _run(spark, "login_fail_stream", folder)
     src = run.source("login_events", source or table_path(data_dir, "login_events"), files_per_trigger=files_per_trigger)
@@ -196,31 +200,26 @@ def login_fail_stream(spark: SparkSession, data_dir: str, *, folder: str | None
 # ---------------------------------------------------------------- payments
 
 def order_pay_timeout_stream(spark: SparkSession, data_dir: str, *, folder: str | None = None, source: str | None = None,
-                             files_per_trigger: int | None = None, finish: bool = True, delay: str = LATENESS) -> DataFrame:
-    """Per create: 'paid' by the order's next pay within 15 min, else 'timeout' once event time passes the deadline.
+                             files_per_trigger: int | None = None, finish: bool = True, delay: int = LATENESS) -> DataFrame:
+    """Per create: 'paid' by the order's next pay within 15 min, else 'timeout', once event time passes the deadline.
 
     Paid and timed-out orders are written to separate outputs.
     """
     run = _run(spark, "order_pay_timeout_stream", folder)
     src = run.source("order_events", source or table_path(data_dir, "order_events"), files_per_trigger=files_per_trigger)
-    ev = bounded_disorder(src, "ts", delay)
-    results = ordered_keyed_stream(
-        ev, ["order_id"], ["event_type", "tx_id", "ts", "seq"], PayTimeout,
-        "order_id long, create_seq long, create_ts long, status string, pay_ts long, tx_id string, timeout_ts long",
-    )
-    out = run.path("output")
-    marker = dict(order_id=-1, event_type="", tx_id="", ts=FAR_FUTURE_SECONDS, seq=-1)
-    run.run(results.writeStream.outputMode("append").partitionBy("status").format("parquet")
-            .option("checkpointLocation", run.checkpoint("orders")), out, finish, [("order_events", marker, 86_400)])
-    return spark.read.parquet(out).select(
-        "order_id", "create_seq", F.timestamp_seconds("create_ts").alias("create_ts"), "status",
-        F.timestamp_seconds("pay_ts").alias("pay_ts"), "tx_id", F.timestamp_seconds("timeout_ts").alias("timeout_ts"),
-    )
+
+    def judge(rows: DataFrame, before: int, now: int) -> tuple[DataFrame, DataFrame]:
+        deadline = F.unix_seconds("create_ts") + PAY_WINDOW
+        return pay_timeout_of(rows).where((deadline > before) & (deadline <= now)), rows.where(F.col("ts") + PAY_WINDOW > now)
+
+    orders = "order_id long, create_seq long, create_ts timestamp, status string, pay_ts timestamp, tx_id string, timeout_ts timestamp"
+    return SettledRows(run, delay, judge, orders, partition_by=["status"]).process(
+        src.select("order_id", "event_type", "tx_id", "ts", "seq", "is_marker"), finish)
 
 
 def tx_reconcile_stream(spark: SparkSession, data_dir: str, *, folder: str | None = None, order_source: str | None = None,
                         receipt_source: str | None = None, files_per_trigger: int | None = None, finish: bool = True,
-                        delay: str = LATENESS) -> DataFrame:
+                        delay: str = "12 hours") -> DataFrame:
     """Payments and receipts as two streams, matched one to one per transaction id as event time passes."""
     run = _run(spark, "tx_reconcile_stream", folder)
     orders = run.source("order_events", order_source or table_path(data_dir, "order_events"), files_per_trigger=files_per_trigger)
