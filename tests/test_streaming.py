@@ -194,6 +194,7 @@ def test_processing_time_windows_close_by_the_clock(spark, sf0001, tmp_path):
 
 WAITING = [
     ("order_events", J.order_pay_timeout_stream, payments.order_pay_timeout),
+    ("order_events", J.tx_reconcile_stream, payments.tx_reconcile),
 ]
 
 

@@ -219,31 +219,34 @@ def order_pay_timeout_stream(spark: SparkSession, data_dir: str, *, folder: str
 
 def tx_reconcile_stream(spark: SparkSession, data_dir: str, *, folder: str | None = None, order_source: str | None = None,
                         receipt_source: str | None = None, files_per_trigger: int | None = None, finish: bool = True,
-                        delay: str = "12 hours") -> DataFrame:
-    """Payments and receipts as two streams, matched one to one per transaction id as event time passes."""
+                        delay: int = LATENESS) -> DataFrame:
+    """Payments and receipts as two streams, matched one to one per transaction id as event time passes.
+
+    Rows of a transaction id further apart than a match may be are settled apart.
+    The three outcomes are written to separate outputs.
+    """
     run = _run(spark, "tx_reconcile_stream", folder)
     orders = run.source("order_events", order_source or table_path(data_dir, "order_events"), files_per_trigger=files_per_trigger)
     receipts = run.source("receipts", receipt_source or table_path(data_dir, "receipts"), files_per_trigger=files_per_trigger)
-    pays = orders.where(F.col("is_marker") | ((F.col("event_type") == "pay") & (F.col("tx_id") != ""))).select(
-        "tx_id", F.lit("pay").alias("side"), "ts", "seq", "order_id", F.lit(None).cast("string").alias("channel"), "is_marker"
-    )
-    recs = receipts.select(
-        "tx_id", F.lit("receipt").alias("side"), "ts", "seq", F.lit(0).cast("long").alias("order_id"), "channel", "is_marker"
-    )
-    both = pays.unionByName(recs).withColumn("et", F.timestamp_seconds("ts")).withWatermark("et", delay)
-    results = ordered_keyed_stream(
-        both, ["tx_id"], ["side", "ts", "seq", "order_id", "channel"], Reconcile,
-        "status string, tx_id string, order_id long, pay_seq long, pay_ts long, receipt_seq long, receipt_ts long, channel string",
-    )
-    out = run.path("output")
-    markers = [("order_events", dict(order_id=-1, event_type="", tx_id="", ts=FAR_FUTURE_SECONDS, seq=-1), 86_400),
-               ("receipts", dict(tx_id="", channel="", ts=FAR_FUTURE_SECONDS, seq=-1), 86_400)]
-    run.run(results.writeStream.outputMode("append").partitionBy("status").format("parquet")
-            .option("checkpointLocation", run.checkpoint("match")), out, finish, markers)
-    return spark.read.parquet(out).select(
-        "status", "tx_id", "order_id", "pay_seq", F.timestamp_seconds("pay_ts").alias("pay_ts"), "receipt_seq",
-        F.timestamp_seconds("receipt_ts").alias("receipt_ts"), "channel",
-    )
+    pays = payments_of(orders).select(
+        "tx_id", F.lit("pay").alias("side"), "ts", "seq", "order_id", F.lit(None).cast("string").alias("channel"), "is_marker")
+    both = pays.unionByName(receipts.select(
+        "tx_id", F.lit("receipt").alias("side"), "ts", "seq", F.lit(None).cast("long").alias("order_id"), "channel", "is_marker"))
+    reach = max(-RECEIPT_LOWER, RECEIPT_UPPER)
+
+    def match(rows: DataFrame, before: int, now: int) -> tuple[DataFrame, DataFrame]:
+        settled, kept = rows, rows.limit(0)
+        if now < ALWAYS:
+            # from the last row back: the end of the run of rows that a chain of matches could join
+            later = Window.partitionBy("tx_id").orderBy(F.col("ts").desc())
+            gap = F.coalesce(F.lag("ts").over(later) - F.col("ts") > reach, F.lit(True))
+            ends = rows.withColumn("_gap", gap).withColumn("_end", F.min(F.when(F.col("_gap"), F.col("ts"))).over(later))
+            settled, kept = (ends.where(c).drop("_gap", "_end") for c in (F.col("_end") + reach < now, F.col("_end") + reach >= now))
+        return reconcile_payments(settled.where("side = 'pay'"), settled.where("side = 'receipt'")), kept
+
+    outcomes = ("status string, tx_id string, order_id long, pay_seq long, pay_ts timestamp, receipt_seq long, receipt_ts timestamp, "
+                "channel string")
+    return SettledRows(run, delay, match, outcomes, partition_by=["status"]).process(both, finish)
 
 
 # ---------------------------------------------------------------- web log
