@@ -100,48 +100,36 @@ def app_channel_stats_stream(spark: SparkSession, data_dir: str, *, folder: str
 
 
 def ad_fraud_stream(spark: SparkSession, data_dir: str, *, folder: str | None = None, source: str | None = None,
-                    files_per_trigger: int | None = None, finish: bool = True, delay: str = "12 hours") -> DataFrame:
+                    files_per_trigger: int | None = None, finish: bool = True, delay: int = LATENESS) -> DataFrame:
     """Streaming ad job: cap clicks per (user, ad, UTC+08:00 day), write warnings, count passing clicks per province.
 
-    The cap keeps a count per (user, ad, local day) as state that is dropped when
-    the day ends; tagged clicks go to a table (warnings are its 'warn' rows, the
+    Of each (user, ad, local day) at most the clicks up to its warning are kept, until
+    the day has ended; tagged clicks go to a table (warnings are its 'warn' rows, the
     blacklist), and a second stream counts the passing ones in 1 day windows
     sliding by 1 h.  Returns the province counts.
     """
     run = _run(spark, "ad_fraud_stream", folder)
     src = run.source("ad_clicks", source or table_path(data_dir, "ad_clicks"), files_per_trigger=files_per_trigger)
-    clicks = bounded_disorder(src, "ts", delay).withColumn("day", local_date("ts", "+08:00").cast("string"))
-    cols = ["user_id", "ad_id", "province", "city", "ts", "seq"]
-    tagged = ordered_keyed_stream(
-        clicks, ["user_id", "ad_id", "day"], cols, ClickQuota,
-        "user_id string, ad_id string, province string, city string, ts long, seq long, status string",
-    )
-    tagged_dir = run.path("tagged")
-    marker = dict(user_id="", ad_id="", province="", ts=FAR_FUTURE_SECONDS, seq=-1)
-    run.run(tagged.writeStream.outputMode("append").format("parquet").option("checkpointLocation", run.checkpoint("cap")),
-            tagged_dir, finish, [("ad_clicks", marker, 86_400)])
-    tagged_schema = T.StructType([T.StructField(n, t) for n, t in [
-        ("user_id", T.StringType()), ("ad_id", T.StringType()), ("province", T.StringType()), ("city", T.StringType()),
-        ("ts", T.LongType()), ("seq", T.LongType()), ("status", T.StringType())]])
-    passing = spark.readStream.schema(tagged_schema).parquet(tagged_dir)
-    marker_dir = run.path("control", "tagged_end")
-    run.fs.mkdirs(marker_dir)
-    markers = spark.readStream.schema(tagged_schema).option("maxFilesPerTrigger", 1).parquet(marker_dir)
-    stamped = ascending_time(passing.unionByName(markers).where(F.col("status").isin("pass", "end")), "ts")
-    live = stamped.where((F.col("status") != "end") | (F.col("et") < F.timestamp_seconds(F.lit(FAR_FUTURE_SECONDS))))
-    counts = live.groupBy(F.window("et", "1 day", "1 hour").alias("w"), "province").agg(
-        F.count(F.lit(1)).alias("clicks")
-    ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "province", "clicks")
-    out = run.path("output")
-    writer = counts.writeStream.outputMode("append").format("parquet").option("checkpointLocation", run.checkpoint("province"))
-    run_available(writer, out)
-    if finish:
-        # the tagged clicks are complete: close the province windows after all of them
-        for i in range(3):
-            spark.createDataFrame([("", "", "", None, FAR_FUTURE_SECONDS + i * 86_400, -1, "end")], tagged_schema).write.mode(
-                "append").parquet(marker_dir)
-        run_available(writer, out)
-    return spark.read.parquet(out)
+    columns = ["user_id", "ad_id", "province", "city", "ts", "seq"]
+
+    def cap(rows: DataFrame, before: int, now: int) -> tuple[DataFrame, DataFrame]:
+        passed = capped_clicks_of(rows.where(F.col("ts") < now))
+        open_days = passed.where(F.col("day") >= local_date(F.lit(now), LOCAL_ZONE)) if now < ALWAYS else passed.limit(0)
+        return passed.where(F.col("ts") >= before), rows.where(F.col("ts") >= now).unionByName(open_days.select(columns))
+
+    tagged = "user_id string, ad_id string, province string, city string, ts long, seq long, status string"
+    SettledRows(run, delay, cap, tagged, "tagged").process(src.select(*columns, "is_marker"), finish)
+    clicks = spark.readStream.schema(tagged).parquet(run.path("tagged")).withColumn("is_marker", F.lit(False))
+
+    def shrink(batch: DataFrame) -> DataFrame:
+        passing = batch.where(F.col("status") == "pass")
+        return passing.groupBy("province", floor_to(F.col("ts"), 3_600).alias("at")).agg(F.count(F.lit(1)).alias("c"))
+
+    def count(parts: DataFrame) -> DataFrame:
+        counts = window_counts(parts, ["province"], "at", 86_400, 3_600, weight="c", out="clicks")
+        return counts.select("window_start", "window_end", "province", "clicks")
+
+    return RevisedWindows(run, 86_400, shrink, count).process(clicks, finish)
 
 
 def ad_blacklist_table(spark: SparkSession, folder: str) -> DataFrame:
