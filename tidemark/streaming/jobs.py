@@ -15,7 +15,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
-from pyspark.sql import types as T
 
 from tidemark.functions.time import floor_to, local_date
 from tidemark.operators.ranking import top_n
@@ -27,8 +26,7 @@ from tidemark.plans.payments import PAY_WINDOW, RECEIPT_LOWER, RECEIPT_UPPER, pa
 from tidemark.plans.security import consecutive_fails_of
 from tidemark.plans.sensors import SILENCES, SilenceWatch
 from tidemark.session import table_path
-from tidemark.streaming.machines import ClickQuota, ConsecutiveFails, PayTimeout, Reconcile
-from tidemark.streaming.keyed import keyed_process_stream, ordered_keyed_stream
+from tidemark.streaming.keyed import keyed_process_stream
 from tidemark.streaming.revisions import RevisedWindows
 from tidemark.streaming.runner import FAR_FUTURE_SECONDS, BoundedRun, ascending_time, bounded_disorder, drop_markers, read_batches, run_available
 from tidemark.streaming.settled import ALWAYS, SettledRows
@@ -166,23 +164,17 @@ def login_fail_window_stream(spark: SparkSession, data_dir: str, *, folder: str
 
 
 def login_fail_stream(spark: SparkSession, data_dir: str, *, folder: str | None = None, source: str | None = None,
-                      files_per_trigger: int | None = None, finish: bool = True, delay: str = "12 hours") -> DataFrame:
+                      files_per_trigger: int | None = None, finish: bool = True, delay: int = LATENESS, within: int = 2) -> DataFrame:
     """Consecutive failed logins within 2 s, matched in event-time order once time has passed the rows."""
     run = _run(spark, "login_fail_stream", folder)
     src = run.source("login_events", source or table_path(data_dir, "login_events"), files_per_trigger=files_per_trigger)
-    ev = bounded_disorder(src, "ts", delay)
-    matches = ordered_keyed_stream(
-        ev, ["user_id"], ["event_type", "ts", "seq"], ConsecutiveFails,
-        "user_id string, first_seq long, first_ts long, second_seq long, second_ts long",
-    )
-    out = run.path("output")
-    marker = dict(user_id="", event_type="", ts=FAR_FUTURE_SECONDS, seq=-1)
-    run.run(matches.writeStream.outputMode("append").format("parquet").option("checkpointLocation", run.checkpoint("pairs")),
-            out, finish, [("login_events", marker, 86_400)])
-    return spark.read.parquet(out).select(
-        "user_id", "first_seq", F.timestamp_seconds("first_ts").alias("first_ts"), "second_seq",
-        F.timestamp_seconds("second_ts").alias("second_ts"),
-    )
+
+    def match(rows: DataFrame, before: int, now: int) -> tuple[DataFrame, DataFrame]:
+        end = F.unix_seconds("first_ts") + within
+        return consecutive_fails_of(rows, within).where((end > before) & (end <= now)), rows.where(F.col("ts") + within > now)
+
+    pairs = "user_id string, first_seq long, first_ts timestamp, second_seq long, second_ts timestamp"
+    return SettledRows(run, delay, match, pairs).process(src.select("user_id", "event_type", "ts", "seq", "is_marker"), finish)
 
 
 # ---------------------------------------------------------------- payments

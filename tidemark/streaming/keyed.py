@@ -1,17 +1,11 @@
-"""Event-time ordered keyed processing on a stream (``transformWithStateInPandas``).
+"""User steps on a stream, with typed state per key (``transformWithStateInPandas``).
 
 Rows reach a stateful processor in arrival order and unsorted within a
-micro-batch.  This processor keeps, per key, a buffer of rows not yet safe to
-process plus the state of a step machine.  When the watermark passes a row's
-time no earlier row can still arrive (Spark drops rows behind the watermark),
-so buffered rows older than the watermark are released to the machine in
-``(ts, seq)`` order.  The machine may also ask for a deadline: it is called
-with ``advance(watermark)`` so timeouts fire once event time has passed them.
-One event-time timer per key wakes the processor for the next release or
-deadline.  State is cleared when a key holds nothing.
-
-A machine has ``process(row) -> outputs``, ``advance(watermark_seconds) -> outputs``,
-``next_deadline() -> seconds or None`` and ``idle() -> bool``; rows are dicts.
+micro-batch.  This processor keeps, per key, the rows not yet safe to process.
+When the watermark passes a row's time no earlier row can still arrive (Spark
+drops rows behind the watermark), so the key's step gets these rows in order.
+One event-time timer per key wakes the processor for the next rows or timers.
+Jobs that match rows of very many short-lived keys use :mod:`tidemark.streaming.settled`.
 """
 
 from __future__ import annotations
@@ -28,85 +22,6 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from tidemark.operators.process import KeyedStep, plain_row
 
 
-class OrderedKeyedProcessor(StatefulProcessor):
-    def __init__(self, factory: Callable[[tuple], object], columns: Sequence[str], out_names: Sequence[str],
-                 ts: str = "ts", order: Sequence[str] = ("ts", "seq")):
-        self.factory = factory
-        self.columns = list(columns)
-        self.out_names = list(out_names)
-        self.ts = ts
-        self.order = list(order)
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.state = handle.getValueState("s", T.StructType([T.StructField("blob", T.BinaryType())]))
-
-    def _load(self, key):
-        if self.state.exists():
-            return cloudpickle.loads(self.state.get()[0])
-        return {"buf": [], "m": self.factory(key)}
-
-    def _step(self, key, st, watermark_ms: int) -> list:
-        out = []
-        w = watermark_ms / 1000.0
-        ready = sorted((r for r in st["buf"] if r[self.ts] < w), key=lambda r: tuple(r[c] for c in self.order))
-        st["buf"] = [r for r in st["buf"] if not r[self.ts] < w]
-        m = st["m"]
-        for r in ready:
-            out.extend(m.advance(r[self.ts]))
-            out.extend(m.process(r))
-        out.extend(m.advance(w))
-        for t in self.handle.listTimers():
-            self.handle.deleteTimer(t)
-        wake = [int(r[self.ts]) * 1000 + 1 for r in st["buf"]]
-        d = m.next_deadline()
-        if d is not None:
-            wake.append(int(d * 1000))
-        if st["buf"] or not m.idle():
-            self.state.update((cloudpickle.dumps(st),))
-            if wake:
-                self.handle.registerTimer(max(min(wake), watermark_ms + 1))
-        else:
-            self.state.clear()
-        return out
-
-    def _emit(self, out: list) -> Iterator[pd.DataFrame]:
-        if out:
-            # plain objects: a column with nulls keeps its integers exact
-            yield pd.DataFrame(out, columns=self.out_names, dtype=object)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        st = self._load(key)
-        for pdf in rows:
-            if "is_marker" in pdf.columns:
-                pdf = pdf[~pdf["is_marker"].astype(bool)]
-            for rec in pdf[self.columns].to_dict("records"):
-                st["buf"].append(rec)
-        yield from self._emit(self._step(key, st, timerValues.getCurrentWatermarkInMs()))
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        st = self._load(key)
-        yield from self._emit(self._step(key, st, timerValues.getCurrentWatermarkInMs()))
-
-    def close(self) -> None:
-        pass
-
-
-def ordered_keyed_stream(df: DataFrame, keys: Sequence[str], columns: Sequence[str], factory: Callable[[tuple], object],
-                         schema: T.StructType | str) -> DataFrame:
-    """Apply per-key machines to a watermarked stream in event-time order (see module docs)."""
-    out_schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
-    # the processor also runs in a driver-side Python process that does not see
-    # files added with addPyFile, so the package's classes travel by value
-    cloudpickle.register_pickle_by_value(sys.modules["tidemark"])
-    proc = OrderedKeyedProcessor(factory, columns, [f.name for f in out_schema.fields])
-    return df.groupBy(*keys).transformWithStateInPandas(
-        statefulProcessor=proc, outputStructType=out_schema, outputMode="Append", timeMode="EventTime",
-    )
-
-
-# ---------------------------------------------------------------- user steps with typed state
-
 class _Attribute:
     """One attribute of a step in the state store: a list, a map or a single value, by its declared type.
 
@@ -246,7 +161,9 @@ def keyed_process_stream(df: DataFrame, keys: Sequence[str], step: Callable[[tup
     long as the declared types stay.
     """
     out_schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
-    cloudpickle.register_pickle_by_value(sys.modules["tidemark"])      # as in ordered_keyed_stream
+    # the processor also runs in a driver-side Python process that does not see
+    # files added with addPyFile, so the package's classes travel by value
+    cloudpickle.register_pickle_by_value(sys.modules["tidemark"])
     state = T._parse_datatype_string(getattr(step, "func", step).state)
     rows = T.StructType([T.StructField(c, df.schema[c].dataType) for c in columns])
     proc = StepProcessor(step, state, rows, out_schema.names, ts, tiebreak, tick_ms)
