@@ -1,4 +1,5 @@
 import duckdb
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -179,3 +180,14 @@ def test_range_frame_chunks_agree(spark, sf001, chunk):
     ref = range_frame(df, ["id"], "ts", 20, aggs, chunk=10**9)
     alt = range_frame(df, ["id"], "ts", 20, aggs, chunk=chunk, tiebreak="seq")
     assert ref.exceptAll(alt).count() == 0 and alt.exceptAll(ref).count() == 0
+
+
+def test_group_apply_joins_groups_that_span_batches():
+    """Groups cut by batches reach the function whole, and many groups share one result frame."""
+    rows = pd.DataFrame({"id": ["a"] * 5 + ["b"] * 2 + [None] * 3 + ["c"], "v": range(11)})
+    count = lambda pdf: pd.DataFrame({"id": [pdf["id"].iat[0]], "n": [len(pdf)], "v": [int(pdf["v"].sum())]})
+    for size in (1, 2, 3, 11):
+        frames = list(S._apply_to_groups((rows.iloc[i:i + size] for i in range(0, 11, size)), ["id"], count))
+        out = pd.concat(frames)
+        assert out["n"].tolist() == [5, 2, 3, 1] and out["v"].tolist() == [10, 11, 24, 10]
+    assert len(frames) == 2

@@ -8,8 +8,10 @@ other.  Per-sensor running results are chunked by time (see
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import partial
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
@@ -19,7 +21,7 @@ from tidemark.operators.process import KeyedStep, keyed_process, segmented_scan
 from tidemark.operators.ranking import positions, top_n
 from tidemark.operators.rolling import Running, first_per_key, previous_row, rows_frame, running
 from tidemark.operators.windows import tumbling_aggregate
-from tidemark.session import ship_library
+from tidemark.session import ship_library, small_tasks
 from tidemark.sources.tables import read_table
 
 THRESHOLD_HIGH = 30.0
@@ -340,29 +342,65 @@ def group_apply(df: DataFrame, keys, fn, schema, window_seconds: int | None = No
     """Apply a pandas function to all rows of each group (or group and tumbling window).
 
     With ``window_seconds`` the groups are bounded by time, which keeps each call's
-    input small however many rows a key has in total.
+    input small however many rows a key has in total.  Small groups travel to
+    Python together and are told apart there.
     """
     keys = list(keys)
     if window_seconds:
         df = df.withColumn("window_start", F.timestamp_seconds(F.col(ts) - F.pmod(F.col(ts), window_seconds)))
         keys = keys + ["window_start"]
     ship_library(df.sparkSession)
-    return df.groupBy(*keys).applyInPandas(fn, schema)
+    return df.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(partial(_apply_to_groups, keys=keys, fn=fn), schema)
+
+
+def _apply_to_groups(batches: Iterable[pd.DataFrame], keys: list[str], fn) -> Iterator[pd.DataFrame]:
+    """Call ``fn`` on each group of rows that come sorted by ``keys``; a group may span batches."""
+    open_group: list[pd.DataFrame] = []
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        # the open group's last row comes first, to tell whether the group goes on
+        known = pd.concat([*(g[keys].tail(1) for g in open_group[-1:]), pdf[keys]])
+        group = known.groupby(keys, sort=False, dropna=False).ngroup().to_numpy()
+        if open_group:
+            group, continues = group[1:], group[0] == group[1]
+        else:
+            continues = True
+        starts = [0, *(np.flatnonzero(np.diff(group)) + 1), len(pdf)]
+        parts = [pdf.iloc[a:b] for a, b in zip(starts, starts[1:])]
+        done = []
+        if not continues:
+            done.append(fn(_whole(open_group)))
+            open_group = []
+        for part in parts[:-1]:
+            done.append(fn(_whole([*open_group, part])))
+            open_group = []
+        open_group.append(parts[-1])
+        if done:
+            yield pd.concat(done, ignore_index=True)
+    if open_group:
+        yield fn(_whole(open_group))
+
+
+def _whole(parts: list[pd.DataFrame]) -> pd.DataFrame:
+    return (parts[0] if len(parts) == 1 else pd.concat(parts)).reset_index(drop=True)
 
 
 def _window_profile(pdf: pd.DataFrame) -> pd.DataFrame:
-    t = pdf["temperature"].dropna()
+    t = pdf["temperature"].to_numpy(dtype="float64")
+    t = t[~np.isnan(t)]
     return pd.DataFrame({
-        "id": [pdf["id"].iloc[0]],
-        "window_start": [pdf["window_start"].iloc[0]],
+        "id": [pdf["id"].iat[0]],
+        "window_start": [pdf["window_start"].iat[0]],
         "readings": [len(pdf)],
-        "median_temperature": [float(t.median()) if len(t) else None],
+        "median_temperature": [float(np.median(t)) if len(t) else None],
         "spread": [float(t.max() - t.min()) if len(t) else None],
     })
 
 
 def sensor_group_apply(spark: SparkSession, data_dir: str, window_seconds: int = 60) -> DataFrame:
     """A user function per sensor and 1 min window: reading count, median and spread of temperature."""
+    small_tasks(spark)
     return group_apply(
         readings(spark, data_dir), ["id"], _window_profile,
         "id string, window_start timestamp, readings long, median_temperature double, spread double",
