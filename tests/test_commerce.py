@@ -88,3 +88,15 @@ def test_pruning_keeps_ties_at_the_bound(spark):
     df = spark.createDataFrame(rows, "item_id long, ts long")
     out = pruned_window_top_n(df, "item_id", "ts", 3600, 3600, 5, candidates=5).collect()
     assert [(r["rank"], r.item_id, r.views) for r in out] == [(1, 1, 5), (2, 2, 4), (3, 3, 3), (4, 4, 2), (5, 5, 1)]
+
+
+@pytest.mark.parametrize("job", [commerce.item_view_counts])
+def test_hash_tables_get_small_partitions(spark, sf0001, job):
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.unset(key)
+    job(spark, sf0001)
+    assert spark.conf.get(key) == "8m"
+    spark.conf.set(key, "32m")          # a size that the session names stays
+    job(spark, sf0001)
+    assert spark.conf.get(key) == "32m"
+    spark.conf.unset(key)

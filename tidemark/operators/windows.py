@@ -25,7 +25,7 @@ UNIT_MICROS = "micros"
 
 # Above this many windows per pane, counts come from a sweep over +/- events
 # instead of expanding every pane to all of its windows.
-SWEEP_MIN_OVERLAP = 24
+SWEEP_MIN_OVERLAP = 8
 
 
 def _to_ts(c: Column, unit: str) -> Column:
@@ -195,10 +195,9 @@ def range_counts(df: DataFrame, keys: Sequence[str], lo: Column, hi: Column, ste
     keys = list(keys)
     w_val = F.col(weight) if weight else F.lit(1).cast("long")
     rows = df.where(lo <= hi).select(*keys, lo.alias("_lo"), hi.alias("_hi"), w_val.alias("_w"))
-    ranges = rows.groupBy(*keys, "_lo", "_hi").agg(F.sum("_w").alias("_w"))
-    events = ranges.select(*keys, F.col("_lo").alias("_pos"), F.col("_w").alias("_d")).unionByName(
-        ranges.select(*keys, (F.col("_hi") + step).alias("_pos"), (-F.col("_w")).alias("_d"))
-    ).groupBy(*keys, "_pos").agg(F.sum("_d").alias("_d"))
+    ends = F.array(F.struct(F.col("_lo").alias("_pos"), F.col("_w").alias("_d")),
+                   F.struct((F.col("_hi") + step).alias("_pos"), (-F.col("_w")).alias("_d")))
+    events = rows.select(*keys, F.inline(ends)).groupBy(*keys, "_pos").agg(F.sum("_d").alias("_d"))
     order = Window.partitionBy(*keys).orderBy("_pos")
     swept = events.withColumn("_total", F.sum("_d").over(order.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
         "_next", F.lead("_pos").over(order)

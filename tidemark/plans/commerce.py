@@ -12,7 +12,7 @@ from tidemark.functions.time import floor_to
 from tidemark.operators.ranking import pruned_window_top_n, ranking_report, top_n
 from tidemark.operators.sinks import send, topic_messages
 from tidemark.operators.windows import tumbling_aggregate, window_counts
-from tidemark.session import run_dir
+from tidemark.session import run_dir, small_tasks
 from tidemark.sources.tables import read_table
 
 HOUR = 3600
@@ -45,6 +45,7 @@ def hot_items_of(user_behavior: DataFrame, size: int = HOUR, slide: int = FIVE_M
 
 def item_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """View count of every item in every 1 h window sliding by 5 min."""
+    small_tasks(spark)
     return item_view_counts_of(read_table(spark, data_dir, "user_behavior"))
 
 
