@@ -174,6 +174,7 @@ def purchase_funnel_of(user_behavior: DataFrame) -> DataFrame:
 
 def item_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Viewers, carters and buyers of every viewed item."""
+    small_tasks(spark)
     return purchase_funnel_of(read_table(spark, data_dir, "user_behavior"))
 
 
