@@ -90,7 +90,7 @@ def test_pruning_keeps_ties_at_the_bound(spark):
     assert [(r["rank"], r.item_id, r.views) for r in out] == [(1, 1, 5), (2, 2, 4), (3, 3, 3), (4, 4, 2), (5, 5, 1)]
 
 
-@pytest.mark.parametrize("job", [commerce.item_view_counts, commerce.item_purchase_funnel])
+@pytest.mark.parametrize("job", [commerce.item_view_counts, commerce.item_purchase_funnel, commerce.item_viewed_together])
 def test_hash_tables_get_small_partitions(spark, sf0001, job):
     key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     spark.conf.unset(key)

@@ -152,6 +152,7 @@ def viewed_together_of(user_behavior: DataFrame, n: int = 5) -> DataFrame:
 
 def item_viewed_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 'also viewed' list: five companions of every item."""
+    small_tasks(spark)
     return viewed_together_of(read_table(spark, data_dir, "user_behavior"))
 
 
