@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tidemark.llm import phrases
@@ -62,6 +63,15 @@ def test_no_rows_give_no_phrases(spark):
     assert phrases.mine_phrases(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_blocks_are_stored_in_small_row_groups(spark):
+    docs = spark.range(0, 600, 1, 1).selectExpr("id AS doc_id", "repeat('some words. ', 3000) AS text", "'en' AS lang")
+    blocks = phrases.stored_blocks(docs)
+    assert blocks.agg({"words": "sum"}).first()[0] == 3_600_000
+    files = [pq.ParquetFile(name.removeprefix("file:").replace("//", "")) for name in blocks.inputFiles()]
+    sizes = [file.read_row_group(k, ["keys"]).nbytes for file in files for k in range(file.num_row_groups)]
+    assert sum(sizes) > 8 * 3_600_000 and max(sizes) < 10_000_000
+
+
 def test_trie_counts_overlapping_runs_of_a_large_alphabet():
     draw = np.random.default_rng(2)
     words = draw.integers(1, 3000, 20_000).astype(np.uint64) * np.uint64(1 << 40)

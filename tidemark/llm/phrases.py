@@ -31,6 +31,7 @@ TRIE_PHRASES = 1 << 20     # phrases of one trie
 WORDS_A_PHRASE = 32        # words that a task reads, at least, for each phrase it counts
 WORD_CACHE = 100_000       # word keys kept by one task
 BATCH_BYTES = 8 << 20      # word keys handed to a worker at once
+ROW_GROUP = 128            # blocks stored together; Spark decodes thousands of rows at once, but never beyond a row group
 DIGITS = (16, 8, 0)        # a word is three symbols of eight bits
 
 _TO_BREAK = bytes(ord(".") if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
@@ -94,6 +95,13 @@ def word_blocks(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "lang string, words long, keys binary, lexicon binary")
 
 
+def stored_blocks(docs: DataFrame) -> DataFrame:
+    """The word blocks of all texts, written once in small row groups."""
+    folder = run_dir(docs.sparkSession, "phrases")
+    word_blocks(docs).write.option("parquet.block.row.count.limit", ROW_GROUP).parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
+
+
 @contextmanager
 def _small_batches(spark):
     """Spark hands workers small batches meanwhile; by default one would take 64 MB of both processes."""
@@ -357,9 +365,7 @@ def mine_phrases(docs: DataFrame, min_count: int = 30, top: int = 2000, covered_
     """
     spark = docs.sparkSession
     ship_library(spark)
-    folder = run_dir(spark, "phrases")
-    word_blocks(docs).write.parquet(folder)
-    blocks = spark.read.parquet(folder)
+    blocks = stored_blocks(docs)
     with _small_batches(spark):
         candidates, bits = candidate_phrases(blocks, min_count)
         counted = count_phrases(blocks, candidates).where(F.col("n") >= min_count)
