@@ -180,6 +180,17 @@ def test_rows_days_late_revise_their_windows(spark, sf0001, table, stream, batch
     same(out, want)
 
 
+def test_hours_are_stored_in_few_files(spark, tmp_path):
+    """Many tasks that each write every hour would leave tasks times hours files."""
+    rows = spark.range(0, 40_000, 1, 8).selectExpr("id % 97 AS user_id", "id % 1009 AS item_id", "1 AS category_id", "'pv' AS behavior",
+                                                   "1700000000 + id % 1000 * 360 AS ts")
+    rows.write.parquet(str(tmp_path / "user_behavior.parquet"))
+    out = J.hot_items_stream(spark, str(tmp_path), folder=str(tmp_path / "run"))
+    same(out, commerce.hot_items(spark, str(tmp_path)))
+    hours = len(list(tmp_path.glob("run/parts/folder=*")))
+    assert hours >= 100 and len(list(tmp_path.glob("run/parts/*/*/*.parquet"))) <= hours + 2 * 8
+
+
 def test_processing_time_windows_close_by_the_clock(spark, sf0001, tmp_path):
     folder, files = split_table(sf0001, "click_arrivals", 4)
     release(files[:2], folder)

@@ -67,8 +67,8 @@ def positions(df: DataFrame, order_by: Sequence[Column], pos_col: str = "pos") -
 
 
 def pruned_window_top_n(df: DataFrame, key: str, time_col: str, size: int, slide: int, n: int,
-                        candidates: int = 100, out: str = "views") -> DataFrame:
-    """Top ``n`` keys by rows per hopping window, skipping keys that cannot rank.
+                        candidates: int = 100, out: str = "views", weight: str | None = None) -> DataFrame:
+    """Top ``n`` keys by rows (or a summed positive ``weight``) per hopping window, skipping keys that cannot rank.
 
     Exact pruning: a key's count in any window is at most its total count.  The
     ``candidates`` keys with the largest totals (a bounded table) are counted
@@ -84,7 +84,8 @@ def pruned_window_top_n(df: DataFrame, key: str, time_col: str, size: int, slide
 
     pane = gcd(size, slide)
     t = F.col(time_col)
-    panes = df.where(t.isNotNull()).groupBy(key, floor_to(t, pane).alias("_pane")).agg(F.count(F.lit(1)).alias("_c"))
+    panes = df.where(t.isNotNull()).groupBy(key, floor_to(t, pane).alias("_pane")).agg(
+        (F.sum(weight) if weight else F.count(F.lit(1))).alias("_c"))
     panes = panes.withColumn("_u", F.sum("_c").over(Window.partitionBy(key)))
     top_keys = (panes.select(key, "_u").distinct().orderBy(F.col("_u").desc(), F.col(key).asc()).limit(candidates)
                 .select(F.col(key).alias("_cand")))

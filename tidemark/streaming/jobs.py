@@ -17,7 +17,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidemark.functions.time import floor_to, local_date
-from tidemark.operators.ranking import top_n
+from tidemark.operators.ranking import pruned_window_top_n, top_n
 from tidemark.operators.windows import hopping_aggregate, range_counts, window_counts
 from tidemark.plans.clicks import processing_time_counts
 from tidemark.plans.commerce import page_views
@@ -55,9 +55,7 @@ def hot_items_stream(spark: SparkSession, data_dir: str, *, folder: str | None =
         return page_views(batch).groupBy("item_id", floor_to(F.col("ts"), 300).alias("at")).agg(F.count(F.lit(1)).alias("c"))
 
     def rank(parts: DataFrame) -> DataFrame:
-        counts = window_counts(parts, ["item_id"], "at", 3_600, 300, weight="c", out="views")
-        ranked = top_n(counts, ["window_start"], [F.col("views").desc(), F.col("item_id").asc()], 5)
-        return ranked.select("window_start", "window_end", F.col("rank").cast("int"), "item_id", "views")
+        return pruned_window_top_n(parts, "item_id", "at", 3_600, 300, 5, weight="c")
 
     return RevisedWindows(run, 3_600, shrink, rank).process(src, finish)
 

@@ -78,7 +78,9 @@ class RevisedWindows:
         parts = self.shrink(batch.where(~F.col("is_marker"))).withColumn("folder", F.floor(F.col("at") / FOLDER_SECONDS)).withColumn(
             "batch", F.lit(batch_id)).persist()
         met = parts.groupBy("folder").agg(F.min("at"), F.max("at")).collect()       # a row an hour
-        parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("folder", "batch").parquet(self.parts)
+        # rows of an hour lie together, so that few tasks write to each folder; a busy hour is still split
+        by_hour = parts.repartitionByRange("folder", "at", F.xxhash64(*parts.columns))
+        by_hour.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("folder", "batch").parquet(self.parts)
         parts.unpersist()
         before, ended = self._time(batch_id - 1), self._ended(batch_id - 1)
         times = [high for _, _, high in met] + ([before] if before is not None else [])
