@@ -96,3 +96,26 @@ def test_clicks_at_the_time_a_session_opens_belong_to_it(spark):
     # only one of the rows at 100 opens the session, wherever it stands among them
     opened = running(df, ["u"], "t", "t", [Running("s", "max", F.when((F.col("t") == 0) | (F.col("i") == 77), F.col("t")))], peers=True)
     assert {(r.t, r.s) for r in opened.collect()} == {(0, 0), (100, 100), (110, 100)}
+
+
+@pytest.mark.parametrize("chunk_bytes", [20, 300, 1 << 20])
+def test_running_words_over_sparse_repeated_and_missing_ids(spark, chunk_bytes):
+    texts = ["a b  a\n", "b", "", None, " a\nc a", "c c c b", "a"]
+    rows = [(k ** 5 * 1_000 if k % 9 else None, texts[k % 7]) for k in range(60)] + [(32_000, "a a")] * 3
+    got = X.running_word_count_of(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), chunk_bytes).collect()
+    seen, want = {}, []
+    for doc_id, text in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0)):
+        for word in (text or "").split():
+            seen[word] = seen.get(word, 0) + 1
+            want.append((word, seen[word]))
+    assert sorted((r.word, r.running_cnt) for r in got) == sorted(want)
+    ordered = sorted((r for r in got if r.doc_id is not None), key=lambda r: r.running_cnt)
+    for word in seen:
+        places = [r.doc_id for r in ordered if r.word == word]
+        assert places == sorted(places)
+
+
+def test_running_words_shuffle_texts_not_words(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, "b")], "doc_id long, text string")
+    plan = X.running_word_count_of(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.split("posexplode")[0] and "Exchange" in plan

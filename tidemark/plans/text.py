@@ -8,13 +8,14 @@ and Unicode form matter.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tidemark.functions.text import split_keep_inner_empties
-from tidemark.operators.rolling import Running, running
+from tidemark.session import small_tasks
 from tidemark.sources.tables import read_table
 
-DOC_CHUNK = 1_000
+CHUNK_BYTES = 8 << 20      # text counted together
 
 
 def words_of(text: Column) -> Column:
@@ -33,21 +34,40 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_count_of(read_table(spark, data_dir, "documents").select("text"))
 
 
-def running_word_count_of(documents: DataFrame, chunk: int = DOC_CHUNK) -> DataFrame:
+def _in_chunks(documents: DataFrame, chunk_bytes: int) -> DataFrame:
+    """Add ``_chunk``: documents in doc_id order, cut into ranges of about ``chunk_bytes`` of text; null ids come first."""
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    chunks = size // chunk_bytes + 1
+    inner = documents.approxQuantile("doc_id", [k / chunks for k in range(1, chunks)], 0.25 / chunks) if chunks > 1 else []
+    bounds = [float("-inf"), *sorted(set(inner or [0.0])), float("inf")]
+    ids = documents.withColumn("_id", F.coalesce(F.col("doc_id").cast("double"), F.lit(float("-inf"))))
+    return Bucketizer(splits=bounds, inputCol="_id", outputCol="_chunk").transform(ids).withColumn("_chunk", F.col("_chunk").cast("int")).drop("_id")
+
+
+def running_word_count_of(documents: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """For each non-empty word occurrence, how often that word was seen so far in (doc_id, position) order.
 
-    Frequent words would put a whole corpus into one task if counted per word
-    in one window; the count runs per word within chunks of documents and adds
-    a carry from earlier chunks.
+    Whole texts are shuffled, not their words: each chunk of documents is counted in
+    one place.  A word's total over earlier chunks joins its chunk as one more row,
+    which comes first and carries that total.
     """
-    words = documents.where(F.col("text").isNotNull()).select(
-        "doc_id", F.posexplode(F.filter(words_of(F.col("text")), lambda w: w != "")).alias("_p", "word")
-    ).withColumn("position", (F.col("_p") + 1).cast("long")).drop("_p")
-    out = running(words, ["word"], "doc_id", "position", [Running("running_cnt", "sum", F.lit(1).cast("long"))], chunk=chunk)
-    return out.select("doc_id", "position", "word", "running_cnt")
+    texts = _in_chunks(documents.where(F.col("text").isNotNull()).select("doc_id", "text"), chunk_bytes)
+    full_words = F.filter(words_of(F.col("text")), lambda w: w != "")
+    totals = texts.repartition("_chunk").select("_chunk", F.explode(full_words).alias("word")).groupBy("_chunk", "word").agg(
+        F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("word").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select("_chunk", "word", F.sum("n").over(earlier).alias("before")).where(F.col("before").isNotNull())
+    rows = texts.unionByName(carried, allowMissingColumns=True).repartition("_chunk")
+    words = rows.select("_chunk", "doc_id", "before", F.posexplode(F.when(F.col("before").isNull(), full_words).otherwise(F.array("word")))
+                        .alias("_p", "word"))
+    words = words.withColumn("position", F.when(F.col("before").isNull(), F.col("_p") + 1).otherwise(0).cast("long"))
+    seen = Window.partitionBy("_chunk", "word").orderBy("doc_id", "position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = words.withColumn("running_cnt", F.sum(F.coalesce("before", F.lit(1).cast("long"))).over(seen))
+    return counted.where(F.col("position") > 0).select("doc_id", "position", "word", "running_cnt")
 
 
 def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    small_tasks(spark)
     return running_word_count_of(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
