@@ -7,6 +7,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -114,6 +115,28 @@ def test_trie_encoding_equals_the_library(spark):
         assert r.decoded == tool.decode(ids, skip_special_tokens=False)
 
 
+def test_trie_encoder_keeps_little_of_text_without_spaces(monkeypatch):
+    monkeypatch.setattr(bpe, "STRETCH_CACHE", 100)
+    name = tokenizer("word_bpe_49k.json")
+    tool = Tokenizer.from_file(name)
+    with open(name, encoding="utf-8") as f:
+        encoder = bpe.TrieEncoder(f.read())
+    texts = [f"{i}," * 500 for i in range(40)]     # made up for the test: one long stretch each
+    texts += [" ".join("abcab"[i % 5:] * n for i in range(5)) for n in (38, 39, 40, 41, 50, 67)]     # words about as long as DEEP
+    for text in texts:
+        assert np.frombuffer(encoder.encode_batch([text])[0], "<u4").tolist() == tool.encode(text, add_special_tokens=False).ids
+    assert sum(map(len, [*encoder.stretches.recent, *encoder.stretches.older])) < 6_000
+
+
+def test_rows_converted_together_are_few_and_small(monkeypatch):
+    monkeypatch.setattr(bpe, "BATCH", 3)
+    monkeypatch.setattr(bpe, "BATCH_BYTES", 10)
+    sizes = [2, 2, None, 2, 9, 9, 40, 0, 10, 1]
+    column = pa.array([None if n is None else "x" * n for n in sizes])
+    assert list(bpe.small_parts(column)) == [(0, 3), (3, 1), (4, 1), (5, 1), (6, 1), (7, 2), (9, 1)]
+    assert list(bpe.small_parts(column[:0])) == []
+
+
 def test_archive_gives_records_back(spark):
     pages = [(1, "http://a/", "same"), (2, "http://b/\r\nX: y", "same"), (5, None, "same"), (3, "u", None), (4, "u", ""), (6, "v", "other \u00e9"), (6, "v", "other \u00e9")]
     table = spark.createDataFrame([(*p, "x") for p in pages], "page_id long, url string, html string, digest string")

@@ -4,7 +4,8 @@ Every prefix of a word has one last token, and the encoding of a prefix is the
 encoding of the shorter prefix before that token plus the token itself.  So the
 distinct words of a batch are visited in sorted order, which is the depth-first
 order of their trie: the last-token states of the prefix that a word shares with
-the one before it are already on the stack, and only the rest is computed.
+the one before it are already on the stack, and of the rest only those are
+computed that a later token asks for.
 
 Reads the vocabulary, merges, normaliser and special tokens of a tokenizer file
 whose words end in a suffix such as ``</w>``.
@@ -14,11 +15,13 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
@@ -27,8 +30,10 @@ from tidemark.session import ship_library
 
 STRETCH_CACHE = 250_000  # encoded stretches between spaces kept by one worker, twice over
 WORD_CACHE = 150_000     # encoded words, likewise
-BATCH = 500              # texts encoded together
+BATCH = 500              # rows converted together, at most
+BATCH_BYTES = 2 << 20    # their size, unless a single row is larger
 PAIR_CACHE = 200_000     # judged pairs of neighbouring tokens kept by one worker
+DEEP = 200               # characters of a word from which its prefixes are judged in order, not one from within another
 
 
 class TrieEncoder:
@@ -38,10 +43,12 @@ class TrieEncoder:
         config = json.loads(spec)
         model = config["model"]
         self.suffix = model["end_of_word_suffix"] or ""
-        self.vocab: dict[str, int] = model["vocab"]
-        pairs = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
-        self.ranks = {pair: k for k, pair in enumerate(pairs)}
-        self.tokenizer = Tokenizer.from_str(spec)
+        self.vocab = {t: i.to_bytes(4, "little") for t, i in model["vocab"].items()}
+        one = {t: t for t in self.vocab}        # every token is held as one string, however often it is named
+        pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
+        self.ranks = {(one.get(a, a), one.get(b, b)): k for k, (a, b) in enumerate(pairs)}
+        bare = config | {"added_tokens": [], "post_processor": None, "model": model | {"vocab": {}, "merges": []}}
+        self.normalizer = Tokenizer.from_str(json.dumps(bare)).normalizer
         self.special = {t["content"]: t["id"] for t in config["added_tokens"]}
         self.cut_special = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         self.plain = PlainWords(spec)
@@ -50,7 +57,7 @@ class TrieEncoder:
         atom = (0, ("", ""))
         self.made_by = {t: self.made_by.get(t, atom) for t in self.vocab}
         self.edges: tuple[dict, dict] = ({}, {})
-        self.usable = {t for t in self.vocab if self.whole(t)}
+        self.usable = {t: t for t in self.vocab if self.whole(t)}
         self.longest = max(map(len, self.usable))
         self.pairs: dict[tuple[str, str], bool] = {}
         self.words = RecentCache(WORD_CACHE)
@@ -98,19 +105,23 @@ class TrieEncoder:
                     return False
         return True
 
-    def last_token(self, prefix: str, states: list[str], ending: str = "") -> str:
-        """Last token of a prefix, given those of all shorter prefixes."""
+    def last_token(self, word: str, end: int, states: list[str | None], ending: str = "") -> str:
+        """Last token of the first ``end`` characters; ``states`` holds those of shorter prefixes, found when first asked for."""
         usable, pairs = self.usable, self.pairs
-        for start in range(max(0, len(prefix) - self.longest), len(prefix)):
-            token = prefix[start:] + ending
+        for start in range(max(0, end - self.longest), end):
+            token = word[start:end] + ending
             if token in usable:
-                pair = states[start], token
+                before = states[start]
+                if before is None:
+                    before = states[start] = self.last_token(word, start, states)
+                token = usable[token]
+                pair = before, token
                 fits = pairs.get(pair)
                 if fits is None:
                     fits = pairs[pair] = self.follows(*pair)
                 if fits:
                     return token
-        raise ValueError(f"no token of the vocabulary ends {prefix!r}")
+        raise ValueError(f"no token of the vocabulary ends {word[:end]!r}")
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of distinct words, found depth first through their trie; those of special tokens are given."""
@@ -124,15 +135,17 @@ class TrieEncoder:
                     break
                 shared += 1
             del states[shared + 1:]
-            for end in range(len(states), len(word)):
-                states.append(self.last_token(word[:end], states))
-            previous = word[:len(states) - 1]
-            ids, end, token = [], len(word), self.last_token(word, states, self.suffix)
+            states += [None] * (len(word) - shared)
+            if len(word) > DEEP:
+                for end in range(shared + 1, len(word)):
+                    states[end] = self.last_token(word, end, states)
+            previous = word
+            ids, end, token = [], len(word), self.last_token(word, len(word), states, self.suffix)
             while end:
                 ids.append(self.vocab[token])
                 end -= len(token) - (len(self.suffix) if end == len(word) else 0)
                 token = states[end]
-            done[plain[word]] = np.array(ids[::-1], "<u4").tobytes()
+            done[plain[word]] = b"".join(ids[::-1])
         return [done[w] for w in words]
 
     def pieces(self, stretch: str) -> list[str]:
@@ -146,7 +159,7 @@ class TrieEncoder:
         return out + self._words(stretch[at:])
 
     def _words(self, part: str) -> list[str]:
-        return self.plain.pattern.findall(self.tokenizer.normalizer.normalize_str(part)) if part else []
+        return self.plain.pattern.findall(self.normalizer.normalize_str(part)) if part else []
 
     def _encode_stretches(self, stretches: list[str]) -> list[bytes]:
         cut = list(map(self.pieces, stretches))
@@ -204,23 +217,36 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
 def decode_ids(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add ``decoded``, the text of each row's ``ids``; null ids decode to an empty text."""
-    return _replace(docs.withColumn("_ids", F.col("ids")), "_ids", "decoded", "string", tokenizer_file,
-                    lambda spec, rows: list(map(decoder(spec).decode, rows)))
+    return _replace(docs, "ids", "decoded", "string", tokenizer_file, lambda spec, rows: list(map(decoder(spec).decode, rows)), keep_source=True)
 
 
-def _replace(docs: DataFrame, source: str, target: str, kind: str, tokenizer_file: str, convert) -> DataFrame:
+def small_parts(column: pa.Array) -> Iterator[tuple[int, int]]:
+    """Start and length of runs of rows that are few and small enough to be converted together."""
+    start = held = 0
+    for at, size in enumerate(pc.fill_null(pc.binary_length(column), 0).to_pylist()):
+        if at > start and (at - start == BATCH or held + size > BATCH_BYTES):
+            yield start, at - start
+            start, held = at, 0
+        held += size
+    if start < len(column):
+        yield start, len(column) - start
+
+
+def _replace(docs: DataFrame, source: str, target: str, kind: str, tokenizer_file: str, convert, keep_source: bool = False) -> DataFrame:
     ship_library(docs.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
-    keep = [c for c in docs.columns if c not in (source, target)]
+    keep = [c for c in docs.columns if c != target and (keep_source or c != source)]
+    kept_at = keep.index(source) if keep_source else None   # a source that stays is sent to the workers once
 
     def run(batches):
         for batch in batches:
-            for start in range(0, batch.num_rows, BATCH):
-                part = batch.slice(start, BATCH)
-                done = convert(shared.value, part.column(1).to_pylist())
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(done, pa.binary() if kind == "binary" else pa.string())],
+            rows = batch.column(0)
+            column = batch.column(1) if kept_at is None else rows.field(kept_at)
+            for start, length in small_parts(column):
+                done = convert(shared.value, column.slice(start, length).to_pylist())
+                yield pa.RecordBatch.from_arrays([rows.slice(start, length), pa.array(done, pa.binary() if kind == "binary" else pa.string())],
                                                  ["_row", target])
 
-    packed = docs.select(F.struct(*keep).alias("_row"), F.col(source).alias("_in"))
+    packed = docs.select(F.struct(*keep).alias("_row"), *([] if keep_source else [F.col(source).alias("_in")]))
     return packed.mapInArrow(run, f"_row {packed.schema['_row'].dataType.simpleString()}, {target} {kind}").select("_row.*", target)

@@ -23,10 +23,17 @@ def byte_symbols() -> list[str]:
 
 
 class RecentCache:
-    """Dictionary in two generations: when the newer one is full, what the older one holds and nobody asked for is forgotten."""
+    """Dictionary in two generations: when the newer one is full, what the older one holds and nobody asked for is forgotten.
+
+    A generation is full with ``limit`` keys, or with keys of ``CHARS`` times as many
+    characters: text without spaces has long stretches.
+    """
+
+    CHARS = 16
 
     def __init__(self, limit: int):
         self.limit = limit
+        self.chars = 0
         self.recent: dict = {}
         self.older: dict = {}
 
@@ -40,8 +47,9 @@ class RecentCache:
             fresh.update(zip(new, make(new)))
             self.recent.update(fresh)
             found = [fresh[k] if v is None else v for k, v in zip(keys, found)]
-            if len(self.recent) > self.limit:
-                self.older, self.recent = self.recent, {}
+            self.chars += sum(map(len, fresh))
+            if len(self.recent) > self.limit or self.chars > self.limit * self.CHARS:
+                self.older, self.recent, self.chars = self.recent, {}, 0
         return found
 
 
