@@ -28,11 +28,11 @@ from tokenizers import Tokenizer
 from tidemark.llm.stretches import PlainWords, RecentCache, byte_symbols
 from tidemark.session import ship_library
 
-STRETCH_CACHE = 250_000  # encoded stretches between spaces kept by one worker, twice over
-WORD_CACHE = 150_000     # encoded words, likewise
+STRETCH_CACHE = 150_000  # encoded stretches between spaces kept by one worker, twice over
+WORD_CACHE = 100_000     # encoded words, likewise
 BATCH = 500              # rows converted together, at most
 BATCH_BYTES = 2 << 20    # their size, unless a single row is larger
-PAIR_CACHE = 200_000     # judged pairs of neighbouring tokens kept by one worker
+PAIR_CACHE = 150_000     # judged pairs of neighbouring tokens kept by one worker
 DEEP = 200               # characters of a word from which its prefixes are judged in order, not one from within another
 
 
