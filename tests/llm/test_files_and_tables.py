@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tidemark.llm import bpe, sharding, token_files, url_rules, vectors, web_archive
+from tidemark.llm import bpe, sharding, stretches, token_files, url_rules, vectors, web_archive
 
 
 def tokenizer(name):
@@ -104,6 +104,21 @@ def test_token_files_round_trip(spark):
     assert token_files.document_positions(token_files.write_token_files(docs.limit(0), name, end_id=2)).count() == 0
 
 
+@pytest.mark.parametrize("name, kind", [("byte_bpe_50k.json", token_files.PieceEncoder), ("word_bpe_49k.json", stretches.StretchEncoder)])
+def test_encoders_merge_each_word_once(name, kind):
+    with open(tokenizer(name), encoding="utf-8") as f:
+        spec = f.read()
+    encoder, library, merged = kind(spec), Tokenizer.from_str(spec), []
+    merge = encoder.words.merge
+    encoder.words.merge = lambda word: merged.append(word) or merge(word)
+    signs = [" harbour", " harbour,", " harbour.", " harbour!", " harbour;\nharbour"]
+    texts = ODD_TEXTS + ["a\n \nb", "end \u3000x ", "\x01 a\x01b \x01"] + ["".join(signs[i % 5:] * 3) for i in range(50)]
+    for part in (texts, texts[::-1]):
+        for text, ids in zip(part, encoder.encode_batch(pa.array(part, pa.string()))):
+            assert ids.tolist() == library.encode(text or "", add_special_tokens=False).ids
+    assert len(merged) == len(set(merged))
+
+
 def test_trie_encoding_equals_the_library(spark):
     name = tokenizer("word_bpe_49k.json")
     tool = Tokenizer.from_file(name)

@@ -220,11 +220,12 @@ def decode_ids(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     return _replace(docs, "ids", "decoded", "string", tokenizer_file, lambda spec, rows: list(map(decoder(spec).decode, rows)), keep_source=True)
 
 
-def small_parts(column: pa.Array) -> Iterator[tuple[int, int]]:
+def small_parts(column: pa.Array, rows: int | None = None, size_limit: int | None = None) -> Iterator[tuple[int, int]]:
     """Start and length of runs of rows that are few and small enough to be converted together."""
+    rows, size_limit = rows or BATCH, size_limit or BATCH_BYTES
     start = held = 0
     for at, size in enumerate(pc.fill_null(pc.binary_length(column), 0).to_pylist()):
-        if at > start and (at - start == BATCH or held + size > BATCH_BYTES):
+        if at > start and (at - start == rows or held + size > size_limit):
             yield start, at - start
             start, held = at, 0
         held += size

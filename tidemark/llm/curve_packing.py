@@ -16,12 +16,15 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
+from tidemark.llm.bpe import small_parts
 from tidemark.llm.stretches import StretchEncoder
 from tidemark.llm.words import mix
 from tidemark.session import run_dir, ship_library
 
 DIMENSIONS, BITS = 4, 15      # a key of 60 bits
-TEXTS = 200                   # encoded together
+TEXTS = 2000                  # encoded together, at most
+TEXT_BYTES = 8 << 20          # their size, unless a single text is larger
+PARTS = 200                   # parts of documents laid out together
 PART = 4096                   # ids of a document that travel as one row
 PLACED = "doc_id long, place long, start long, doc_tokens long, ids binary"
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -88,9 +91,9 @@ def place_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFr
     def run(batches):
         encoder, signs = _tools(spec.value)
         for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS):
-                part = batch.slice(start, TEXTS)
-                texts = encoder.encode_batch(part.column(1).to_pylist())
+            for start, count in small_parts(batch.column(1), TEXTS, TEXT_BYTES):
+                part = batch.slice(start, count)
+                texts = encoder.encode_batch(part.column(1))
                 places = hilbert_keys(curve_cells(texts, signs), BITS)
                 rows = [(name, place, first, len(ids) + 1, np.append(ids[first:first + PART], [end_id] * (first + PART > len(ids))).astype("<u4").tobytes())
                         for name, place, ids in zip(part.column(0).to_pylist(), places.tolist(), texts) for first in range(0, len(ids) + 1, PART)]
@@ -153,8 +156,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, length: in
     def run(batches):
         packer = SequencePacker(length, TaskContext.get().partitionId() << 40)
         for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS):
-                part = batch.slice(start, TEXTS)
+            for start in range(0, batch.num_rows, PARTS):
+                part = batch.slice(start, PARTS)
                 documents = zip(*(part.column(c).to_pylist() for c in ("doc_id", "start", "doc_tokens")), part.column("ids"))
                 yield _batch([row for name, first, total, ids in documents
                               for row in packer.add(name, first, total, np.frombuffer(ids.as_buffer(), "<u4"))], PIECES)

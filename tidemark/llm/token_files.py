@@ -18,28 +18,34 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as pafs
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 from tokenizers import Tokenizer
 
+from tidemark.llm.bpe import small_parts
+from tidemark.llm.stretches import MARK, WordEncoder, distinct_stretches, lay_out
 from tidemark.session import SharedFs, cut_lineage, run_dir, ship_library
 
 LENGTH = 2048            # tokens of a sequence
 BATCH = 256              # sequences of a record batch
-PIECE_CACHE = 400_000    # encoded pieces, and stretches between spaces, kept by one worker
+TEXTS = 2000             # texts encoded together, at most
+TEXT_BYTES = 8 << 20     # their size, unless a single text is larger
+PIECE_CACHE = 400_000    # encoded pieces kept by one worker, twice over
 
 # how byte-level vocabularies cut a text before merging
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _RARE_SPACE = re.compile(r"[\x1c-\x1f\x85]")
+_OPEN_SPACE = r" (?:[\s\v\pZ]|$)"       # spaces that share a piece with white space around them
 
 
 class PieceEncoder:
     """Encodes texts with the tokenizers library, each distinct piece only once.
 
-    A space before a character that is not one always starts a piece, so texts
-    are cut at spaces first and what stands between them is looked up whole.
+    A space before a character that is not white space always starts a piece, so
+    texts are cut at spaces first and what stands between them is looked up whole.
     """
 
     def __init__(self, spec: str):
@@ -47,55 +53,30 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.pieces: dict[str, bytes] = {}     # ids of pieces that do not begin with a space
-        self.chunks: dict[str, bytes] = {}     # ids of a space and the characters after it, up to the next one
-
-    def _encode_pieces(self, pieces: set[str]) -> dict[str, bytes]:
-        """Encode pieces; letters after a space are joined into one call, as each stays a piece there."""
-        out: dict[str, bytes] = {}
-        words = [p for p in pieces if p[0] == " " and p[1:].isalpha()]
-        for start in range(0, len(words), 1000):
-            part = words[start:start + 1000]
-            done = self.tokenizer.encode("".join(part), add_special_tokens=False)
-            raw, size = np.array(done.ids, self.kind).tobytes(), self.kind.itemsize
-            ends = ((np.flatnonzero(np.diff(np.array(done.word_ids))) + 1) * size).tolist()
-            if len(ends) + 1 == len(part):
-                out.update((p, raw[x:y]) for p, x, y in zip(part, [0, *ends], [*ends, len(raw)]))
-            else:      # a letter that the library sees otherwise
-                out.update((p, np.array(self.tokenizer.encode(p, add_special_tokens=False).ids, self.kind).tobytes()) for p in part)
-        for p in pieces.difference(words):
-            out[p] = np.array(self.tokenizer.encode(p, add_special_tokens=False).ids, self.kind).tobytes()
-        return out
-
-    def _join(self, cut: dict[str, list[str]]) -> dict[str, bytes]:
-        """Ids of each key, given its pieces."""
-        ids = {p: self.chunks.get(p[1:]) if p[0] == " " else self.pieces.get(p) for pieces in cut.values() for p in pieces}
-        new = self._encode_pieces({p for p, known in ids.items() if known is None})
-        ids |= new
-        if len(self.chunks) + len(self.pieces) < PIECE_CACHE:      # what is learned first is what occurs most
-            self.chunks.update((p[1:], known) for p, known in new.items() if p[0] == " ")
-            self.pieces.update((p, known) for p, known in new.items() if p[0] != " ")
-        return {key: b"".join(map(ids.__getitem__, pieces)) for key, pieces in cut.items()}
-
-    def encode(self, text: str | None) -> np.ndarray:
-        """Ids of a whole text, without added special tokens."""
-        if not text:
-            return np.empty(0, self.kind)
+        self.uncut = "|".join([_OPEN_SPACE, MARK, _RARE_SPACE.pattern, *map(re.escape, self.special)])
+        self.words = WordEncoder(self.tokenizer, PIECE_CACHE)
+        self.kind = self.words.kind
+
+    def _encode_whole(self, text: str) -> np.ndarray:
+        """Ids of a text that cannot be cut at every space."""
         if any(s in text for s in self.special) or _RARE_SPACE.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind)
-        if "  " in text:       # runs of spaces are pieces of their own
-            return np.frombuffer(self._join({text: PIECES.findall(text)})[text], self.kind)
-        first, *chunks = text.split(" ")
-        found = list(map(self.chunks.get, chunks))
-        new = {c: [" " + c] if c.isalpha() else PIECES.findall(" " + c) for c, ids in zip(chunks, found) if ids is None}
-        ids = self._join({" " + first: PIECES.findall(first)} | new)
-        if new:
-            found = [ids[c] if known is None else known for c, known in zip(chunks, found)]
-        head = ids.pop(" " + first)
-        if len(self.chunks) + len(self.pieces) < PIECE_CACHE:
-            self.chunks.update(ids)
-        return np.frombuffer(head + b"".join(found), self.kind)
+        return np.frombuffer(b"".join(self.words.encode(PIECES.findall(text))), self.kind)
+
+    def encode_batch(self, texts: pa.Array) -> list[np.ndarray]:
+        """Ids of every whole text, without added special tokens."""
+        texts = pc.fill_null(texts, "")
+        uncut = pc.match_substring_regex(texts, self.uncut)
+        chunks, alone, places, offsets = distinct_stretches(pc.if_else(uncut, "", texts))
+        heads, head_places = np.unique(places[offsets[:-1]], return_inverse=True)      # no space stands before the first chunk
+        places[offsets[:-1]] = len(chunks) + head_places
+        mark = " " + MARK
+        pieces = PIECES.findall("".join([f" {c}{mark}" for c in chunks[alone:]]))
+        pieces += [p for k in heads for p in (*PIECES.findall(chunks[k]), mark)]
+        found = lay_out(self.words.encode_together([" " + c for c in chunks[:alone]], pieces, mark), places, offsets, self.kind)
+        for k in np.flatnonzero(uncut.to_numpy(zero_copy_only=False)):
+            found[k] = self._encode_whole(texts[k].as_py())
+        return found
 
 
 @lru_cache(maxsize=2)
@@ -181,8 +162,9 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, length:
                 writer = SequenceWriter(fs.open_output_stream(f"{path}.arrow"), tool.kind, length)
                 sink = writer
             names += batch.column(0).to_pylist()
-            for text in batch.column(1):
-                writer.add(np.append(tool.encode(text.as_py()), tool.kind.type(end_id)))
+            for start, count in small_parts(batch.column(1), TEXTS, TEXT_BYTES):
+                for ids in tool.encode_batch(batch.column(1).slice(start, count)):
+                    writer.add(np.append(ids, tool.kind.type(end_id)))
         if writer:
             sink.close()
             with fs.open_output_stream(f"{path}.docs.arrow") as out, pa.ipc.new_file(out, pa.schema([("doc_id", pa.int64())])) as f:
