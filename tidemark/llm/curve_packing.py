@@ -66,9 +66,17 @@ def hashed_signs(ids: int, dimensions: int = DIMENSIONS) -> np.ndarray:
     return np.stack([(hashes >> np.uint64(k) & np.uint64(1)).astype(np.float32) * 2 - 1 for k in range(dimensions)], axis=1)
 
 
+def _distinct(ids: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """Each id once, in no order; ``seen`` has room for every id of the vocabulary, whatever it holds."""
+    places = np.arange(len(ids))
+    seen[ids] = places
+    return ids[seen[ids] == places]
+
+
 def curve_cells(texts: list[np.ndarray], signs: np.ndarray, bits: int = BITS) -> np.ndarray:
     """Cell of each text's mean sign vector; texts without ids lie in the middle."""
-    means = np.array([signs[np.unique(ids)].mean(axis=0) if len(ids) else np.zeros(signs.shape[1]) for ids in texts])
+    seen = np.empty(len(signs), np.int64)
+    means = np.array([signs[_distinct(ids, seen)].mean(axis=0) if len(ids) else np.zeros(signs.shape[1]) for ids in texts])
     return np.minimum((means + 1) / 2 * (1 << bits), (1 << bits) - 1).astype(np.int64)
 
 

@@ -15,6 +15,7 @@ import regex
 from tokenizers import Tokenizer
 
 TOGETHER = 1000       # new stretches encoded in one call
+PLAIN = "\t-\r!-~\u00a1-\u012f\u0131-\u024f"      # characters that only lower-casing changes
 MARK = "\x01"         # a word that ends a stretch while many are cut together
 
 
@@ -70,8 +71,9 @@ class PlainWords:
     def __init__(self, spec: str):
         config = json.loads(spec)
         self.pattern = regex.compile(config["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        special = "|".join(re.escape(t["content"]) for t in config["added_tokens"]) or r"(?!)"
-        self.covers = re.compile(rf"(?!.*(?:{special}))[\t-\r!-~\xa1-\u012f\u0131-\u024f]*", re.DOTALL).fullmatch
+        specials = [re.escape(t["content"]) for t in config["added_tokens"]]
+        self.covers = re.compile(rf"(?!.*(?:{'|'.join(specials) or '(?!)'}))[{PLAIN}]*", re.DOTALL).fullmatch
+        self.uncovered = "|".join([f"[^{PLAIN}]", *specials])      # found in all other stretches
 
     def cut(self, stretch: str) -> list[str]:
         """Words of a stretch for which ``covers`` is true."""
@@ -114,7 +116,7 @@ class WordEncoder:
         return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), laid.buffers()[2]])
 
 
-def distinct_stretches(texts: pa.Array) -> tuple[list[str], int, np.ndarray, np.ndarray]:
+def distinct_stretches(texts: pa.Array) -> tuple[pa.Array, int, np.ndarray, np.ndarray]:
     """What stands between spaces, each once: those of letters alone, whose number comes second, and then the others.
 
     Third comes the place of every stretch of the texts among them, and last where each text begins and ends there.
@@ -125,8 +127,7 @@ def distinct_stretches(texts: pa.Array) -> tuple[list[str], int, np.ndarray, np.
     order = np.argsort(mixed, kind="stable")
     moved = np.empty(len(order), np.int64)
     moved[order] = np.arange(len(order))
-    stretches = flat.dictionary.take(pa.array(order)).to_numpy(zero_copy_only=False).tolist()
-    return stretches, len(order) - int(mixed.sum()), moved[flat.indices.to_numpy()], split.offsets.to_numpy()
+    return flat.dictionary.take(pa.array(order)), len(order) - int(mixed.sum()), moved[flat.indices.to_numpy()], split.offsets.to_numpy()
 
 
 def lay_out(ids: pa.Array, places: np.ndarray, offsets: np.ndarray, kind: np.dtype) -> list[np.ndarray]:
@@ -161,8 +162,9 @@ class StretchEncoder:
 
     def encode_batch(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of every whole text, without added special tokens; what occurs often is cut and looked up once."""
-        stretches, alone, places, offsets = distinct_stretches(pc.fill_null(texts, ""))
-        others = [k for k, s in enumerate(stretches) if not self.plain.covers(s)]
+        found, alone, places, offsets = distinct_stretches(pc.fill_null(texts, ""))
+        others = np.flatnonzero(pc.match_substring_regex(found, self.plain.uncovered).to_numpy(zero_copy_only=False)).tolist()
+        stretches = found.to_numpy(zero_copy_only=False).tolist()
         done = self.others.look_up([stretches[k] for k in others], self._encode_others)
         for k in others:
             stretches[k] = ""

@@ -67,7 +67,8 @@ class PieceEncoder:
         """Ids of every whole text, without added special tokens."""
         texts = pc.fill_null(texts, "")
         uncut = pc.match_substring_regex(texts, self.uncut)
-        chunks, alone, places, offsets = distinct_stretches(pc.if_else(uncut, "", texts))
+        found, alone, places, offsets = distinct_stretches(pc.if_else(uncut, "", texts))
+        chunks = found.to_numpy(zero_copy_only=False).tolist()
         heads, head_places = np.unique(places[offsets[:-1]], return_inverse=True)      # no space stands before the first chunk
         places[offsets[:-1]] = len(chunks) + head_places
         mark = " " + MARK
