@@ -6,7 +6,6 @@ import codecs
 import json
 import re
 from collections.abc import Callable, Iterable
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
